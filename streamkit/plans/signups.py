@@ -47,16 +47,15 @@ def us_signup_count_window_histogram(spark: SparkSession, base: str, **kw) -> Da
 def us_histogram_window(pdf: pd.DataFrame) -> pd.DataFrame:
     """Window function: one block's rows in, its US booking histogram out (if complete)."""
     if len(pdf) != BLOCK_ROWS:
-        return pd.DataFrame({"window_no": pd.Series([], dtype="int64"), "entries": []})
+        return pd.DataFrame({"window_no": pd.Series([], dtype="int64"),
+                             "counts": pd.Series([], dtype=object)})
     us = pdf.loc[pdf["country"] == "US", "course"]
-    entries = [{"key": str(k), "value": int(v)} for k, v in us.value_counts().items()]
-    return pd.DataFrame({"window_no": [int(pdf["window_no"].iloc[0])], "entries": [entries]})
+    counts = {str(k): int(v) for k, v in us.value_counts().items()}
+    return pd.DataFrame({"window_no": [int(pdf["window_no"].iloc[0])], "counts": [counts]})
 
 
 def window_apply_udf(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Count windows of five sign-ups handed whole to a Python window function."""
     blocks = count_window_numbers(valid_signups(spark, base), [], ["seq"], BLOCK_ROWS, **kw)
-    out = window_apply(blocks.select("window_no", "course", "country"), [], ["window_no"],
-                       us_histogram_window,
-                       "window_no long, entries array<struct<key:string,value:bigint>>")
-    return out.select("window_no", F.map_from_entries("entries").alias("counts"))
+    return window_apply(blocks.select("window_no", "course", "country"), [], ["window_no"],
+                        us_histogram_window, "window_no long, counts map<string,bigint>")
