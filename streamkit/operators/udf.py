@@ -10,8 +10,10 @@ combiner for group reduces.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,54 @@ def _fields(schema: str | T.StructType) -> T.StructType:
     return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
 
+# Arrow conversion of pandas output masks NaN as null. Python-side results
+# therefore carry one boolean flag per floating-point column, and the NaN is put
+# back JVM-side, so IEEE results (NaN sums, 0/0 ratios) survive the trip. In a
+# float column NaN means NaN; return None in an object column for a null.
+
+def _float_cols(st: T.StructType) -> list[str]:
+    return [f.name for f in st.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+
+
+def _flag(c: str) -> str:
+    return f"_nan_{c}"
+
+
+def flagged_schema(schema: str | T.StructType) -> T.StructType:
+    """``schema`` plus a NaN flag for every floating-point field."""
+    st = _fields(schema)
+    return T.StructType(st.fields + [T.StructField(_flag(c), T.BooleanType()) for c in _float_cols(st)])
+
+
+def flag_nans(pdf: pd.DataFrame, st: T.StructType) -> pd.DataFrame:
+    """Add the NaN flag columns of ``st`` (a parsed schema) to a pandas result."""
+    pdf = pdf[st.fieldNames()].copy() if len(pdf.columns) else pd.DataFrame(columns=st.fieldNames())
+    for c in _float_cols(st):
+        col = pdf[c]
+        if col.dtype.kind == "f":
+            pdf[_flag(c)] = np.isnan(col.to_numpy())
+        else:
+            pdf[_flag(c)] = col.map(lambda x: isinstance(x, float) and x != x).astype(bool)
+    return pdf
+
+
+def restore_nans(df: DataFrame, schema: str | T.StructType) -> DataFrame:
+    """Put NaN back where the flags say so and drop the flags."""
+    st = _fields(schema)
+    floats = set(_float_cols(st))
+    return df.select(*[F.when(F.col(_flag(c)), F.lit(float("nan"))).otherwise(F.col(c)).cast(
+        st[c].dataType).alias(c) if c in floats else F.col(c) for c in st.fieldNames()])
+
+
+def _nan_safe(fn: Callable, schema: str | T.StructType) -> Callable:
+    """Wrap a grouped function (with or without a key argument) to flag NaN output."""
+    if len(inspect.signature(fn).parameters) == 1:
+        return lambda pdf: flag_nans(fn(pdf), schema)
+    if len(inspect.signature(fn).parameters) == 2:
+        return lambda key, pdf: flag_nans(fn(key, pdf), schema)
+    return lambda key, left, right: flag_nans(fn(key, left, right), schema)
+
+
 # per-row map, filter and key functions, vectorised.
 
 def udf_map_filter(df: DataFrame, col: str,
@@ -55,9 +105,9 @@ def udtf_flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict]],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = [r for rec in pdf.to_dict("records") for r in fn(rec)]
-            yield pd.DataFrame(rows, columns=names)
+            yield flag_nans(pd.DataFrame(rows, columns=names), st)
 
-    return df.mapInPandas(run, st)
+    return restore_nans(df.mapInPandas(run, flagged_schema(st)), st)
 
 
 # keyed running reduce in arrival order.
@@ -109,13 +159,14 @@ def keyed_running_reduce(df: DataFrame, keys: list[str], order: list[str], value
     out_schema = T.StructType(key_fields + order_fields + vst.fields)
     nk, no, nv = len(keys), len(order), len(values)
 
-    def frames(batches, emit, seed_cols=0, n_order=no, cols=None):
-        for rows in _fold(batches, nk, n_order, nv, fn, emit, seed_cols):
-            yield pd.DataFrame(rows, columns=cols or out_schema.fieldNames())
+    def frames(batches):
+        for rows in _fold(batches, nk, no, nv, fn, "every"):
+            yield flag_nans(pd.DataFrame(rows, columns=out_schema.fieldNames()), out_schema)
 
     if not associative:
-        return (base.repartition(*keys).sortWithinPartitions(*keys, *order)
-                .mapInPandas(lambda it: frames(it, "every"), out_schema))
+        folded = (base.repartition(*keys).sortWithinPartitions(*keys, *order)
+                  .mapInPandas(frames, flagged_schema(out_schema)))
+        return restore_nans(folded, out_schema)
 
     lo, width, _ = plan_buckets(base, order[0], rows_per_bucket)
     bucketed = base.withColumn(BUCKET, F.floor((F.col(order[0]) - lo) / width).cast("long"))
@@ -125,10 +176,12 @@ def keyed_running_reduce(df: DataFrame, keys: list[str], order: list[str], value
 
     def totals_fold(it):
         for rows in _fold(it, nkb, no, nv, fn, "last"):
-            yield pd.DataFrame(rows, columns=tot_schema.fieldNames())
+            yield flag_nans(pd.DataFrame(rows, columns=tot_schema.fieldNames()), tot_schema)
 
-    totals = (bucketed.select(*bkeys, *order, *values).repartition(*bkeys)
-              .sortWithinPartitions(*bkeys, *order).mapInPandas(totals_fold, tot_schema))
+    totals = restore_nans(
+        bucketed.select(*bkeys, *order, *values).repartition(*bkeys)
+        .sortWithinPartitions(*bkeys, *order).mapInPandas(totals_fold, flagged_schema(tot_schema)),
+        tot_schema)
     carry_names = [f"_c{i}" for i in range(nv)]
     carry_schema = T.StructType(key_fields + [T.StructField(BUCKET, T.LongType())] + [
         T.StructField(n, f.dataType) for n, f in zip(carry_names, vst.fields)]
@@ -144,21 +197,21 @@ def keyed_running_reduce(df: DataFrame, keys: list[str], order: list[str], value
                     current, acc = k, None
                 out.append(k + (b,) + (acc if acc is not None else (None,) * nv) + (acc is not None,))
                 acc = vals if acc is None else tuple(fn(acc, vals))
-            yield pd.DataFrame(out, columns=carry_schema.fieldNames())
+            yield flag_nans(pd.DataFrame(out, columns=carry_schema.fieldNames()), carry_schema)
 
-    carry = (totals.repartition(*keys).sortWithinPartitions(*keys, BUCKET)
-             .mapInPandas(carry_fold, carry_schema))
+    carry = restore_nans(totals.repartition(*keys).sortWithinPartitions(*keys, BUCKET)
+                         .mapInPandas(carry_fold, flagged_schema(carry_schema)), carry_schema)
     seeded = bucketed.join(carry, bkeys, "left").select(*bkeys, *order, *values, *carry_names, "_has")
     seed_schema = T.StructType(key_fields + [T.StructField(BUCKET, T.LongType())]
                                + order_fields + vst.fields)
 
     def seeded_fold(it):
         for rows in _fold(it, nkb, no, nv, fn, "every", seed_cols=nv + 1):
-            yield pd.DataFrame(rows, columns=seed_schema.fieldNames())
+            yield flag_nans(pd.DataFrame(rows, columns=seed_schema.fieldNames()), seed_schema)
 
     folded = (seeded.repartition(*bkeys).sortWithinPartitions(*bkeys, *order)
-              .mapInPandas(seeded_fold, seed_schema))
-    return folded.select(*out_schema.fieldNames())
+              .mapInPandas(seeded_fold, flagged_schema(seed_schema)))
+    return restore_nans(folded, seed_schema).select(*out_schema.fieldNames())
 
 
 # whole-group reduce, with an optional combiner.
@@ -174,17 +227,19 @@ def group_reduce(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
     ``fn`` then receives those partial rows; a hot key reaches ``fn`` as one row
     per input batch instead of all its rows.
     """
+    st = _fields(schema)
     if partial is None:
-        return df.groupBy(*keys).applyInPandas(fn, schema)
+        return restore_nans(df.groupBy(*keys).applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
     pst = _fields(partial_schema)
 
     def combine(batches):
         for pdf in batches:
             if len(pdf):
                 parts = [partial(g) for _, g in pdf.groupby(keys, dropna=False, sort=False)]
-                yield pd.concat(parts, ignore_index=True)[pst.fieldNames()]
+                yield flag_nans(pd.concat(parts, ignore_index=True), pst)
 
-    return df.mapInPandas(combine, pst).groupBy(*keys).applyInPandas(fn, schema)
+    partials = restore_nans(df.mapInPandas(combine, flagged_schema(pst)), pst)
+    return restore_nans(partials.groupBy(*keys).applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
 
 
 # window function over all rows of a key and window.
@@ -193,7 +248,8 @@ def window_apply(df: DataFrame, keys: list[str], window_cols: list[str | Column]
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
     """Hand each key and window (given as grouping columns, e.g. a count-window
     number or ``window(ts, size)``) with all its rows to ``fn(pdf) -> pdf``."""
-    return df.groupBy(*keys, *window_cols).applyInPandas(fn, schema)
+    st = _fields(schema)
+    return restore_nans(df.groupBy(*keys, *window_cols).applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
 
 
 # co-group of two inputs per key and window.
@@ -206,8 +262,9 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, s
     A group exists when either side has rows."""
     lw = left.withColumn("window_start", F.window(ts, size).start)
     rw = right.withColumn("window_start", F.window(ts, size).start)
-    return (lw.groupBy(*keys, "window_start").cogroup(rw.groupBy(*keys, "window_start"))
-            .applyInPandas(fn, schema))
+    st = _fields(schema)
+    grouped = lw.groupBy(*keys, "window_start").cogroup(rw.groupBy(*keys, "window_start"))
+    return restore_nans(grouped.applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
 
 
 # per-key processor with state over a stream.
@@ -234,12 +291,15 @@ def stateful_flat_map(df: DataFrame, keys: list[str], seq: str, processor: Keyed
     """Run ``processor`` per key over a stream, rows in ``seq`` order within each
     micro-batch; state lives in the query's checkpointed state store."""
 
+    out_st = _fields(processor.output_schema)
+
     def run(key, batches, state):
         rows = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
         current = state.get if state.exists else processor.initial_state()
         out, new_state = processor.process(key, rows, current)
         state.update(new_state)
-        yield out
+        yield flag_nans(out, out_st)
 
-    return df.groupBy(*keys).applyInPandasWithState(
-        run, processor.output_schema, processor.state_schema, "append", "NoTimeout")
+    res = df.groupBy(*keys).applyInPandasWithState(
+        run, flagged_schema(out_st), processor.state_schema, "append", "NoTimeout")
+    return restore_nans(res, out_st)

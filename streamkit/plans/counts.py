@@ -6,6 +6,8 @@ time and judge lateness against the per-row watermark.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ from streamkit.operators.windows import count_window_sum, session_sum, sliding_s
 from streamkit.session import job_dir
 from streamkit.sinks.files import append_files
 from streamkit.sources.tables import read_table, stream_table
-from streamkit.streaming.runner import ensure_dir, signal_end_of_input, with_end_of_input
+from streamkit.streaming.runner import ensure_dir, flush_end_of_input, with_end_of_input
 
 WINDOW_MS = 10_000
 # Arrival-time streams close a window once arrivals are this far past its end.
 ARRIVAL_DELAY = "1 minute"
 # A time far past any real event (9999-01-01 UTC), used to flush open windows.
 END_OF_INPUT_MS = 253_370_764_800_000
+END_OF_INPUT = datetime.datetime(9999, 1, 1, tzinfo=datetime.timezone.utc)
+# Course name of the end-of-input line; its window never closes, so it is never emitted.
+SENTINEL_COURSE = "\u0000end-of-input"
 
 
 def count_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -125,8 +130,8 @@ def stream_tumbling_sum_by_course(spark: SparkSession, base: str, work: str | No
     agg = tumbling_sum(valid_counts(src), ["course"], "n", "arrived", "10 seconds")
     out, ckpt = f"{work}/out", f"{work}/checkpoint"
     append_files(agg, out, ckpt)
-    signal_end_of_input(spark, raw.schema, control, (None, _far_future(), ""))
-    append_files(agg, out, ckpt)
+    flush_end_of_input(spark, raw.schema, control, (None, END_OF_INPUT, f"{SENTINEL_COURSE},0"),
+                       lambda: append_files(agg, out, ckpt))
     return spark.read.parquet(out)
 
 
@@ -148,11 +153,7 @@ def stream_event_time_window_sum_native(spark: SparkSession, base: str,
                    F.col("w.end").alias("window_end"), "rows", "total"))
     out, ckpt = f"{work}/out", f"{work}/checkpoint"
     append_files(agg, out, ckpt)
-    signal_end_of_input(spark, raw.schema, control, (None, _far_future(), f",x,{END_OF_INPUT_MS}"))
-    append_files(agg, out, ckpt)
+    flush_end_of_input(spark, raw.schema, control,
+                       (None, END_OF_INPUT, f"{SENTINEL_COURSE},0,{END_OF_INPUT_MS}"),
+                       lambda: append_files(agg, out, ckpt))
     return spark.read.parquet(out)
-
-
-def _far_future():
-    import datetime
-    return datetime.datetime(9999, 1, 1, tzinfo=datetime.timezone.utc)

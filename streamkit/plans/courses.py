@@ -69,14 +69,14 @@ def keyed_running_reduce_courses(spark: SparkSession, base: str, **kw) -> DataFr
 
 def partial_sum_count(pdf: pd.DataFrame) -> pd.DataFrame:
     """Combiner: one partial (sum, count) row for a slice of one area's rows."""
-    return pd.DataFrame({"area": [pdf["area"].iloc[0]], "s": [float(pdf["length"].sum())],
+    return pd.DataFrame({"area": [pdf["area"].iloc[0]], "s": [float(pdf["length"].sum(skipna=False))],
                          "c": [int(len(pdf))]})
 
 
 def final_avg(pdf: pd.DataFrame) -> pd.DataFrame:
     """Group function: all partial rows of one area to its mean."""
     return pd.DataFrame({"area": [pdf["area"].iloc[0]],
-                         "avg_length": [float(pdf["s"].sum()) / float(pdf["c"].sum())]})
+                         "avg_length": [float(pdf["s"].sum(skipna=False)) / float(pdf["c"].sum())]})
 
 
 def group_reduce_udf(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs whose result a query can state.
+"""DuckDB SQL stating the expected result of the jobs a query can describe.
 
 Each ``NAME.sql`` file beside this module computes what the job ``NAME``
 returns, over the feed tables registered as views under their names. The test
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Map of job name to the SQL text of its expected result."""
     folder = resources.files(__name__)
     return {entry.name[:-4]: entry.read_text(encoding="utf-8")
             for entry in folder.iterdir() if entry.name.endswith(".sql")}

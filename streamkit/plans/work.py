@@ -56,8 +56,8 @@ def comap_tagged_union(spark: SparkSession, base: str) -> DataFrame:
 
 def ratio_cogroup(key: tuple, hours: pd.DataFrame, produced: pd.DataFrame) -> pd.DataFrame:
     """Co-group function: both feeds' rows of one employee and window to one ratio row."""
-    h = float(hours["amount"].sum()) if len(hours) else 0.0
-    p = float(produced["amount"].sum()) if len(produced) else 0.0
+    h = float(hours["amount"].sum(skipna=False)) if len(hours) else 0.0
+    p = float(produced["amount"].sum(skipna=False)) if len(produced) else 0.0
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = float(np.float64(p) / np.float64(h))
     return pd.DataFrame({"employee": [key[0]], "window_start": [key[1]],

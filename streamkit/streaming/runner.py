@@ -52,18 +52,22 @@ def with_end_of_input(spark: SparkSession, data: DataFrame, control_dir: str) ->
 
     Append-mode windows are emitted once the watermark passes their end; at the
     end of a bounded replay nothing arrives to move it, so the last windows
-    would stay open. After the data is drained, :func:`signal_end_of_input`
-    writes a row with a far-future time into ``control_dir``; a final run moves
-    the watermark past every window and emits them. The sentinel's own line
-    parses to no valid row.
+    would stay open. After the data is drained, :func:`flush_end_of_input`
+    writes one line with a far-future time into ``control_dir`` and runs the
+    query again, which moves the watermark past every real window and emits
+    them. The sentinel must be a valid line (filters may run before the
+    watermark is taken); its own window lies beyond every real one and never
+    closes, so it is never emitted.
     """
     control = spark.readStream.schema(data.schema).parquet(control_dir)
     return data.unionByName(control)
 
 
-def signal_end_of_input(spark: SparkSession, schema, control_dir: str, row: tuple) -> None:
-    """Write the sentinel ``row`` (matching ``schema``) into ``control_dir``."""
+def flush_end_of_input(spark: SparkSession, schema, control_dir: str, row: tuple,
+                       run: Callable[[], object]) -> None:
+    """Write the sentinel ``row`` (matching ``schema``) into ``control_dir``, then ``run()``."""
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(control_dir)
+    run()
 
 
 def ensure_dir(spark: SparkSession, path: str, schema) -> None:

@@ -11,9 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamkit.functions.text import normalize
-from streamkit.operators.udf import KeyedProcessor, stateful_flat_map
+from streamkit.operators.udf import (
+    KeyedProcessor, flag_nans, flagged_schema, restore_nans, stateful_flat_map,
+)
 
 
 def stream_running_avg(parsed: DataFrame, key: str, value: str, seq: str = "seq",
@@ -23,19 +26,23 @@ def stream_running_avg(parsed: DataFrame, key: str, value: str, seq: str = "seq"
     The fold is sequential in ``seq`` order (numpy cumulative sum of the carried
     sum followed by the batch values), matching a left fold over the feed.
     """
-    out_schema = f"{seq} long, {key} string, {out} double"
+    out_schema = T.StructType([T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
+                               T.StructField(out, T.DoubleType())])
 
     def fold(k, batches, state):
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
         s, c = state.get if state.exists else (0.0, 0)
+        s = float("nan") if s is None else s  # a NaN sum may come back from the store as null
         vals = pdf[value].to_numpy(dtype="float64")
         sums = np.cumsum(np.concatenate([[s], vals]))[1:]
         counts = c + np.arange(1, len(vals) + 1)
         state.update((float(sums[-1]), int(counts[-1])))
-        yield pd.DataFrame({seq: pdf[seq].to_numpy(), key: pdf[key].to_numpy(), out: sums / counts})
+        res = pd.DataFrame({seq: pdf[seq].to_numpy(), key: pdf[key].to_numpy(), out: sums / counts})
+        yield flag_nans(res, out_schema)
 
-    return parsed.groupBy(key).applyInPandasWithState(
-        fold, out_schema, "s double, c long", "append", "NoTimeout")
+    averages = parsed.groupBy(key).applyInPandasWithState(
+        fold, flagged_schema(out_schema), "s double, c long", "append", "NoTimeout")
+    return restore_nans(averages, out_schema)
 
 
 class MarkerCountProcessor(KeyedProcessor):
