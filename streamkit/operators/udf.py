@@ -260,8 +260,12 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, s
     """Hand both inputs' rows of each key and tumbling window to
     ``fn(key, left_pdf, right_pdf) -> pdf``; ``key`` ends with the window start.
     A group exists when either side has rows."""
-    lw = left.withColumn("window_start", F.window(ts, size).start)
-    rw = right.withColumn("window_start", F.window(ts, size).start)
+    # Fresh aliases give each side its own attributes: when both sides come from
+    # one DataFrame, shared attribute ids let column pruning drop one side's columns.
+    lw = left.select(*[F.col(c).alias(c) for c in left.columns],
+                     F.window(ts, size).start.alias("window_start"))
+    rw = right.select(*[F.col(c).alias(c) for c in right.columns],
+                      F.window(ts, size).start.alias("window_start"))
     st = _fields(schema)
     grouped = lw.groupBy(*keys, "window_start").cogroup(rw.groupBy(*keys, "window_start"))
     return restore_nans(grouped.applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
