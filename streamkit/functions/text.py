@@ -42,7 +42,7 @@ def split_fields(c: str | Column, sep: str) -> Column:
     """
     value = col_of(c)
     pattern = "\\" + sep if sep in r".$|()[]{}^?*+\\" else sep
-    stripped = F.regexp_replace(value, f"(?:{pattern})+\\z", "")
+    stripped = F.rtrim(value, F.lit(sep))
     return (
         F.when(value == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -76,10 +76,11 @@ def is_int(c: str | Column, bits: int = 32, plus_sign: bool = True) -> Column:
 
 
 def to_int(c: str | Column, bits: int = 32, plus_sign: bool = True) -> Column:
-    """The integer value of text accepted by :func:`is_int`, else null."""
+    """The integer value of text accepted by :func:`is_int`, else null (also on overflow)."""
     x = col_of(c)
     target = "int" if bits == 32 else "bigint"
-    return F.when(is_int(x, bits, plus_sign), x.try_cast(target))
+    pattern = SIGNED_INT_PATTERN if plus_sign else MINUS_INT_PATTERN
+    return F.when(x.rlike(pattern), x.try_cast(target))
 
 
 def normalize(c: str | Column) -> Column:

@@ -13,9 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.functions.text import (
-    is_double, is_int, split_all, split_fields, to_double, to_int, trim_ws,
-)
+from streamkit.functions.text import split_all, split_fields, to_double, to_int, trim_ws
 
 VALID = "_valid"
 
@@ -26,6 +24,8 @@ class Field:
 
     ``kind`` is ``string``, ``int32``, ``int64`` or ``double``. ``trim`` applies the
     Java trim before typing; ``plus_sign`` allows a leading ``+`` on integers.
+    An optional field (``required=False``) is null when it does not qualify
+    instead of making the line invalid.
     """
 
     name: str
@@ -33,6 +33,7 @@ class Field:
     kind: str = "string"
     trim: bool = True
     plus_sign: bool = True
+    required: bool = True
 
 
 @dataclass(frozen=True)
@@ -50,14 +51,14 @@ class Layout:
     drop_trailing: bool = True
 
 
-def _typed(raw: Column, f: Field) -> tuple[Column, Column]:
+def _typed(raw: Column, f: Field) -> Column:
+    """The typed value of one field, null when the text does not qualify."""
     x = trim_ws(raw) if f.trim else raw
     if f.kind == "string":
-        return x, x.isNotNull()
+        return x
     if f.kind == "double":
-        return to_double(x), is_double(x)
-    bits = 32 if f.kind == "int32" else 64
-    return to_int(x, bits, f.plus_sign), is_int(x, bits, f.plus_sign)
+        return to_double(x)
+    return to_int(x, 32 if f.kind == "int32" else 64, f.plus_sign)
 
 
 def parse_delimited(df: DataFrame, layout: Layout, value: str = "value",
@@ -68,27 +69,41 @@ def parse_delimited(df: DataFrame, layout: Layout, value: str = "value",
     ``on_error``: ``drop`` skips invalid lines, ``flag`` keeps every line with a
     boolean ``_valid`` column (typed fields null when invalid) plus the raw
     ``value``, ``fail`` raises on the first invalid line.
+
+    The split and the typed fields are two narrow projections; the validity test
+    runs inside a generator (``inline`` of a zero- or one-element array). A plain
+    ``filter`` would be pushed below the projections with the split substituted
+    into every field reference, evaluating it once per reference.
     """
     keep = [c for c in df.columns if c != value] if keep is None else keep
+    raw = [F.col(value)] if on_error != "drop" else []
+    names = [f.name for f in layout.fields]
+    required = [f.name for f in layout.fields if f.required]
     splitter = split_fields if layout.drop_trailing else split_all
-    parts = df.select(*keep, F.col(value), splitter(F.col(value), layout.sep).alias("_f"))
-    n = F.size("_f")
-    ok = (n == layout.min_fields) if layout.exact_fields else (n >= layout.min_fields)
-    outs = []
-    for f in layout.fields:
-        typed, valid = _typed(F.get(F.col("_f"), f.index), f)
-        outs.append((f.name, typed))
-        ok = ok & valid
-    ok = F.coalesce(ok, F.lit(False))
+    parts = df.select(*keep, *raw, splitter(F.col(value), layout.sep).alias("_f"))
+    typed = parts.select(*keep, *raw, F.struct(
+        F.size("_f").alias("_n"),
+        *[_typed(F.get(F.col("_f"), f.index), f).alias(f.name) for f in layout.fields]).alias("_t"))
+
+    def ok(t: Column) -> Column:
+        n = t["_n"]
+        c = (n == layout.min_fields) if layout.exact_fields else (n >= layout.min_fields)
+        for name in required:
+            c = c & t[name].isNotNull()
+        return F.coalesce(c, F.lit(False))
+
     if on_error == "drop":
-        return parts.filter(ok).select(*keep, *[c.alias(name) for name, c in outs])
+        return typed.select(*keep, F.inline(F.filter(F.array("_t"), ok))).drop("_n")
     if on_error == "fail":
-        checked = F.when(ok, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("invalid line: "), F.coalesce(F.col(value), F.lit("null")))))
-        return parts.filter(checked).select(*keep, *[c.alias(name) for name, c in outs])
+        checked = F.when(ok(F.col("_t")), F.col("_t")).otherwise(F.raise_error(F.concat(
+            F.lit("invalid line: "), F.coalesce(F.col(value), F.lit("null")))).cast(
+                typed.schema["_t"].dataType))
+        return typed.select(*keep, F.inline(F.array(checked))).drop("_n")
     if on_error == "flag":
-        return parts.select(*keep, F.col(value),
-                            *[F.when(ok, c).alias(name) for name, c in outs], ok.alias(VALID))
+        flagged = typed.select(*keep, F.col(value), F.inline(F.array(
+            F.struct(*[F.col("_t")[n].alias(n) for n in names], ok(F.col("_t")).alias(VALID)))))
+        return flagged.select(*keep, F.col(value),
+                              *[F.when(F.col(VALID), F.col(n)).alias(n) for n in names], F.col(VALID))
     raise ValueError(f"on_error must be drop, flag or fail, not {on_error!r}")
 
 
@@ -133,6 +148,10 @@ def read_ingest(spark, path: str, typed: list[str], raw: list[str]) -> IngestRes
 COUNT_LINE = Layout(",", (Field("course", 0), Field("n", 1, "int32")), min_fields=2)
 TIMED_COUNT_LINE = Layout(",", (Field("course", 0), Field("n", 1, "int32"),
                                 Field("event_ms", 2, "int64")), min_fields=3)
+# Lines that carry an event time, whether or not their count is valid.
+TIMED_LINE = Layout(",", (Field("course", 0), Field("n", 1, "int32", required=False),
+                          Field("event_ms", 2, "int64")), min_fields=3)
+TUTOR_LINE = Layout(",", (Field("handle", 0), Field("specialities", 1)), min_fields=2)
 SIGNUP_LINE = Layout(",", (Field("course", 0), Field("country", 1),
                            Field("n", 2, "int32")), min_fields=3)
 COURSE_LINE = Layout(",", (Field("course", 0), Field("length", 1, "double"),

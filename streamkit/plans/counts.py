@@ -11,9 +11,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.functions.text import is_int, split_fields, to_int, trim_ws
 from streamkit.operators import eventtime as et
-from streamkit.operators.parsing import COUNT_LINE, TIMED_COUNT_LINE, parse_delimited, write_ingest
+from streamkit.operators.parsing import (
+    COUNT_LINE, TIMED_COUNT_LINE, TIMED_LINE, parse_delimited, write_ingest,
+)
 from streamkit.operators.windows import count_window_sum, session_sum, sliding_sum, tumbling_sum
 from streamkit.session import job_dir
 from streamkit.sinks.files import append_files
@@ -44,12 +45,8 @@ def timed_counts(lines: DataFrame) -> DataFrame:
 
     ``valid`` marks rows whose field 1 is also a 32-bit count; ``n`` is null otherwise.
     """
-    parts = lines.select("seq", split_fields("value", ",").alias("_f"))
-    ms_text, n_text = trim_ws(F.get(F.col("_f"), 2)), trim_ws(F.get(F.col("_f"), 1))
-    timed = (F.size("_f") >= 3) & is_int(ms_text, 64)
-    return parts.filter(timed).select(
-        "seq", trim_ws(F.get(F.col("_f"), 0)).alias("course"), to_int(n_text).alias("n"),
-        to_int(ms_text, 64).alias("event_ms"), is_int(n_text).alias("valid"))
+    timed = parse_delimited(lines.select("seq", "value"), TIMED_LINE)
+    return timed.withColumn("valid", F.col("n").isNotNull())
 
 
 def ingest_count_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.functions.text import split_fields, trim_ws
 from streamkit.operators.aggregates import running_count
+from streamkit.operators.parsing import TUTOR_LINE, parse_delimited
 from streamkit.operators.text import split_items
 from streamkit.operators.udf import udtf_flat_map
 from streamkit.operators.windows import windowed_count
@@ -18,10 +18,7 @@ JAVA_TRIM = "".join(chr(c) for c in range(0x21))
 def tutor_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines with at least two comma fields: ``seq, arrived, handle, specialities``."""
     lines = read_table(spark, base, "speciality_lines").select("seq", "arrived", "value")
-    parts = lines.select("seq", "arrived", split_fields("value", ",").alias("_f"))
-    return parts.filter(F.size("_f") >= 2).select(
-        "seq", "arrived", trim_ws(F.get(F.col("_f"), 0)).alias("handle"),
-        trim_ws(F.get(F.col("_f"), 1)).alias("specialities"))
+    return parse_delimited(lines, TUTOR_LINE)
 
 
 def speciality_extraction(spark: SparkSession, base: str) -> DataFrame:

@@ -22,9 +22,20 @@ def _utc_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Bounded read of feed ``name`` under ``base``."""
-    return _utc_timestamps(spark.read.parquet(table_path(base, name)))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Bounded read of feed ``name`` under ``base``.
+
+    A feed stored in fewer splits than the cluster has cores (one small file with
+    a single row group) would be parsed by a few tasks; with ``spread`` it is
+    hash-partitioned on its first column over all cores first. A large feed
+    already has more splits than cores and is read as it is.
+    """
+    df = _utc_timestamps(spark.read.parquet(table_path(base, name)))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, df.columns[0])
+    return df
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
