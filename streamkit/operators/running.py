@@ -41,20 +41,27 @@ def _combine(func: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
+def buckets_for(lo: int, hi: int, n: int, rows_per_bucket: int | None = None) -> tuple[int, int, int]:
+    """``(low, width, n_buckets)`` for ``n`` rows whose order values lie in ``[lo, hi]``."""
+    if n <= 0 or hi < lo:
+        return 0, 1, 1
+    n_buckets = max(1, math.ceil(n / (rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)))
+    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
+    return lo, width, math.ceil((hi - lo + 1) / width)
+
+
 def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = None):
     """Return ``(low, width, n_buckets)`` for cutting ``order_col`` into ranges.
 
-    One cheap aggregate over a single (pruned) column; three numbers reach the driver.
+    One aggregate over a single column; three numbers reach the driver. Pass the
+    cheapest DataFrame that has the order column (the raw scan, not a parsed or
+    derived one), since the aggregate recomputes everything upstream of it.
     """
-    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return 0, 1, 1
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    return lo, width, math.ceil((hi - lo + 1) / width)
+    return buckets_for(int(stats["lo"]), int(stats["hi"]), int(stats["n"]), rows_per_bucket)
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],

@@ -142,7 +142,8 @@ def _fold(batches, n_keys, n_order, n_vals, fn, emit, seed_cols=0):
 
 def keyed_running_reduce(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                          fn: Callable[[tuple, tuple], tuple], value_schema: str,
-                         associative: bool = False, rows_per_bucket: int | None = None) -> DataFrame:
+                         associative: bool = False, rows_per_bucket: int | None = None,
+                         buckets: tuple[int, int, int] | None = None) -> DataFrame:
     """Fold each key's ``values`` in ``order`` with ``fn(acc, row) -> acc``, seeded by
     the key's first row, emitting every intermediate result.
 
@@ -168,7 +169,7 @@ def keyed_running_reduce(df: DataFrame, keys: list[str], order: list[str], value
                   .mapInPandas(frames, flagged_schema(out_schema)))
         return restore_nans(folded, out_schema)
 
-    lo, width, _ = plan_buckets(base, order[0], rows_per_bucket)
+    lo, width, _ = buckets or plan_buckets(base, order[0], rows_per_bucket)
     bucketed = base.withColumn(BUCKET, F.floor((F.col(order[0]) - lo) / width).cast("long"))
     bkeys = [*keys, BUCKET]
     tot_schema = T.StructType(key_fields + [T.StructField(BUCKET, T.LongType())] + vst.fields)

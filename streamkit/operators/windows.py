@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.operators.running import running_aggregate
+from streamkit.operators.running import plan_buckets, running_aggregate
 
 
 def _bounds(w: str = "window") -> list[Column]:
@@ -60,6 +60,9 @@ def session_sum(df: DataFrame, keys: list[str], value: str, ts: str, gap_seconds
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     rows = df.select(*keys, F.col(value).alias("_v"), F.unix_micros(F.col(ts)).alias("_us"))
+    if "buckets" not in kw:
+        # Plan once; both scans order by the same column.
+        kw["buckets"] = plan_buckets(rows.select("_us"), "_us", kw.pop("rows_per_bucket", None))
     prev = running_aggregate(rows, keys, ["_us"], {"_prev": ("max", "_us")}, inclusive=False, **kw)
     starts = prev.withColumn("_start", (F.col("_prev").isNull()
                                         | ((F.col("_us") - F.col("_prev")) > gap_us)).cast("int"))

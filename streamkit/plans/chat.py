@@ -113,13 +113,20 @@ def routed_lines_fanout(spark: SparkSession, base: str, work: str | None = None)
 
 # Marker snapshots: at every "print" line, report on the words before it.
 
-def segments(spark: SparkSession, base: str, keys: list[str] | None = None, **kw) -> DataFrame:
-    return mk.mark_segments(chat_lines(spark, base), keys, marker=MARKER, **kw)
+def segments(spark: SparkSession, base: str, keys: list[str] | None = None,
+             rows_per_bucket: int | None = None) -> mk.Segments:
+    return mk.mark_segments(chat_lines(spark, base), keys, marker=MARKER,
+                            rows_per_bucket=rows_per_bucket)
 
 
 def marker_word_counts(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Cumulative word counts at every marker, earlier markers included."""
-    return mk.marker_word_counts(segments(spark, base, **kw), reset=False, **kw)
+    return mk.marker_word_counts(segments(spark, base, **kw))
+
+
+def marker_word_counts_long(spark: SparkSession, base: str, **kw) -> DataFrame:
+    """Cumulative word counts at every marker as rows ``marker_seq, word, count``."""
+    return mk.marker_word_counts_long(segments(spark, base, **kw))
 
 
 def marker_word_counts_reset(spark: SparkSession, base: str, **kw) -> DataFrame:
@@ -139,12 +146,12 @@ def marker_total_count(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def marker_word_counts_by_channel(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Per room, cumulative word counts at each of the room's markers."""
-    return mk.marker_word_counts(segments(spark, base, ["channel"], **kw), ["channel"], **kw)
+    return mk.marker_word_counts(segments(spark, base, ["channel"], **kw))
 
 
 def marker_total_count_by_channel(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Per room, words since the room's previous marker."""
-    return mk.marker_total_count(segments(spark, base, ["channel"], **kw), ["channel"])
+    return mk.marker_total_count(segments(spark, base, ["channel"], **kw))
 
 
 def resumable_marker_count(spark: SparkSession, base: str, work: str | None = None,

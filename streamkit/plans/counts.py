@@ -16,6 +16,7 @@ from streamkit.operators.parsing import (
     COUNT_LINE, TIMED_COUNT_LINE, TIMED_LINE, parse_delimited, write_ingest,
 )
 from streamkit.operators.windows import count_window_sum, session_sum, sliding_sum, tumbling_sum
+from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
 from streamkit.sinks.files import append_files
 from streamkit.sources.tables import read_table, stream_table
@@ -74,44 +75,56 @@ def sliding_count_sum_by_course(spark: SparkSession, base: str) -> DataFrame:
                        "30 seconds", "10 seconds")
 
 
-def session_count_sum_by_course(spark: SparkSession, base: str, **kw) -> DataFrame:
+def session_count_sum_by_course(spark: SparkSession, base: str,
+                                rows_per_bucket: int | None = None) -> DataFrame:
     """Total count per course per burst of arrivals (3-second gap)."""
-    return session_sum(valid_counts(count_lines(spark, base)), ["course"], "n", "arrived", 3.0, **kw)
+    lines = count_lines(spark, base)
+    buckets = seq_buckets(lines, rows_per_bucket, order=F.unix_micros("arrived"))
+    return session_sum(valid_counts(lines), ["course"], "n", "arrived", 3.0, buckets=buckets)
 
 
-def count_window_sum_by_course(spark: SparkSession, base: str, **kw) -> DataFrame:
+def count_window_sum_by_course(spark: SparkSession, base: str,
+                               rows_per_bucket: int | None = None) -> DataFrame:
     """Sum of each block of three consecutive counts per course."""
-    return count_window_sum(valid_counts(count_lines(spark, base)), ["course"], "n", ["seq"], 3, **kw)
+    lines = count_lines(spark, base)
+    return count_window_sum(valid_counts(lines), ["course"], "n", ["seq"], 3,
+                            buckets=seq_buckets(lines, rows_per_bucket))
 
 
-def flagged_timed_counts(spark: SparkSession, base: str, **kw) -> DataFrame:
+def watermarked(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+    """Timed rows with the watermark each one sees."""
+    lines = count_lines(spark, base)
+    return et.assign_watermarks(timed_counts(lines), buckets=seq_buckets(lines, rows_per_bucket))
+
+
+def flagged_timed_counts(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Timed rows with their watermark and 10-second window flags."""
-    timed = et.assign_watermarks(timed_counts(count_lines(spark, base)), **kw)
-    return et.flag_late(timed, WINDOW_MS, valid="valid")
+    return et.flag_late(watermarked(spark, base, rows_per_bucket), WINDOW_MS, valid="valid")
 
 
-def watermark_assignment(spark: SparkSession, base: str, **kw) -> DataFrame:
+def watermark_assignment(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Each timed line with event time, the watermark it sees and out-of-order / late flags."""
-    flagged = flagged_timed_counts(spark, base, **kw)
+    flagged = flagged_timed_counts(spark, base, rows_per_bucket)
     return flagged.select("seq", F.timestamp_millis("event_ms").alias("event_time"),
                           F.timestamp_millis("watermark_ms").alias("watermark"),
                           "out_of_order", "late")
 
 
-def event_time_window_sum(spark: SparkSession, base: str, **kw) -> DataFrame:
+def event_time_window_sum(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Count per course per 10-second event-time window, late rows dropped."""
-    flagged = flagged_timed_counts(spark, base, **kw).filter("valid")
+    flagged = flagged_timed_counts(spark, base, rows_per_bucket).filter("valid")
     return et.event_time_window_sum(flagged, ["course"], "n", WINDOW_MS)
 
 
-def late_row_report(spark: SparkSession, base: str, **kw) -> DataFrame:
+def late_row_report(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Kept, late and kept-out-of-order rows and totals per course and event-time window."""
-    return et.late_row_report(flagged_timed_counts(spark, base, **kw).filter("valid"), ["course"], "n")
+    flagged = flagged_timed_counts(spark, base, rows_per_bucket).filter("valid")
+    return et.late_row_report(flagged, ["course"], "n")
 
 
-def event_time_sliding_sum(spark: SparkSession, base: str, **kw) -> DataFrame:
+def event_time_sliding_sum(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """30-second event-time windows every 10 seconds, each judging lateness on its own."""
-    timed = et.assign_watermarks(timed_counts(count_lines(spark, base)), **kw).filter("valid")
+    timed = watermarked(spark, base, rows_per_bucket).filter("valid")
     return et.event_time_sliding_sum(timed, ["course"], "n", 30_000, 10_000)
 
 

@@ -10,6 +10,7 @@ from streamkit.operators.aggregates import group_avg, group_sum, running_avg
 from streamkit.operators.parsing import COURSE_LINE, parse_delimited, write_ingest
 from streamkit.operators.text import field_initials
 from streamkit.operators.udf import group_reduce, keyed_running_reduce
+from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
 from streamkit.sinks.files import append_files
 from streamkit.sources.tables import read_table, stream_table
@@ -22,10 +23,13 @@ def valid_courses(spark: SparkSession, base: str) -> DataFrame:
     return parse_delimited(lines, COURSE_LINE)
 
 
-def running_avg_course_length(spark: SparkSession, base: str, **kw) -> DataFrame:
+def running_avg_course_length(spark: SparkSession, base: str,
+                              rows_per_bucket: int | None = None) -> DataFrame:
     """Running mean course length per subject area, one row per valid record."""
-    courses = valid_courses(spark, base)
-    return running_avg(courses, ["area"], "length", ["seq"], **kw).select("seq", "area", "running_avg")
+    lines = read_table(spark, base, "course_lines").select("seq", "value")
+    courses = parse_delimited(lines, COURSE_LINE)
+    return running_avg(courses, ["area"], "length", ["seq"],
+                       buckets=seq_buckets(lines, rows_per_bucket)).select("seq", "area", "running_avg")
 
 
 def batch_avg_course_length(spark: SparkSession, base: str) -> DataFrame:
@@ -59,11 +63,15 @@ def add_sum_count(acc: tuple, row: tuple) -> tuple:
     return (acc[0] + row[0], acc[1] + row[1])
 
 
-def keyed_running_reduce_courses(spark: SparkSession, base: str, **kw) -> DataFrame:
+def keyed_running_reduce_courses(spark: SparkSession, base: str,
+                                 rows_per_bucket: int | None = None) -> DataFrame:
     """Running mean length per area from a caller-supplied reduce over (sum, count)."""
-    courses = valid_courses(spark, base).select("area", "seq", "length", F.lit(1).cast("long").alias("one"))
+    lines = read_table(spark, base, "course_lines").select("seq", "value")
+    courses = parse_delimited(lines, COURSE_LINE).select(
+        "area", "seq", "length", F.lit(1).cast("long").alias("one"))
     folded = keyed_running_reduce(courses, ["area"], ["seq"], ["length", "one"], add_sum_count,
-                                  "length_sum double, rows long", associative=True, **kw)
+                                  "length_sum double, rows long", associative=True,
+                                  buckets=seq_buckets(lines, rows_per_bucket))
     return folded.select("seq", "area", (F.col("length_sum") / F.col("rows")).alias("running_avg"))
 
 

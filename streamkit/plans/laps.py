@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamkit.operators.aggregates import running_min
 from streamkit.operators.parsing import LAP_LINE, parse_delimited, write_ingest
+from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
 from streamkit.sources.tables import read_table
 
@@ -22,8 +23,10 @@ def ingest_lap_lines(spark: SparkSession, base: str, out: str | None = None) ->
     return result.valid
 
 
-def running_best_lap(spark: SparkSession, base: str, **kw) -> DataFrame:
+def running_best_lap(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Best lap so far per runner, emitted for every valid lap line."""
-    laps = parse_delimited(lap_lines(spark, base), LAP_LINE)
-    return running_min(laps, ["runner"], "minutes", ["seq"], out="best_minutes", **kw).select(
+    lines = lap_lines(spark, base)
+    laps = parse_delimited(lines, LAP_LINE)
+    return running_min(laps, ["runner"], "minutes", ["seq"], out="best_minutes",
+                       buckets=seq_buckets(lines, rows_per_bucket)).select(
         "seq", "runner", "best_minutes")

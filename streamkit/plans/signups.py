@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streamkit.operators.parsing import SIGNUP_LINE, parse_delimited, write_ingest
 from streamkit.operators.udf import window_apply
 from streamkit.operators.windows import count_window_histogram, count_window_numbers
+from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
 from streamkit.sources.tables import read_table
 
@@ -38,10 +39,13 @@ def signup_totals_by_course_country(spark: SparkSession, base: str) -> DataFrame
         F.sum(F.col("n").cast("long")).alias("total"), F.count(F.lit(1)).alias("lines"))
 
 
-def us_signup_count_window_histogram(spark: SparkSession, base: str, **kw) -> DataFrame:
+def us_signup_count_window_histogram(spark: SparkSession, base: str,
+                                     rows_per_bucket: int | None = None) -> DataFrame:
     """Per complete block of five sign-ups of the whole feed, course -> US bookings."""
-    return count_window_histogram(valid_signups(spark, base), "course",
-                                  F.col("country") == "US", ["seq"], BLOCK_ROWS, **kw)
+    lines = signup_lines(spark, base)
+    return count_window_histogram(parse_delimited(lines, SIGNUP_LINE), "course",
+                                  F.col("country") == "US", ["seq"], BLOCK_ROWS,
+                                  buckets=seq_buckets(lines, rows_per_bucket))
 
 
 def us_histogram_window(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -54,8 +58,10 @@ def us_histogram_window(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"window_no": [int(pdf["window_no"].iloc[0])], "counts": [counts]})
 
 
-def window_apply_udf(spark: SparkSession, base: str, **kw) -> DataFrame:
+def window_apply_udf(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Count windows of five sign-ups handed whole to a Python window function."""
-    blocks = count_window_numbers(valid_signups(spark, base), [], ["seq"], BLOCK_ROWS, **kw)
+    lines = signup_lines(spark, base)
+    blocks = count_window_numbers(parse_delimited(lines, SIGNUP_LINE), [], ["seq"], BLOCK_ROWS,
+                                  buckets=seq_buckets(lines, rows_per_bucket))
     return window_apply(blocks.select("window_no", "course", "country"), [], ["window_no"],
                         us_histogram_window, "window_no long, counts map<string,bigint>")

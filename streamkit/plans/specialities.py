@@ -10,6 +10,7 @@ from streamkit.operators.parsing import TUTOR_LINE, parse_delimited
 from streamkit.operators.text import split_items
 from streamkit.operators.udf import udtf_flat_map
 from streamkit.operators.windows import windowed_count
+from streamkit.plans.sizing import seq_buckets
 from streamkit.sources.tables import read_table
 
 JAVA_TRIM = "".join(chr(c) for c in range(0x21))
@@ -28,7 +29,11 @@ def speciality_extraction(spark: SparkSession, base: str) -> DataFrame:
 
 def speciality_items(spark: SparkSession, base: str) -> DataFrame:
     """One row per listed item: ``seq, arrived, pos, handle, item``."""
-    return tutor_lines(spark, base).select(
+    return items_of(tutor_lines(spark, base))
+
+
+def items_of(tutors: DataFrame) -> DataFrame:
+    return tutors.select(
         "seq", "arrived", "handle", F.posexplode(split_items("specialities")).alias("pos", "item"))
 
 
@@ -37,10 +42,13 @@ def speciality_explode(spark: SparkSession, base: str) -> DataFrame:
     return speciality_items(spark, base).select("seq", "pos", "handle", "item")
 
 
-def running_speciality_counts(spark: SparkSession, base: str, **kw) -> DataFrame:
+def running_speciality_counts(spark: SparkSession, base: str,
+                              rows_per_bucket: int | None = None) -> DataFrame:
     """Running count of each item in arrival order (line, then position)."""
-    items = speciality_items(spark, base).select("seq", "pos", "item")
-    return running_count(items, ["item"], ["seq", "pos"], **kw).select(
+    lines = read_table(spark, base, "speciality_lines").select("seq", "arrived", "value")
+    items = items_of(parse_delimited(lines, TUTOR_LINE)).select("seq", "pos", "item")
+    return running_count(items, ["item"], ["seq", "pos"],
+                         buckets=seq_buckets(lines, rows_per_bucket)).select(
         "seq", "pos", "item", "running_count")
 
 
