@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.functions.json import json_long, json_string, json_timestamp, parse_object
-from streamkit.operators.parsing import VALID, write_ingest
+from streamkit.functions.json import parse_object
+from streamkit.operators.parsing import write_ingest
 from streamkit.operators.text import json_field_default
 from streamkit.operators.windows import windowed_count
 from streamkit.session import job_dir
+from streamkit.sources.json_feed import POST_FIELDS, typed_posts
 from streamkit.sources.tables import read_table
 
 LOCATION = "$.user.location"
@@ -23,18 +24,9 @@ def posts(spark: SparkSession, base: str) -> DataFrame:
 
 def json_feed_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed post rows written to a table; documents that are not JSON objects quarantined."""
-    docs = posts(spark, base)
-    ok = F.col("doc").isNotNull()
-    flagged = docs.select(
-        "seq", "value", json_long("doc", "$.id").alias("id"),
-        json_timestamp("doc", "$.created_at").alias("created_at"),
-        json_string("doc", "$.lang").alias("lang"), json_string("doc", "$.text").alias("text"),
-        json_long("doc", "$.user.id").alias("user_id"),
-        json_string("doc", "$.user.handle").alias("handle"),
-        json_string("doc", LOCATION).alias("location"), ok.alias(VALID))
+    flagged = typed_posts(read_table(spark, base, "messages").select("seq", "value"))
     result = write_ingest(flagged, out or job_dir(spark, "json_feed_ingest"),
-                          typed=["seq", "id", "created_at", "lang", "text", "user_id", "handle",
-                                 "location"], raw=["seq", "value"])
+                          typed=["seq", *POST_FIELDS], raw=["seq", "value"])
     return result.valid
 
 
