@@ -17,11 +17,10 @@ from streamkit.operators.text import (
 from streamkit.operators.udf import udf_map_filter
 from streamkit.session import job_dir
 from streamkit.sinks.files import (
-    append_files, idempotent_batch_writer, multi_sink_fanout, read_batches, rolling_text_files,
-    text_sink_overwrite,
+    append_files, multi_sink_fanout, read_batches, rolling_text_files, text_sink_overwrite,
 )
 from streamkit.sources.tables import read_table, stream_table
-from streamkit.streaming.runner import available_now, run_until_drained
+from streamkit.streaming.carried import marker_count_step, run_carried
 from streamkit.streaming.stateful import stream_marker_total_count
 
 JAVA_TRIM = "".join(chr(c) for c in range(0x21))
@@ -156,16 +155,15 @@ def marker_total_count_by_channel(spark: SparkSession, base: str, **kw) -> DataF
 
 def resumable_marker_count(spark: SparkSession, base: str, work: str | None = None,
                            sink=None, retries: int = 2, delay_seconds: float = 2.0) -> DataFrame:
-    """Streaming words-since-marker count with checkpointed state and a fixed-delay
-    restart policy (``retries`` restarts, ``delay_seconds`` apart). Output is written
-    per micro-batch id, so a replayed batch replaces its own output."""
+    """Streaming words-since-marker count with a fixed-delay restart policy
+    (``retries`` restarts, ``delay_seconds`` apart). Each micro-batch runs the batch
+    segment scan; the rows left open after the last marker are carried to the next
+    batch in state files written per batch id, and output is written per batch id,
+    so a replayed batch replaces its own output and state."""
     work = work or job_dir(spark, "resumable_marker_count")
-    stream = stream_table(spark, base, "text_lines", max_files_per_trigger=1)
-    totals = stream_marker_total_count(stream, [], marker=MARKER)
-    writer = totals.writeStream.outputMode("append").foreachBatch(
-        sink or idempotent_batch_writer(f"{work}/out"))
-    run_until_drained(available_now(writer, f"{work}/checkpoint"), retries=retries,
-                      delay_seconds=delay_seconds)
+    stream = stream_table(spark, base, "text_lines", max_files_per_trigger=1).select("seq", "value")
+    run_carried(stream, marker_count_step(marker=MARKER), f"{work}/out", f"{work}/state",
+                f"{work}/checkpoint", retries=retries, delay_seconds=delay_seconds, sink=sink)
     return read_batches(spark, f"{work}/out")
 
 

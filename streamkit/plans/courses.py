@@ -12,9 +12,9 @@ from streamkit.operators.text import field_initials
 from streamkit.operators.udf import group_reduce, keyed_running_reduce
 from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
-from streamkit.sinks.files import append_files
+from streamkit.sinks.files import read_batches
 from streamkit.sources.tables import read_table, stream_table
-from streamkit.streaming.stateful import stream_running_avg
+from streamkit.streaming.carried import run_carried, running_avg_step
 
 
 def valid_courses(spark: SparkSession, base: str) -> DataFrame:
@@ -96,10 +96,11 @@ def group_reduce_udf(spark: SparkSession, base: str) -> DataFrame:
 
 def resumable_running_avg_course_length(spark: SparkSession, base: str,
                                         work: str | None = None) -> DataFrame:
-    """Streaming running mean per area; per-area (sum, count) state is checkpointed,
-    so a restarted run resumes without lost or repeated rows."""
+    """Streaming running mean per area. Each micro-batch runs the batch prefix scan;
+    per-area (sum, count) state is carried between batches in files written per
+    batch id, so a restarted run resumes without lost or repeated rows."""
     work = work or job_dir(spark, "resumable_running_avg_course_length")
     lines = stream_table(spark, base, "course_lines").select("seq", "value")
-    averages = stream_running_avg(parse_delimited(lines, COURSE_LINE), "area", "length")
-    append_files(averages, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    run_carried(parse_delimited(lines, COURSE_LINE).select("seq", "area", "length"),
+                running_avg_step("area", "length"), f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/out")

@@ -1,4 +1,4 @@
-"""Keyed state over streams: running means and marker counts.
+"""Keyed state in the state store: per-key marker counts over a stream.
 
 State lives in the query's state store and is checkpointed with every
 micro-batch; within a batch each key's rows are sorted by ``seq``, so a feed
@@ -19,32 +19,6 @@ from streamkit.operators.udf import (
 )
 
 
-def stream_running_avg(parsed: DataFrame, key: str, value: str, seq: str = "seq",
-                       out: str = "running_avg") -> DataFrame:
-    """Running mean of ``value`` per ``key`` over a stream; state ``(sum, count)``.
-
-    The fold is sequential in ``seq`` order (numpy cumulative sum of the carried
-    sum followed by the batch values), matching a left fold over the feed.
-    """
-    out_schema = T.StructType([T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
-                               T.StructField(out, T.DoubleType())])
-
-    def fold(k, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
-        s, c = state.get if state.exists else (0.0, 0)
-        s = float("nan") if s is None else s  # a NaN sum may come back from the store as null
-        vals = pdf[value].to_numpy(dtype="float64")
-        sums = np.cumsum(np.concatenate([[s], vals]))[1:]
-        counts = c + np.arange(1, len(vals) + 1)
-        state.update((float(sums[-1]), int(counts[-1])))
-        res = pd.DataFrame({seq: pdf[seq].to_numpy(), key: pdf[key].to_numpy(), out: sums / counts})
-        yield flag_nans(res, out_schema)
-
-    averages = parsed.groupBy(key).applyInPandasWithState(
-        fold, flagged_schema(out_schema), "s double, c long", "append", "NoTimeout")
-    return restore_nans(averages, out_schema)
-
-
 class MarkerCountProcessor(KeyedProcessor):
     """Per key: at each marker word, the number of non-marker rows since the previous one.
 

@@ -116,3 +116,16 @@ def test_stateful_processor_equals_batch_marker_totals(spark, scratch):
     base = data_dir("sf0.01")
     out = chat.stateful_flat_map_udf(spark, base, work=f"{scratch}/job").collect()
     assert diff(out, chat.marker_total_count_by_channel(spark, base).collect()) == ""
+
+
+def test_carried_marker_state_per_channel_across_batches(spark, scratch):
+    from streamkit.sinks.files import read_batches
+    from streamkit.sources.tables import stream_table
+    from streamkit.streaming.carried import marker_count_step, run_carried
+
+    src, feed, work = data_dir("sf0.01"), f"{scratch}/feed", f"{scratch}/job"
+    copy_in_chunks(spark, src, feed, "text_lines", 5)
+    stream = stream_table(spark, feed, "text_lines", max_files_per_trigger=1).select("seq", "channel", "value")
+    run_carried(stream, marker_count_step(["channel"]), f"{work}/out", f"{work}/state", f"{work}/ckpt")
+    got = read_batches(spark, f"{work}/out").select("channel", "marker_seq", "total").collect()
+    assert diff(got, chat.marker_total_count_by_channel(spark, src).collect()) == ""
