@@ -82,18 +82,26 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     lo, width, n_buckets = buckets or plan_buckets(df, order[0], rows_per_bucket)
     work = df.withColumn(BUCKET, F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)).cast("long"))
     end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, end))
+    within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    local_w = within.rowsBetween(Window.unboundedPreceding, end)
     exprs = {name: (func, F.col(c) if isinstance(c, str) else c) for name, (func, c) in aggs.items()}
-    local = work.select(
-        "*", *[_LOCAL[func](c).over(local_w).alias(f"_l_{name}") for name, (func, c) in exprs.items()])
+    cols = [_LOCAL[func](c).over(local_w).alias(f"_l_{name}") for name, (func, c) in exprs.items()]
+    if n_buckets > 1 and not inclusive:
+        # Bucket totals need the inclusive frame as well; same window, same sort.
+        full_w = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols += [_LOCAL[func](c).over(full_w).alias(f"_i_{name}") for name, (func, c) in exprs.items()]
+    local = work.select("*", *cols)
     if n_buckets <= 1:
-        out = local.select(*df.columns, *[
+        return local.select(*df.columns, *[
             (_combine(func, F.lit(None), F.col(f"_l_{name}")) if func == "count"
              else F.col(f"_l_{name}")).alias(name) for name, (func, _) in exprs.items()])
-        return out
-    totals = work.groupBy(*keys, BUCKET).agg(
-        *[_LOCAL[func](c).alias(f"_t_{name}") for name, (func, c) in exprs.items()])
+    # A bucket's total is the inclusive running value at its last row. Grouping by
+    # (keys, bucket) reuses the window's partitioning, so the data is scanned and
+    # shuffled once; only the small totals table moves again.
+    full = "_l_" if inclusive else "_i_"
+    last = F.struct(*order)
+    totals = local.groupBy(*keys, BUCKET).agg(
+        *[F.max_by(F.col(f"{full}{name}"), last).alias(f"_t_{name}") for name in exprs])
     carry_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], F.col(BUCKET).alias("_k_b"),
