@@ -9,7 +9,8 @@ import duckdb
 import pytest
 
 from streamkit.plans import (
-    chat, counts, courses, graph, laps, messages, numbers, quotes, signups, specialities, work,
+    chat, counts, courses, graph, laps, messages, numbers, quality, quotes, signups, specialities,
+    work,
 )
 from streamkit.plans.sql import expected_sql
 
@@ -79,6 +80,8 @@ JOBS = {
     "speciality_window_counts": specialities.speciality_window_counts,
     "quote_window_avg_price": quotes.quote_window_avg_price,
     "stream_tumbling_sum_by_course": counts.stream_tumbling_sum_by_course,
+    "marker_word_counts_long": chat.marker_word_counts_long,
+    "ingest_reject_summary": quality.ingest_reject_summary,
 }
 
 SQL = expected_sql()
