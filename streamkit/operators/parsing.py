@@ -66,7 +66,7 @@ def parse_delimited(df: DataFrame, layout: Layout, value: str = "value",
     """Parse ``value`` by ``layout``.
 
     ``keep`` lists input columns carried through (default: all but ``value``).
-    ``on_error``: ``drop`` skips invalid lines, ``flag`` keeps every line with a
+    ``on_error``: ``drop`` skips invalid lines, ``quarantine`` keeps every line with a
     boolean ``_valid`` column (typed fields null when invalid) plus the raw
     ``value``, ``fail`` raises on the first invalid line.
 
@@ -99,12 +99,12 @@ def parse_delimited(df: DataFrame, layout: Layout, value: str = "value",
             F.lit("invalid line: "), F.coalesce(F.col(value), F.lit("null")))).cast(
                 typed.schema["_t"].dataType))
         return typed.select(*keep, F.inline(F.array(checked))).drop("_n")
-    if on_error == "flag":
+    if on_error == "quarantine":
         flagged = typed.select(*keep, F.col(value), F.inline(F.array(
             F.struct(*[F.col("_t")[n].alias(n) for n in names], ok(F.col("_t")).alias(VALID)))))
         return flagged.select(*keep, F.col(value),
                               *[F.when(F.col(VALID), F.col(n)).alias(n) for n in names], F.col(VALID))
-    raise ValueError(f"on_error must be drop, flag or fail, not {on_error!r}")
+    raise ValueError(f"on_error must be drop, quarantine or fail, not {on_error!r}")
 
 
 @dataclass
@@ -118,7 +118,7 @@ class IngestResult:
 
 def write_ingest(flagged: DataFrame, path: str, typed: list[str],
                  raw: list[str], mode: str = "overwrite") -> IngestResult:
-    """Write the output of ``parse_delimited(..., on_error="flag")`` in one pass.
+    """Write the output of ``parse_delimited(..., on_error="quarantine")`` in one pass.
 
     Every task writes its valid rows to ``path/status=valid`` and its rejects (the
     ``raw`` columns, e.g. seq and the original line) to ``path/status=quarantine``;

@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 BUCKET = "_bucket"
 
-_LOCAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+# Aggregates a running frame may use, by name.
+AGGREGATES = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 # How bucket totals fold into a carry: sums and counts add up, extrema stay extrema.
 _CARRY = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 
-def _combine(func: str, carry: Column, local: Column) -> Column:
+def combine_totals(func: str, carry: Column, local: Column) -> Column:
+    """A carried total combined with a later value: sums and counts add, extrema stay."""
     if func == "count":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     if func == "sum":
@@ -77,7 +79,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     no such row, or 0 for counts).
     """
     for func, _ in aggs.values():
-        if func not in _LOCAL:
+        if func not in AGGREGATES:
             raise ValueError(f"unsupported running aggregate {func!r}")
     lo, width, n_buckets = buckets or plan_buckets(df, order[0], rows_per_bucket)
     work = df.withColumn(BUCKET, F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)).cast("long"))
@@ -85,15 +87,15 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     local_w = within.rowsBetween(Window.unboundedPreceding, end)
     exprs = {name: (func, F.col(c) if isinstance(c, str) else c) for name, (func, c) in aggs.items()}
-    cols = [_LOCAL[func](c).over(local_w).alias(f"_l_{name}") for name, (func, c) in exprs.items()]
+    cols = [AGGREGATES[func](c).over(local_w).alias(f"_l_{name}") for name, (func, c) in exprs.items()]
     if n_buckets > 1 and not inclusive:
         # Bucket totals need the inclusive frame as well; same window, same sort.
         full_w = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols += [_LOCAL[func](c).over(full_w).alias(f"_i_{name}") for name, (func, c) in exprs.items()]
+        cols += [AGGREGATES[func](c).over(full_w).alias(f"_i_{name}") for name, (func, c) in exprs.items()]
     local = work.select("*", *cols)
     if n_buckets <= 1:
         return local.select(*df.columns, *[
-            (_combine(func, F.lit(None), F.col(f"_l_{name}")) if func == "count"
+            (combine_totals(func, F.lit(None), F.col(f"_l_{name}")) if func == "count"
              else F.col(f"_l_{name}")).alias(name) for name, (func, _) in exprs.items()])
     # A bucket's total is the inclusive running value at its last row. Grouping by
     # (keys, bucket) reuses the window's partitioning, so the data is scanned and
@@ -115,5 +117,5 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{i}"))
     joined = local.join(carry, cond, "left")
     return joined.select(*df.columns, *[
-        _combine(func, F.col(f"_c_{name}"), F.col(f"_l_{name}")).alias(name)
+        combine_totals(func, F.col(f"_c_{name}"), F.col(f"_l_{name}")).alias(name)
         for name, (func, _) in exprs.items()])

@@ -52,7 +52,7 @@ def timed_counts(lines: DataFrame) -> DataFrame:
 
 def ingest_count_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed count rows with event time; invalid lines quarantined with seq and line."""
-    flagged = parse_delimited(count_lines(spark, base).drop("arrived"), TIMED_COUNT_LINE, on_error="flag")
+    flagged = parse_delimited(count_lines(spark, base).drop("arrived"), TIMED_COUNT_LINE, on_error="quarantine")
     flagged = flagged.withColumn("event_time", F.timestamp_millis("event_ms"))
     result = write_ingest(flagged, out or job_dir(spark, "ingest_count_lines"),
                           typed=["seq", "course", "n", "event_time"], raw=["seq", "value"])

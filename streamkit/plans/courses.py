@@ -46,7 +46,7 @@ def course_length_totals(spark: SparkSession, base: str) -> DataFrame:
 def ingest_course_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed course rows written to a table; invalid lines quarantined with seq and line."""
     lines = read_table(spark, base, "course_lines").select("seq", "value")
-    flagged = parse_delimited(lines, COURSE_LINE, on_error="flag")
+    flagged = parse_delimited(lines, COURSE_LINE, on_error="quarantine")
     result = write_ingest(flagged, out or job_dir(spark, "ingest_course_lines"),
                           typed=["seq", "course", "length", "area"], raw=["seq", "value"])
     return result.valid

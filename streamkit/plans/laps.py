@@ -17,7 +17,7 @@ def lap_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_lap_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Strict two-field lap rows written to a table; every other line quarantined."""
-    flagged = parse_delimited(lap_lines(spark, base), LAP_LINE, on_error="flag")
+    flagged = parse_delimited(lap_lines(spark, base), LAP_LINE, on_error="quarantine")
     result = write_ingest(flagged, out or job_dir(spark, "ingest_lap_lines"),
                           typed=["seq", "runner", "minutes"], raw=["seq", "value"])
     return result.valid

@@ -40,7 +40,7 @@ def ingest_reject_summary(spark: SparkSession, base: str) -> DataFrame:
     are then unioned.
     """
     parts = [_summary(parse_delimited(read_table(spark, base, feed).select("value"), layout,
-                                      keep=[], on_error="flag"), feed)
+                                      keep=[], on_error="quarantine"), feed)
              for feed, layout in LINE_FEEDS.items()]
     parts.append(_summary(typed_posts(read_table(spark, base, "messages").select("value"), keep=[]),
                           "messages"))

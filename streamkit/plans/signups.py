@@ -27,7 +27,7 @@ def valid_signups(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_signup_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed sign-up rows written to a table; invalid lines quarantined with seq and line."""
-    flagged = parse_delimited(signup_lines(spark, base), SIGNUP_LINE, on_error="flag")
+    flagged = parse_delimited(signup_lines(spark, base), SIGNUP_LINE, on_error="quarantine")
     result = write_ingest(flagged, out or job_dir(spark, "ingest_signup_lines"),
                           typed=["seq", "course", "country", "n"], raw=["seq", "value"])
     return result.valid

@@ -25,7 +25,7 @@ def valid_work(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_work_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed employee amounts written to a table; invalid lines quarantined."""
-    flagged = parse_delimited(work_lines(spark, base).drop("arrived"), WORK_LINE, on_error="flag")
+    flagged = parse_delimited(work_lines(spark, base).drop("arrived"), WORK_LINE, on_error="quarantine")
     result = write_ingest(flagged, out or job_dir(spark, "ingest_work_lines"),
                           typed=["seq", "stream", "employee", "amount"],
                           raw=["seq", "stream", "value"])

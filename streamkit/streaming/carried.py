@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.operators.markers import mark_segments
-from streamkit.operators.running import running_aggregate
+from streamkit.operators.running import AGGREGATES, combine_totals, running_aggregate
 from streamkit.streaming.runner import available_now, run_until_drained
 
 # step(batch, previous_state or None) -> (output, new_state)
@@ -103,21 +103,86 @@ def marker_count_step(keys: list[str] | None = None, value: str = "value", seq:
     return step
 
 
+def _state_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` with null-safe equality, keeping one copy of each key column."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    joined = left.join(renamed, cond, how)
+    return joined.select(*[F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys],
+                         *[c for c in joined.columns if c not in keys and not c.startswith("_r_")])
+
+
+def running_step(keys: list[str], order: list[str], aggs: dict[str, tuple[str, str]],
+                 finish: Callable[[DataFrame], DataFrame] | None = None) -> Step:
+    """Running aggregates per key over a stream (sum, count, min, max).
+
+    State per key: each aggregate's total so far. Within a batch the running
+    values come from the bucketed prefix scan and are combined with the carried
+    totals; ``finish`` derives output columns (for example a mean from sum and count).
+    """
+    user_keys = keys
+    keys = keys or [FEED]
+
+    def step(batch: DataFrame, prev: DataFrame | None):
+        rows = batch if user_keys else batch.withColumn(FEED, F.lit(0))
+        within = running_aggregate(rows, keys, order, {f"_w_{n}": fc for n, fc in aggs.items()})
+        totals = rows.groupBy(*keys).agg(*[AGGREGATES[f](c).alias(f"_b_{n}") for n, (f, c) in aggs.items()])
+        old = prev if prev is not None else totals.limit(0).select(
+            *keys, *[F.col(f"_b_{n}").alias(f"_s_{n}") for n in aggs])
+        joined = _state_join(within, old, keys, "left")
+        out = joined.select(*[c for c in rows.columns if c != FEED or user_keys], *[
+            combine_totals(f, F.col(f"_s_{n}"), F.col(f"_w_{n}")).alias(n) for n, (f, _) in aggs.items()])
+        merged = _state_join(totals, old, keys, "full_outer")
+        state = merged.select(*keys, *[
+            combine_totals(f, F.col(f"_s_{n}"), F.col(f"_b_{n}")).alias(f"_s_{n}") for n, (f, _) in aggs.items()])
+        return (finish(out) if finish else out), state
+
+    return step
+
+
 def running_avg_step(key: str, value: str, seq: str = "seq", out: str = "running_avg") -> Step:
-    """Running mean of ``value`` per ``key``. State per key: ``s`` (sum) and ``c`` (count)."""
+    """Running mean of ``value`` per ``key``: carried sum and count."""
+    return running_step([key], [seq], {"_sum": ("sum", value), "_cnt": ("count", value)},
+                        finish=lambda df: df.withColumn(out, F.col("_sum") / F.col("_cnt"))
+                        .drop("_sum", "_cnt"))
+
+
+def count_window_step(keys: list[str], order: str, size: int, columns: list[str],
+                      aggs: list, finish: Callable[[DataFrame], DataFrame] | None = None) -> Step:
+    """Blocks of ``size`` consecutive rows per key over a stream, each emitted once complete.
+
+    State per key: the rows of its unfinished last block (fewer than ``size``)
+    and the number of blocks already emitted, so block numbers continue across
+    batches. ``aggs`` are aggregate expressions over ``columns`` for a block.
+    """
+    user_keys = keys
+    keys = keys or [FEED]
+    carried = [order, *columns]
 
     def step(batch: DataFrame, prev: DataFrame | None):
-        within = running_aggregate(batch, [key], [seq], {"_s": ("sum", value), "_c": ("count", value)})
-        old = (prev if prev is not None else
-               batch.sparkSession.createDataFrame([], batch.select(key).schema.add("s", "double").add("c", "long")))
-        avg = within.join(old, key, "left").select(
-            seq, key, ((F.coalesce("s", F.lit(0.0)) + F.col("_s"))
-                       / (F.coalesce("c", F.lit(0)) + F.col("_c"))).alias(out))
-        totals = batch.groupBy(key).agg(F.sum(value).alias("_bs"), F.count(value).alias("_bc"))
-        state = totals.join(old, key, "full_outer").select(
-            key, F.when(F.col("s").isNull(), F.col("_bs")).when(F.col("_bs").isNull(), F.col("s"))
-            .otherwise(F.col("s") + F.col("_bs")).alias("s"),
-            (F.coalesce("c", F.lit(0)) + F.coalesce("_bc", F.lit(0))).cast("long").alias("c"))
-        return avg, state
+        rows = (batch if user_keys else batch.withColumn(FEED, F.lit(0))).select(*keys, *carried)
+        if prev is None:
+            prev = rows.limit(0).select(*keys, *carried, F.lit(None).cast("long").alias("_blocks"))
+        pending = prev.filter(F.col(order).isNotNull()).select(*keys, *carried)
+        done = prev.filter(F.col(order).isNull()).select(*keys, "_blocks")
+        both = rows.unionByName(pending)
+        numbered = running_aggregate(both, keys, [order], {"_rn": ("count", F.lit(1))})
+        numbered = numbered.withColumn("_local", F.floor((F.col("_rn") - 1) / size).cast("long"))
+        blocks = numbered.groupBy(*keys, "_local").agg(F.count(F.lit(1)).alias("_n"), *aggs)
+        complete = _state_join(blocks.filter(F.col("_n") == size), done, keys, "left")
+        out = complete.select(*[k for k in keys if k != FEED or user_keys],
+                              (F.col("_local") + F.coalesce("_blocks", F.lit(0))).alias("window_no"),
+                              *[c for c in blocks.columns if c not in (*keys, "_local", "_n")])
+        sizes = blocks.select(*keys, "_local", "_n")
+        left = (numbered.join(sizes, [*keys, "_local"]).filter(F.col("_n") < size)
+                .select(*keys, *carried, F.lit(None).cast("long").alias("_blocks")))
+        finished = blocks.filter(F.col("_n") == size).groupBy(*keys).agg(F.count(F.lit(1)).alias("_new"))
+        counted = _state_join(finished, done, keys, "full_outer").select(
+            *keys, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in carried],
+            (F.coalesce("_blocks", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("_blocks"))
+        return (finish(out) if finish else out), left.unionByName(counted)
 
     return step

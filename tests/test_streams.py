@@ -129,3 +129,74 @@ def test_carried_marker_state_per_channel_across_batches(spark, scratch):
     run_carried(stream, marker_count_step(["channel"]), f"{work}/out", f"{work}/state", f"{work}/ckpt")
     got = read_batches(spark, f"{work}/out").select("channel", "marker_seq", "total").collect()
     assert diff(got, chat.marker_total_count_by_channel(spark, src).collect()) == ""
+
+
+def test_stream_forms_equal_batch_jobs(spark, scratch):
+    from streamkit.operators.iterate import iterate_until
+    from streamkit.operators.parsing import COUNT_LINE, LAP_LINE, SIGNUP_LINE, parse_delimited
+    from streamkit.operators.text import valid_number_lines
+    from streamkit.plans import counts, laps, numbers, signups
+    from streamkit.sinks.files import read_batches
+    from streamkit.sources.tables import stream_table
+    from streamkit.streaming.carried import count_window_step, run_carried, running_step
+    from streamkit.streaming.runner import available_now, run_until_drained
+    from streamkit.streaming.windows import iterate_stream, stream_session_sum, stream_window_join
+
+    src, feed = data_dir("sf0.01"), f"{scratch}/feed"
+    for name in ["lap_lines", "count_lines", "signup_lines", "number_lines"]:
+        copy_in_chunks(spark, src, feed, name, 4)
+
+    def carried(name, parsed, step):
+        work = f"{scratch}/{name}"
+        run_carried(parsed, step, f"{work}/out", f"{work}/state", f"{work}/ckpt")
+        return read_batches(spark, f"{work}/out")
+
+    def stream(name):
+        return stream_table(spark, feed, name, max_files_per_trigger=1)
+
+    best = carried("laps", parse_delimited(stream("lap_lines").select("seq", "value"), LAP_LINE),
+                   running_step(["runner"], ["seq"], {"best_minutes": ("min", "minutes")}))
+    assert diff(best.select("seq", "runner", "best_minutes").collect(),
+                laps.running_best_lap(spark, src).collect()) == ""
+
+    count_rows = parse_delimited(stream("count_lines").select("seq", "arrived", "value"), COUNT_LINE)
+    blocks = carried("blocks", count_rows.select("seq", "course", "n"), count_window_step(
+        ["course"], "seq", 3, ["n"], [F.sum(F.col("n").cast("long")).alias("total")]))
+    assert diff(blocks.select("course", "window_no", "total").collect(),
+                counts.count_window_sum_by_course(spark, src).collect()) == ""
+
+    hits = F.collect_list(F.when(F.col("country") == "US", F.col("course"))).alias("_hits")
+    hist = carried("hist", parse_delimited(stream("signup_lines").select("seq", "value"), SIGNUP_LINE),
+                   count_window_step([], "seq", 5, ["course", "country"], [hits]))
+    counted = hist.select("window_no", F.map_from_entries(F.transform(
+        F.array_distinct("_hits"), lambda k: F.struct(k, F.size(F.filter("_hits", lambda x: x == k)).cast("long")))))
+    assert diff(counted.collect(), signups.us_signup_count_window_histogram(spark, src).collect()) == ""
+
+    sessions = stream_session_sum(count_rows.withWatermark("arrived", "1 minute"), ["course"], "n",
+                                  "arrived", "3 seconds")
+    writer = sessions.writeStream.format("parquet").option("path", f"{scratch}/sessions")
+    run_until_drained(available_now(writer, f"{scratch}/sessions_ckpt"))
+    open_at_end = spark.read.parquet(f"{scratch}/sessions")
+    batch_sessions = counts.session_count_sum_by_course(spark, src)
+    # Sessions still open when the input ends stay unemitted; every emitted one is exact.
+    assert open_at_end.count() > 0
+    assert open_at_end.join(batch_sessions, ["course", "window_start", "window_end", "total"], "left_anti").count() == 0
+
+    nums = valid_number_lines(stream("number_lines")).withWatermark("arrived", "1 minute")
+    joined = stream_window_join(nums.select("arrived", F.col("value").alias("line"), "sum"),
+                                nums.select("arrived", F.col("value").alias("line"), "product"),
+                                ["line"], "arrived", "10 seconds", ["sum"], ["product"])
+    writer = joined.writeStream.format("parquet").option("path", f"{scratch}/join")
+    run_until_drained(available_now(writer, f"{scratch}/join_ckpt"))
+    got = spark.read.parquet(f"{scratch}/join").select("window_start", "line", "sum", "product")
+    want = numbers.window_join_line_sum_product(spark, src)
+    assert got.subtract(want).count() == 0
+
+    ints = stream("number_lines").select("seq", F.col("value").try_cast("int").alias("start")).filter("start is not null")
+    iterate_stream(ints.withColumn("result", F.col("start").cast("long")), numbers.decrement,
+                   numbers.multiple_of_four, f"{scratch}/iter", f"{scratch}/iter_ckpt")
+    looped = read_batches(spark, f"{scratch}/iter").select("seq", "start", "result", "iterations")
+    batch_loop = iterate_until(spark.read.parquet(f"{src}/number_lines.parquet").select(
+        "seq", F.col("value").try_cast("int").alias("start")).filter("start is not null")
+        .withColumn("result", F.col("start").cast("long")), numbers.decrement, numbers.multiple_of_four)
+    assert diff(looped.collect(), batch_loop.select("seq", "start", "result", "iterations").collect()) == ""
