@@ -146,8 +146,7 @@ def running_step(keys: list[str], order: list[str], aggs: dict[str, tuple[str, s
 def running_avg_step(key: str, value: str, seq: str = "seq", out: str = "running_avg") -> Step:
     """Running mean of ``value`` per ``key``: carried sum and count."""
     return running_step([key], [seq], {"_sum": ("sum", value), "_cnt": ("count", value)},
-                        finish=lambda df: df.withColumn(out, F.col("_sum") / F.col("_cnt"))
-                        .drop("_sum", "_cnt"))
+                        finish=lambda df: df.select(seq, key, (F.col("_sum") / F.col("_cnt")).alias(out)))
 
 
 def count_window_step(keys: list[str], order: str, size: int, columns: list[str],
