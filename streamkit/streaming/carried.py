@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.operators.markers import mark_segments
+from streamkit.operators.markers import Segments, mark_segments, marker_word_counts
 from streamkit.operators.running import AGGREGATES, combine_totals, running_aggregate
 from streamkit.streaming.runner import available_now, run_until_drained
 
@@ -185,3 +185,64 @@ def count_window_step(keys: list[str], order: str, size: int, columns: list[str]
         return (finish(out) if finish else out), left.unionByName(counted)
 
     return step
+
+
+def open_segment_step(snapshot: Callable[[Segments], DataFrame], keys: list[str] | None = None,
+                      value: str = "value", seq: str = "seq", marker: str = "print") -> Step:
+    """Per-segment marker snapshots (distinct words, counts since the last marker)
+    over a stream.
+
+    State: the words after each key's last marker (the open segment), at most one
+    segment's rows. Each batch numbers segments over carried and new rows with the
+    batch scan and applies ``snapshot`` (a batch marker operator); carried rows hold
+    no marker, so every marker it reports is new.
+    """
+    user_keys = keys or []
+    keys = user_keys or [FEED]
+
+    def step(batch: DataFrame, prev: DataFrame | None):
+        rows = (batch if user_keys else batch.withColumn(FEED, F.lit(0))).select(*keys, seq, value)
+        if prev is not None:
+            rows = rows.unionByName(prev.select(*keys, seq, value))
+        seg = mark_segments(rows, keys, value=value, seq=seq, marker=marker)
+        out = snapshot(seg)
+        if not user_keys:
+            out = out.drop(FEED)
+        per_key = seg.rows.groupBy(*keys).agg(F.count_if("is_marker").alias("_m"))
+        open_rows = (seg.rows.join(per_key, keys).filter(F.col("segment") == F.col("_m"))
+                     .select(*keys, "seq").join(rows, [*keys, "seq"]).select(*keys, seq, value))
+        return out, open_rows
+
+    return step
+
+
+def cumulative_marker_step(keys: list[str] | None = None, value: str = "value",
+                           seq: str = "seq", marker: str = "print") -> Step:
+    """Cumulative word counts at every marker over a stream.
+
+    State per key: the count of every word seen so far (markers included, as
+    the marker word). A batch's maps come from the batch operator and are merged
+    with the key's carried counts; the carried table then absorbs the batch.
+    """
+    user_keys = keys or []
+    keys = user_keys or [FEED]
+
+    def step(batch: DataFrame, prev: DataFrame | None):
+        rows = (batch if user_keys else batch.withColumn(FEED, F.lit(0))).select(*keys, seq, value)
+        seg = mark_segments(rows, keys, value=value, seq=seq, marker=marker)
+        fresh = marker_word_counts(seg)
+        batch_counts = seg.rows.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+        if prev is None:
+            prev = batch_counts.limit(0)
+        carried = prev.groupBy(*keys).agg(
+            F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("_carried"))
+        merged = _state_join(fresh, carried, keys, "left").select(
+            *user_keys, "marker_seq",
+            F.when(F.col("_carried").isNull(), F.col("counts")).otherwise(F.map_zip_with(
+                "counts", "_carried", lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))))
+            .alias("counts"))
+        both = batch_counts.unionByName(prev.select(*keys, "word", "count"))
+        state = both.groupBy(*keys, "word").agg(F.sum("count").cast("long").alias("count"))
+        return merged, state
+
+    return step

@@ -200,3 +200,29 @@ def test_stream_forms_equal_batch_jobs(spark, scratch):
         "seq", F.col("value").try_cast("int").alias("start")).filter("start is not null")
         .withColumn("result", F.col("start").cast("long")), numbers.decrement, numbers.multiple_of_four)
     assert diff(looped.collect(), batch_loop.select("seq", "start", "result", "iterations").collect()) == ""
+
+
+def test_marker_snapshot_streams_equal_batch(spark, scratch):
+    from streamkit.operators import markers as mk
+    from streamkit.sinks.files import read_batches
+    from streamkit.sources.tables import stream_table
+    from streamkit.streaming.carried import cumulative_marker_step, open_segment_step, run_carried
+
+    src, feed = data_dir("sf0.01"), f"{scratch}/feed"
+    copy_in_chunks(spark, src, feed, "text_lines", 4)
+
+    def run(name, step, cols):
+        work = f"{scratch}/{name}"
+        stream = stream_table(spark, feed, "text_lines", max_files_per_trigger=1)
+        run_carried(stream.select("seq", "channel", "value"), step, f"{work}/out", f"{work}/state",
+                    f"{work}/ckpt")
+        return read_batches(spark, f"{work}/out").select(*cols).collect()
+
+    distinct = run("distinct", open_segment_step(mk.marker_distinct_words), ["marker_seq", "words"])
+    assert diff(distinct, chat.marker_distinct_words(spark, src).collect()) == ""
+    reset = run("reset", open_segment_step(lambda s: mk.marker_word_counts(s, reset=True), ["channel"]),
+                ["channel", "marker_seq", "counts"])
+    want_reset = mk.marker_word_counts(chat.segments(spark, src, ["channel"]), reset=True)
+    assert diff(reset, want_reset.collect()) == ""
+    cumulative = run("cumulative", cumulative_marker_step(), ["marker_seq", "counts"])
+    assert diff(cumulative, chat.marker_word_counts(spark, src).collect()) == ""
