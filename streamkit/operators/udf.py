@@ -1,11 +1,14 @@
 """Entry points for caller-supplied Python logic that expressions cannot state.
 
-Everything here moves data to Python in Arrow batches (pandas UDFs,
-``mapInPandas``, ``applyInPandas``, ``applyInPandasWithState``); prefer the
-expression-based operators elsewhere in the package when they fit. Where an
-operation would hand one hot key's rows to a single Python worker, the function
-offers a split form: ``associative=True`` for running reduces, a ``partial``
-combiner for group reduces.
+Data reaches Python in Arrow batches: ``mapInArrow`` and ``applyInArrow`` move
+record batches without Spark's per-group pandas conversion (about ten times
+less overhead per group), and callers still write plain Python or pandas
+functions. Results are built as Arrow arrays from Python values, so NaN stays
+NaN instead of turning into null.
+
+Where an operation would hand one hot key's rows to a single Python worker, the
+function offers a split form: ``associative=True`` for running reduces, a
+``partial`` combiner for group reduces.
 """
 
 from __future__ import annotations
@@ -15,9 +18,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from streamkit.operators.running import BUCKET, plan_buckets
 
@@ -26,10 +31,38 @@ def _fields(schema: str | T.StructType) -> T.StructType:
     return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
 
-# Arrow conversion of pandas output masks NaN as null. Python-side results
-# therefore carry one boolean flag per floating-point column, and the NaN is put
-# back JVM-side, so IEEE results (NaN sums, 0/0 ratios) survive the trip. In a
-# float column NaN means NaN; return None in an object column for a null.
+def _column(values: list, typ: pa.DataType) -> pa.Array:
+    """An Arrow column from Python values; NaN is kept in floating columns and
+    read as null elsewhere (pandas marks missing numbers and objects with NaN)."""
+    if not pa.types.is_floating(typ):
+        values = [None if isinstance(v, float) and v != v else v for v in values]
+    return pa.array(values, type=typ, from_pandas=False)
+
+
+def rows_to_arrow(rows: list[tuple] | list[dict], schema: pa.Schema) -> pa.Table:
+    """Rows (tuples in schema order, or dicts by name) as an Arrow table."""
+    names = schema.names
+    if rows and isinstance(rows[0], dict):
+        cols = [[r.get(n) for r in rows] for n in names]
+    else:
+        cols = [list(c) for c in zip(*rows)] if rows else [[] for _ in names]
+    return pa.Table.from_arrays([_column(c, f.type) for c, f in zip(cols, schema)], schema=schema)
+
+
+def pandas_to_arrow(pdf: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    """A pandas result as an Arrow table of ``schema`` (missing columns are null)."""
+    n = len(pdf)
+    cols = [pdf[f.name].tolist() if f.name in pdf.columns else [None] * n for f in schema]
+    return pa.Table.from_arrays([_column(c, f.type) for c, f in zip(cols, schema)], schema=schema)
+
+
+def _key_of(key) -> tuple:
+    return tuple(k.as_py() if hasattr(k, "as_py") else k for k in key)
+
+
+# NaN flags for the one Python path with no Arrow form (stateful pandas groups):
+# Arrow conversion of pandas output masks NaN as null, so results carry one
+# boolean flag per floating-point column and NaN is put back JVM-side.
 
 def _float_cols(st: T.StructType) -> list[str]:
     return [f.name for f in st.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
@@ -65,15 +98,6 @@ def restore_nans(df: DataFrame, schema: str | T.StructType) -> DataFrame:
         st[c].dataType).alias(c) if c in floats else F.col(c) for c in st.fieldNames()])
 
 
-def _nan_safe(fn: Callable, schema: str | T.StructType) -> Callable:
-    """Wrap a grouped function (with or without a key argument) to flag NaN output."""
-    if len(inspect.signature(fn).parameters) == 1:
-        return lambda pdf: flag_nans(fn(pdf), schema)
-    if len(inspect.signature(fn).parameters) == 2:
-        return lambda key, pdf: flag_nans(fn(key, pdf), schema)
-    return lambda key, left, right: flag_nans(fn(key, left, right), schema)
-
-
 # per-row map, filter and key functions, vectorised.
 
 def udf_map_filter(df: DataFrame, col: str,
@@ -83,7 +107,7 @@ def udf_map_filter(df: DataFrame, col: str,
                    key_fn: Callable[[pd.Series], pd.Series] | None = None,
                    key_type: str = "string", out: str = "mapped", key: str = "key") -> DataFrame:
     """Filter by ``filter_fn`` (Series -> bool Series), then add ``out = map_fn(col)``
-    and ``key = key_fn(out)``. Each function receives whole Arrow batches."""
+    and ``key = key_fn(out)``. Each function receives whole Arrow batches as Series."""
     if filter_fn is not None:
         keep = F.pandas_udf(lambda s: filter_fn(s).fillna(False).astype(bool), "boolean")
         df = df.filter(keep(F.col(col)))
@@ -100,43 +124,46 @@ def udtf_flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict]],
                   schema: str | T.StructType) -> DataFrame:
     """Apply ``fn(row_dict) -> iterable of row dicts`` to every row, batch by batch."""
     st = _fields(schema)
-    names = st.fieldNames()
+    arrow_schema = to_arrow_schema(st)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = [r for rec in pdf.to_dict("records") for r in fn(rec)]
-            yield flag_nans(pd.DataFrame(rows, columns=names), st)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [r for rec in batch.to_pylist() for r in fn(rec)]
+            yield from rows_to_arrow(rows, arrow_schema).to_batches()
 
-    return restore_nans(df.mapInPandas(run, flagged_schema(st)), st)
+    return df.mapInArrow(run, st)
 
 
 # keyed running reduce in arrival order.
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    for batch in batches:
+        yield list(zip(*[c.to_pylist() for c in batch.columns]))
+
+
 def _fold(batches, n_keys, n_order, n_vals, fn, emit, seed_cols=0):
     """Fold sorted rows; ``emit`` is 'every' (each step) or 'last' (per group)."""
-    current, acc, last_row = object(), None, None
-    for pdf in batches:
+    current, acc, seen = object(), None, False
+    for rows in _rows(batches):
         out = []
-        for row in pdf.itertuples(index=False, name=None):
+        for row in rows:
             k = row[:n_keys]
             vals = row[n_keys + n_order:n_keys + n_order + n_vals]
             if k != current:
-                if emit == "last" and last_row is not None:
+                if emit == "last" and seen:
                     out.append(current + acc)
                 current = k
                 # Seed columns end with a flag telling whether a carry exists.
                 seed = row[n_keys + n_order + n_vals:n_keys + n_order + n_vals + seed_cols]
-                flag = seed[-1] if seed_cols else None
-                has_seed = flag is not None and flag == flag and bool(flag)
-                acc = tuple(fn(tuple(seed[:-1]), tuple(vals))) if has_seed else tuple(vals)
+                acc = tuple(fn(tuple(seed[:-1]), tuple(vals))) if seed_cols and seed[-1] else tuple(vals)
             else:
                 acc = tuple(fn(acc, tuple(vals)))
-            last_row = row
+            seen = True
             if emit == "every":
                 out.append(row[:n_keys + n_order] + acc)
         if out:
             yield out
-    if emit == "last" and last_row is not None:
+    if emit == "last" and seen:
         yield [current + acc]
 
 
@@ -160,68 +187,67 @@ def keyed_running_reduce(df: DataFrame, keys: list[str], order: list[str], value
     out_schema = T.StructType(key_fields + order_fields + vst.fields)
     nk, no, nv = len(keys), len(order), len(values)
 
-    def frames(batches):
-        for rows in _fold(batches, nk, no, nv, fn, "every"):
-            yield flag_nans(pd.DataFrame(rows, columns=out_schema.fieldNames()), out_schema)
+    def folding(schema: T.StructType, n_keys: int, emit: str, seed_cols: int = 0):
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(batches):
+            for rows in _fold(batches, n_keys, no, nv, fn, emit, seed_cols):
+                yield from rows_to_arrow(rows, arrow_schema).to_batches()
+        return run
 
     if not associative:
-        folded = (base.repartition(*keys).sortWithinPartitions(*keys, *order)
-                  .mapInPandas(frames, flagged_schema(out_schema)))
-        return restore_nans(folded, out_schema)
+        return (base.repartition(*keys).sortWithinPartitions(*keys, *order)
+                .mapInArrow(folding(out_schema, nk, "every"), out_schema))
 
     lo, width, _ = buckets or plan_buckets(base, order[0], rows_per_bucket)
     bucketed = base.withColumn(BUCKET, F.floor((F.col(order[0]) - lo) / width).cast("long"))
     bkeys = [*keys, BUCKET]
-    tot_schema = T.StructType(key_fields + [T.StructField(BUCKET, T.LongType())] + vst.fields)
-    nkb = nk + 1
-
-    def totals_fold(it):
-        for rows in _fold(it, nkb, no, nv, fn, "last"):
-            yield flag_nans(pd.DataFrame(rows, columns=tot_schema.fieldNames()), tot_schema)
-
-    totals = restore_nans(
-        bucketed.select(*bkeys, *order, *values).repartition(*bkeys)
-        .sortWithinPartitions(*bkeys, *order).mapInPandas(totals_fold, flagged_schema(tot_schema)),
-        tot_schema)
+    bucket_field = [T.StructField(BUCKET, T.LongType())]
+    tot_schema = T.StructType(key_fields + bucket_field + vst.fields)
+    totals = (bucketed.select(*bkeys, *order, *values).repartition(*bkeys)
+              .sortWithinPartitions(*bkeys, *order)
+              .mapInArrow(folding(tot_schema, nk + 1, "last"), tot_schema))
     carry_names = [f"_c{i}" for i in range(nv)]
-    carry_schema = T.StructType(key_fields + [T.StructField(BUCKET, T.LongType())] + [
+    carry_schema = T.StructType(key_fields + bucket_field + [
         T.StructField(n, f.dataType) for n, f in zip(carry_names, vst.fields)]
         + [T.StructField("_has", T.BooleanType())])
+    carry_arrow = to_arrow_schema(carry_schema)
 
-    def carry_fold(it):
+    def carry_fold(batches):
         current, acc = object(), None
-        for pdf in it:
+        for rows in _rows(batches):
             out = []
-            for row in pdf.itertuples(index=False, name=None):
+            for row in rows:
                 k, b, vals = row[:nk], row[nk], tuple(row[nk + 1:])
                 if k != current:
                     current, acc = k, None
                 out.append(k + (b,) + (acc if acc is not None else (None,) * nv) + (acc is not None,))
                 acc = vals if acc is None else tuple(fn(acc, vals))
-            yield flag_nans(pd.DataFrame(out, columns=carry_schema.fieldNames()), carry_schema)
+            yield from rows_to_arrow(out, carry_arrow).to_batches()
 
-    carry = restore_nans(totals.repartition(*keys).sortWithinPartitions(*keys, BUCKET)
-                         .mapInPandas(carry_fold, flagged_schema(carry_schema)), carry_schema)
+    carry = (totals.repartition(*keys).sortWithinPartitions(*keys, BUCKET)
+             .mapInArrow(carry_fold, carry_schema))
     seeded = bucketed.join(carry, bkeys, "left").select(*bkeys, *order, *values, *carry_names, "_has")
-    seed_schema = T.StructType(key_fields + [T.StructField(BUCKET, T.LongType())]
-                               + order_fields + vst.fields)
-
-    def seeded_fold(it):
-        for rows in _fold(it, nkb, no, nv, fn, "every", seed_cols=nv + 1):
-            yield flag_nans(pd.DataFrame(rows, columns=seed_schema.fieldNames()), seed_schema)
-
+    seed_schema = T.StructType(key_fields + bucket_field + order_fields + vst.fields)
     folded = (seeded.repartition(*bkeys).sortWithinPartitions(*bkeys, *order)
-              .mapInPandas(seeded_fold, flagged_schema(seed_schema)))
-    return restore_nans(folded, seed_schema).select(*out_schema.fieldNames())
+              .mapInArrow(folding(seed_schema, nk + 1, "every", seed_cols=nv + 1), seed_schema))
+    return folded.select(*out_schema.fieldNames())
 
 
 # whole-group reduce, with an optional combiner.
 
+def _grouped(fn: Callable, arrow_schema: pa.Schema) -> Callable:
+    """Adapt a pandas group function (with or without a key argument) to Arrow."""
+    if len(inspect.signature(fn).parameters) == 1:
+        return lambda table: pandas_to_arrow(fn(table.to_pandas()), arrow_schema)
+    return lambda key, table: pandas_to_arrow(fn(_key_of(key), table.to_pandas()), arrow_schema)
+
+
 def group_reduce(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                  schema: str | T.StructType,
                  partial: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                  partial_schema: str | T.StructType | None = None) -> DataFrame:
-    """Hand each key's rows to ``fn(pdf) -> pdf``.
+    """Hand each key's rows to ``fn(pdf) -> pdf`` (or ``fn(key, pdf)``).
 
     With ``partial`` (a combiner, like a map-side combine) every Arrow batch is
     first reduced per key to ``partial_schema`` rows before the shuffle, and
@@ -230,17 +256,19 @@ def group_reduce(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
     """
     st = _fields(schema)
     if partial is None:
-        return restore_nans(df.groupBy(*keys).applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
+        return df.groupBy(*keys).applyInArrow(_grouped(fn, to_arrow_schema(st)), st)
     pst = _fields(partial_schema)
+    partial_arrow = to_arrow_schema(pst)
 
-    def combine(batches):
-        for pdf in batches:
-            if len(pdf):
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                pdf = batch.to_pandas()
                 parts = [partial(g) for _, g in pdf.groupby(keys, dropna=False, sort=False)]
-                yield flag_nans(pd.concat(parts, ignore_index=True), pst)
+                yield from pandas_to_arrow(pd.concat(parts, ignore_index=True), partial_arrow).to_batches()
 
-    partials = restore_nans(df.mapInPandas(combine, flagged_schema(pst)), pst)
-    return restore_nans(partials.groupBy(*keys).applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
+    partials = df.mapInArrow(combine, pst)
+    return partials.groupBy(*keys).applyInArrow(_grouped(fn, to_arrow_schema(st)), st)
 
 
 # window function over all rows of a key and window.
@@ -250,7 +278,7 @@ def window_apply(df: DataFrame, keys: list[str], window_cols: list[str | Column]
     """Hand each key and window (given as grouping columns, e.g. a count-window
     number or ``window(ts, size)``) with all its rows to ``fn(pdf) -> pdf``."""
     st = _fields(schema)
-    return restore_nans(df.groupBy(*keys, *window_cols).applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
+    return df.groupBy(*keys, *window_cols).applyInArrow(_grouped(fn, to_arrow_schema(st)), st)
 
 
 # co-group of two inputs per key and window.
@@ -268,8 +296,14 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, s
     rw = right.select(*[F.col(c).alias(c) for c in right.columns],
                       F.window(ts, size).start.alias("window_start"))
     st = _fields(schema)
+    arrow_schema = to_arrow_schema(st)
+
+    def run(key, left_table: pa.Table, right_table: pa.Table) -> pa.Table:
+        out = fn(_key_of(key), left_table.to_pandas(), right_table.to_pandas())
+        return pandas_to_arrow(out, arrow_schema)
+
     grouped = lw.groupBy(*keys, "window_start").cogroup(rw.groupBy(*keys, "window_start"))
-    return restore_nans(grouped.applyInPandas(_nan_safe(fn, st), flagged_schema(st)), st)
+    return grouped.applyInArrow(run, st)
 
 
 # per-key processor with state over a stream.
@@ -295,7 +329,6 @@ class KeyedProcessor:
 def stateful_flat_map(df: DataFrame, keys: list[str], seq: str, processor: KeyedProcessor) -> DataFrame:
     """Run ``processor`` per key over a stream, rows in ``seq`` order within each
     micro-batch; state lives in the query's checkpointed state store."""
-
     out_st = _fields(processor.output_schema)
 
     def run(key, batches, state):
