@@ -79,7 +79,7 @@ def session_count_sum_by_course(spark: SparkSession, base: str,
                                 rows_per_bucket: int | None = None) -> DataFrame:
     """Total count per course per burst of arrivals (3-second gap)."""
     lines = count_lines(spark, base)
-    buckets = seq_buckets(lines, rows_per_bucket, order=F.unix_micros("arrived"))
+    buckets = seq_buckets(spark, base, "count_lines", rows_per_bucket, order=F.unix_micros("arrived"))
     return session_sum(valid_counts(lines), ["course"], "n", "arrived", 3.0, buckets=buckets)
 
 
@@ -88,13 +88,13 @@ def count_window_sum_by_course(spark: SparkSession, base: str,
     """Sum of each block of three consecutive counts per course."""
     lines = count_lines(spark, base)
     return count_window_sum(valid_counts(lines), ["course"], "n", ["seq"], 3,
-                            buckets=seq_buckets(lines, rows_per_bucket))
+                            buckets=seq_buckets(spark, base, "count_lines", rows_per_bucket))
 
 
 def watermarked(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Timed rows with the watermark each one sees."""
     lines = count_lines(spark, base)
-    return et.assign_watermarks(timed_counts(lines), buckets=seq_buckets(lines, rows_per_bucket))
+    return et.assign_watermarks(timed_counts(lines), buckets=seq_buckets(spark, base, "count_lines", rows_per_bucket))
 
 
 def flagged_timed_counts(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def running_avg_course_length(spark: SparkSession, base: str,
     lines = read_table(spark, base, "course_lines").select("seq", "value")
     courses = parse_delimited(lines, COURSE_LINE)
     return running_avg(courses, ["area"], "length", ["seq"],
-                       buckets=seq_buckets(lines, rows_per_bucket)).select("seq", "area", "running_avg")
+                       buckets=seq_buckets(spark, base, "course_lines", rows_per_bucket)).select("seq", "area", "running_avg")
 
 
 def batch_avg_course_length(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +71,7 @@ def keyed_running_reduce_courses(spark: SparkSession, base: str,
         "area", "seq", "length", F.lit(1).cast("long").alias("one"))
     folded = keyed_running_reduce(courses, ["area"], ["seq"], ["length", "one"], add_sum_count,
                                   "length_sum double, rows long", associative=True,
-                                  buckets=seq_buckets(lines, rows_per_bucket))
+                                  buckets=seq_buckets(spark, base, "course_lines", rows_per_bucket))
     return folded.select("seq", "area", (F.col("length_sum") / F.col("rows")).alias("running_avg"))
 
 

@@ -28,5 +28,5 @@ def running_best_lap(spark: SparkSession, base: str, rows_per_bucket: int | None
     lines = lap_lines(spark, base)
     laps = parse_delimited(lines, LAP_LINE)
     return running_min(laps, ["runner"], "minutes", ["seq"], out="best_minutes",
-                       buckets=seq_buckets(lines, rows_per_bucket)).select(
+                       buckets=seq_buckets(spark, base, "lap_lines", rows_per_bucket)).select(
         "seq", "runner", "best_minutes")

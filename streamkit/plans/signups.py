@@ -45,7 +45,7 @@ def us_signup_count_window_histogram(spark: SparkSession, base: str,
     lines = signup_lines(spark, base)
     return count_window_histogram(parse_delimited(lines, SIGNUP_LINE), "course",
                                   F.col("country") == "US", ["seq"], BLOCK_ROWS,
-                                  buckets=seq_buckets(lines, rows_per_bucket))
+                                  buckets=seq_buckets(spark, base, "signup_lines", rows_per_bucket))
 
 
 def us_histogram_window(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -62,6 +62,6 @@ def window_apply_udf(spark: SparkSession, base: str, rows_per_bucket: int | None
     """Count windows of five sign-ups handed whole to a Python window function."""
     lines = signup_lines(spark, base)
     blocks = count_window_numbers(parse_delimited(lines, SIGNUP_LINE), [], ["seq"], BLOCK_ROWS,
-                                  buckets=seq_buckets(lines, rows_per_bucket))
+                                  buckets=seq_buckets(spark, base, "signup_lines", rows_per_bucket))
     return window_apply(blocks.select("window_no", "course", "country"), [], ["window_no"],
                         us_histogram_window, "window_no long, counts map<string,bigint>")

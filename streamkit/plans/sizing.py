@@ -1,19 +1,24 @@
 """Bucket plans for prefix scans, taken from the raw feed.
 
-The order range and row count come from one aggregate over the raw ``seq`` (or
-time) column: a cheap pass that reads one column and parses nothing. Planning
-from a parsed or derived DataFrame would recompute that whole lineage.
+The order range and row count come from one aggregate directly over the raw
+feed's ``seq`` (or time) column: a single-column scan that parses nothing and
+shuffles nothing but partial aggregates. Planning from a parsed or derived
+DataFrame would recompute that whole lineage instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.operators.running import plan_buckets
+from streamkit.sources.tables import read_table
 
 
-def seq_buckets(lines: DataFrame, rows_per_bucket: int | None = None, order: Column | None = None):
-    """``(low, width, n_buckets)`` over ``seq`` (or the ``order`` expression) of raw lines."""
-    col = F.col("seq") if order is None else order
-    return plan_buckets(lines.select(col.alias("_o")), "_o", rows_per_bucket)
+def seq_buckets(spark: SparkSession, base: str, name: str, rows_per_bucket: int | None = None,
+                order: Column | None = None):
+    """``(low, width, n_buckets)`` over ``seq`` (or the ``order`` expression) of feed ``name``."""
+    raw = read_table(spark, base, name, spread=False)
+    if order is None:
+        return plan_buckets(raw, "seq", rows_per_bucket)
+    return plan_buckets(raw.select(order.alias("_o")), "_o", rows_per_bucket)

@@ -48,7 +48,7 @@ def running_speciality_counts(spark: SparkSession, base: str,
     lines = read_table(spark, base, "speciality_lines").select("seq", "arrived", "value")
     items = items_of(parse_delimited(lines, TUTOR_LINE)).select("seq", "pos", "item")
     return running_count(items, ["item"], ["seq", "pos"],
-                         buckets=seq_buckets(lines, rows_per_bucket)).select(
+                         buckets=seq_buckets(spark, base, "speciality_lines", rows_per_bucket)).select(
         "seq", "pos", "item", "running_count")
 
 
