@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 # Aim for buckets that a single task sorts comfortably in memory.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# The carry table of an unkeyed scan has one small row per bucket; it is
+# broadcast up to this many rows (a few MB) and joined by shuffle beyond.
+MAX_BROADCAST_BUCKETS = 100_000
 BUCKET = "_bucket"
 
 # Aggregates a running frame may use, by name.
@@ -109,8 +112,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
         *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], F.col(BUCKET).alias("_k_b"),
         *[_CARRY[func](F.col(f"_t_{name}")).over(carry_w).alias(f"_c_{name}")
           for name, (func, _) in exprs.items()])
-    if not keys:
-        # At most n_buckets rows, a bound fixed by the plan above.
+    if not keys and n_buckets <= MAX_BROADCAST_BUCKETS:
+        # One row per bucket: its size is known from the plan above.
         carry = F.broadcast(carry)
     cond = F.col(BUCKET) == F.col("_k_b")
     for i, k in enumerate(keys):
