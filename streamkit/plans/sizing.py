@@ -9,7 +9,6 @@ DataFrame would recompute that whole lineage instead.
 from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from streamkit.operators.running import plan_buckets
 from streamkit.sources.tables import read_table

@@ -6,7 +6,6 @@ import datetime
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamkit.functions.text import is_double, is_int, split_fields, trim_ws
 from streamkit.plans import (
