@@ -167,3 +167,20 @@ def stream_event_time_window_sum_native(spark: SparkSession, base: str,
                        (None, END_OF_INPUT, f"{SENTINEL_COURSE},0,{END_OF_INPUT_MS}"),
                        lambda: append_files(agg, out, ckpt))
     return spark.read.parquet(out)
+
+
+def late_row_lag_by_course(spark: SparkSession, base: str,
+                           rows_per_bucket: int | None = None) -> DataFrame:
+    """Per course, how far behind the watermark its late rows arrive.
+
+    ``late_rows``, and the lag (watermark minus event time, in ms) as maximum and
+    approximate median and 95th percentile. The percentiles come from a mergeable
+    sketch (``percentile_approx``), so a busy course never gathers its lags in
+    one place. Useful for choosing a watermark delay.
+    """
+    late = flagged_timed_counts(spark, base, rows_per_bucket).filter("valid AND late")
+    lag = F.col("watermark_ms") - F.col("event_ms")
+    return late.groupBy("course").agg(
+        F.count(F.lit(1)).alias("late_rows"), F.max(lag).alias("max_lag_ms"),
+        F.percentile_approx(lag, 0.5, 10_000).alias("p50_lag_ms"),
+        F.percentile_approx(lag, 0.95, 10_000).alias("p95_lag_ms"))

@@ -89,3 +89,20 @@ def test_iteration_equals_closed_form(spark):
     got = numbers.iterate_to_multiple_of_four(spark, data_dir("sf0.01")).collect()
     assert got and all(r.result == r.start - (r.start % 4 + 4) % 4 and r.iterations == (r.start % 4 + 4) % 4
                        for r in got)
+
+
+def test_late_lag_report_matches_brute_force(spark):
+    base = data_dir("sf0.01")
+    report = {r.course: r for r in counts.late_row_lag_by_course(spark, base).collect()}
+    flagged = counts.flagged_timed_counts(spark, base).filter("valid AND late").select(
+        "course", (F.col("watermark_ms") - F.col("event_ms")).alias("lag")).collect()
+    lags: dict[str, list[int]] = {}
+    for r in flagged:
+        lags.setdefault(r.course, []).append(r.lag)
+    assert set(report) == set(lags)
+    for course, values in lags.items():
+        values.sort()
+        r = report[course]
+        assert r.late_rows == len(values) and r.max_lag_ms == values[-1]
+        assert r.p50_lag_ms in values and r.p95_lag_ms in values
+        assert abs(values.index(r.p50_lag_ms) - 0.5 * (len(values) - 1)) <= 0.02 * len(values) + 1
