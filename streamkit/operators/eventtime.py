@@ -75,7 +75,7 @@ def late_row_report(flagged: DataFrame, keys: list[str], value: str) -> DataFram
 def event_time_sliding_sum(df: DataFrame, keys: list[str], value: str, size_ms: int,
                            slide_ms: int, event_ms: str = "event_ms",
                            watermark_ms: str = "watermark_ms", out: str = "total") -> DataFrame:
-    """Sliding event-time sums where each window judges lateness on its own: a row is
+    """Sliding event-time sums where each window decides lateness on its own: a row is
     left out of a window that had closed (end - 1 ms <= watermark) yet counts in later ones.
     """
     n = -(-size_ms // slide_ms)

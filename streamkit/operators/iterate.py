@@ -1,11 +1,11 @@
 """Feedback iteration as a loop of DataFrame steps.
 
 Spark plans are acyclic, so the feedback edge becomes a driver-side loop over
-DataFrames: each round applies ``step`` to the unfinished rows only and sets
+DataFrames: each iteration applies ``step`` to the unfinished rows only and sets
 aside the rows that are done. The loop stops when no row is unfinished; it never
-drops rows. Each round's unfinished rows are checkpointed to the shared
+drops rows. Each iteration's unfinished rows are checkpointed to the shared
 checkpoint folder, which cuts the lineage so plans stay small over many rounds
-and a lost executor recomputes one round, not all of them.
+and a lost executor recomputes one iteration, not all of them.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Jobs over the enrolment count feed (``course,n,epoch_ms`` lines).
 
 Arrival-time jobs window on ``arrived``; event-time jobs take field 2 as event
-time and judge lateness against the per-row watermark.
+time and decide lateness against the per-row watermark.
 """
 
 from __future__ import annotations
