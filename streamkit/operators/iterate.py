@@ -4,7 +4,7 @@ Spark plans are acyclic, so the feedback edge becomes a driver-side loop over
 DataFrames: each iteration applies ``step`` to the unfinished rows only and sets
 aside the rows that are done. The loop stops when no row is unfinished; it never
 drops rows. Each iteration's unfinished rows are checkpointed to the shared
-checkpoint folder, which cuts the lineage so plans stay small over many rounds
+checkpoint folder, which cuts the lineage so plans stay small over many iterations
 and a lost executor recomputes one iteration, not all of them.
 """
 
@@ -24,7 +24,7 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
     """Apply ``step`` to rows where ``done()`` is false until none is left.
 
     Adds ``counter``: the number of times ``step`` was applied to the row.
-    Raises ``RuntimeError`` if rows are still unfinished after ``max_iter`` rounds.
+    Raises ``RuntimeError`` if rows are still unfinished after ``max_iter`` iterations.
     """
     shared_dir(df.sparkSession)
     pending = df.withColumn(counter, F.lit(0))
