@@ -162,7 +162,7 @@ def resumable_marker_count(spark: SparkSession, base: str, work: str | None = No
     so a replayed batch replaces its own output and state."""
     work = work or job_dir(spark, "resumable_marker_count")
     stream = stream_table(spark, base, "text_lines", max_files_per_trigger=1).select("seq", "value")
-    run_carried(stream, marker_count_step(marker=MARKER), f"{work}/out", f"{work}/state",
+    run_carried(stream, marker_count_step(marker=MARKER), f"{work}/out", f"{work}/checkpoint/carried",
                 f"{work}/checkpoint", retries=retries, delay_seconds=delay_seconds, sink=sink)
     return read_batches(spark, f"{work}/out")
 

@@ -102,5 +102,5 @@ def resumable_running_avg_course_length(spark: SparkSession, base: str,
     work = work or job_dir(spark, "resumable_running_avg_course_length")
     lines = stream_table(spark, base, "course_lines").select("seq", "value")
     run_carried(parse_delimited(lines, COURSE_LINE).select("seq", "area", "length"),
-                running_avg_step("area", "length"), f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+                running_avg_step("area", "length"), f"{work}/out", f"{work}/checkpoint/carried", f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out")
