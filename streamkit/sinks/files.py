@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from streamkit.streaming.runner import available_now, run_until_drained
 
 # Part files close after at most this age (a micro-batch boundary closes every
-# open file), 5 minutes without new lines, or about this size.
+# open file), so also after at most 5 minutes without new lines, or at this size.
 ROLL_INTERVAL = "5 minutes"
 ROLL_BYTES = 1 << 30
 
@@ -36,17 +36,27 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
 
 
 def rolling_text_files(stream: DataFrame, col: str, path: str, checkpoint: str,
-                       avg_line_bytes: int = 256, once: bool = True) -> None:
+                       once: bool = True, max_bytes: int = ROLL_BYTES) -> None:
     """Stream lines into UTF-8 text part files that roll by age, idleness or size.
 
-    Spark closes every part file at the end of its micro-batch, so a trigger
-    interval of :data:`ROLL_INTERVAL` bounds both a file's age and its idle time;
-    the size cap is applied as a row cap (``maxRecordsPerFile``) derived from the
-    expected line size. ``once`` drains the input and stops instead.
+    Every micro-batch closes its files, so a trigger interval of
+    :data:`ROLL_INTERVAL` bounds both a file's age and its idle time. For size,
+    each batch measures its longest line and caps the lines per file so that no
+    file can exceed ``max_bytes``. Batch ``N`` writes ``path/batch_id=N``,
+    replaced if the batch is replayed, so every line lands once across restarts.
+    ``once`` drains the input and stops instead of running on a timer.
     """
-    writer = (stream.select(F.col(col).alias("value")).writeStream.format("text")
-              .outputMode("append").option("path", path)
-              .option("maxRecordsPerFile", str(max(1, ROLL_BYTES // max(1, avg_line_bytes)))))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(F.col(col).alias("value")).persist()
+        try:
+            longest = lines.agg(F.max(F.octet_length("value"))).first()[0] or 0
+            per_file = max(1, max_bytes // (longest + 1))  # +1 for the newline
+            (lines.write.mode("overwrite").option("maxRecordsPerFile", str(per_file))
+             .text(f"{path}/batch_id={batch_id}"))
+        finally:
+            lines.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write)
     if once:
         run_until_drained(available_now(writer, checkpoint))
     else:

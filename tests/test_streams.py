@@ -226,3 +226,23 @@ def test_marker_snapshot_streams_equal_batch(spark, scratch):
     assert diff(reset, want_reset.collect()) == ""
     cumulative = run("cumulative", cumulative_marker_step(), ["marker_seq", "counts"])
     assert diff(cumulative, chat.marker_word_counts(spark, src).collect()) == ""
+
+
+def test_rolling_files_respect_the_size_cap(spark, scratch):
+    import glob
+    import os
+
+    from streamkit.sinks.files import rolling_text_files
+    from streamkit.sources.tables import stream_table
+
+    base = data_dir("sf0.01")
+    stream = chat.word_tokens(stream_table(spark, base, "text_lines"))
+    cap = 65536
+    rolling_text_files(stream, "rendered", f"{scratch}/out", f"{scratch}/ckpt", max_bytes=cap)
+    files = [f for f in glob.glob(f"{scratch}/out/batch_id=*/part-*") if os.path.getsize(f) > 0]
+    longest = max(len(line.encode()) for f in files for line in open(f, encoding="utf-8"))
+    # A file exceeds the cap only when a single line does.
+    assert len(files) > 1 and max(os.path.getsize(f) for f in files) <= max(cap, longest)
+    lines = spark.read.text(f"{scratch}/out").select("value").collect()
+    want = chat.word_tokens(chat.chat_lines(spark, base)).select("rendered").collect()
+    assert diff(lines, want) == ""
