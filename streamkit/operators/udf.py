@@ -1,10 +1,11 @@
 """Entry points for caller-supplied Python logic that expressions cannot state.
 
 Data reaches Python in Arrow batches: ``mapInArrow`` and ``applyInArrow`` move
-record batches without Spark's per-group pandas conversion (about ten times
-less overhead per group), and callers still write plain Python or pandas
-functions. Results are built as Arrow arrays from Python values, so NaN stays
-NaN instead of turning into null.
+record batches without Spark's per-group pandas conversion, and window and
+co-group functions see many small groups per Python call (rows sorted by group,
+cut into slices), so callers still write plain Python or pandas functions at a
+fraction of the per-group cost. Results are built as Arrow arrays from Python
+values, so NaN stays NaN instead of turning into null.
 
 Where an operation would hand one hot key's rows to a single Python worker, the
 function offers a split form: ``associative=True`` for running reduces, a
@@ -60,6 +61,55 @@ def _key_of(key) -> tuple:
     return tuple(k.as_py() if hasattr(k, "as_py") else k for k in key)
 
 
+def _group_bounds(pdf: pd.DataFrame, keys: list[str]) -> tuple[np.ndarray, list[tuple]]:
+    """Group numbers of sorted rows (non-decreasing) and each group's key."""
+    numbers = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+    first = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]]) if len(numbers) else np.array([], int)
+    return numbers, list(pdf[keys].iloc[first].itertuples(index=False, name=None))
+
+
+def _slices(numbers: np.ndarray, n: int) -> np.ndarray:
+    """Row offsets where each of the ``n`` groups starts (plus the end)."""
+    return np.searchsorted(numbers, np.arange(n + 1))
+
+
+def apply_sorted_groups(df: DataFrame, keys: list[str],
+                        per_batch: Callable[[pd.DataFrame], list[pd.DataFrame]],
+                        schema: str | T.StructType) -> DataFrame:
+    """Run ``per_batch`` over whole groups of ``keys``, many groups per Python call.
+
+    Rows are hash-partitioned and sorted by ``keys``; each Arrow batch is handed
+    over as complete groups, the batch's last group being held back until the
+    next batch shows where it ends. ``per_batch`` returns output frames (for
+    example one per group). Small groups then cost a pandas slice each instead
+    of a separate Arrow round trip per group; memory stays one batch plus one group.
+    """
+    st = _fields(schema)
+    arrow_schema = to_arrow_schema(st)
+
+    def emit(pdf: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+        outs = [o for o in per_batch(pdf) if len(o)]
+        if outs:
+            yield from pandas_to_arrow(pd.concat(outs, ignore_index=True), arrow_schema).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            pdf = batch.to_pandas()
+            if held is not None:
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            group_no = pdf.groupby(keys, sort=False, dropna=False).ngroup()
+            last = (group_no == group_no.iloc[-1]).to_numpy()
+            held = pdf[last]
+            yield from emit(pdf[~last])
+        if held is not None and len(held):
+            yield from emit(held)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, st)
+
+
 # NaN flags for the one Python path with no Arrow form (stateful pandas groups):
 # Arrow conversion of pandas output masks NaN as null, so results carry one
 # boolean flag per floating-point column and NaN is put back JVM-side.
@@ -277,8 +327,19 @@ def window_apply(df: DataFrame, keys: list[str], window_cols: list[str | Column]
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
     """Hand each key and window (given as grouping columns, e.g. a count-window
     number or ``window(ts, size)``) with all its rows to ``fn(pdf) -> pdf``."""
-    st = _fields(schema)
-    return df.groupBy(*keys, *window_cols).applyInArrow(_grouped(fn, to_arrow_schema(st)), st)
+    names = [c if isinstance(c, str) else f"_w{i}" for i, c in enumerate(window_cols)]
+    grouped = df.select("*", *[c.alias(n) for c, n in zip(window_cols, names) if not isinstance(c, str)])
+    group = [*keys, *names]
+    takes_key = len(inspect.signature(fn).parameters) == 2
+
+    def per_batch(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+        numbers, keys_of = _group_bounds(pdf, group)
+        rows = pdf.reset_index(drop=True)
+        at = _slices(numbers, len(keys_of))
+        return [fn(key, rows.iloc[at[g]:at[g + 1]]) if takes_key else fn(rows.iloc[at[g]:at[g + 1]])
+                for g, key in enumerate(keys_of)]
+
+    return apply_sorted_groups(grouped, group, per_batch, schema)
 
 
 # co-group of two inputs per key and window.
@@ -289,21 +350,31 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, s
     """Hand both inputs' rows of each key and tumbling window to
     ``fn(key, left_pdf, right_pdf) -> pdf``; ``key`` ends with the window start.
     A group exists when either side has rows."""
-    # Fresh aliases give each side its own attributes: when both sides come from
-    # one DataFrame, shared attribute ids let column pruning drop one side's columns.
-    lw = left.select(*[F.col(c).alias(c) for c in left.columns],
-                     F.window(ts, size).start.alias("window_start"))
-    rw = right.select(*[F.col(c).alias(c) for c in right.columns],
-                      F.window(ts, size).start.alias("window_start"))
-    st = _fields(schema)
-    arrow_schema = to_arrow_schema(st)
-
-    def run(key, left_table: pa.Table, right_table: pa.Table) -> pa.Table:
-        out = fn(_key_of(key), left_table.to_pandas(), right_table.to_pandas())
-        return pandas_to_arrow(out, arrow_schema)
-
-    grouped = lw.groupBy(*keys, "window_start").cogroup(rw.groupBy(*keys, "window_start"))
-    return grouped.applyInArrow(run, st)
+    # Both inputs become one tagged table (each side's columns prefixed), sorted
+    # by key and window, so a Python call handles many co-groups at once.
+    lcols, rcols = left.columns, right.columns
+    group = [*keys, "window_start"]
+    lw = left.select(*[F.col(k) for k in keys], F.window(ts, size).start.alias("window_start"),
+                     F.lit(True).alias("_left"), *[F.col(c).alias(f"_l_{c}") for c in lcols],
+                     *[F.lit(None).cast(right.schema[c].dataType).alias(f"_r_{c}") for c in rcols])
+    rw = right.select(*[F.col(k) for k in keys], F.window(ts, size).start.alias("window_start"),
+                      F.lit(False).alias("_left"),
+                      *[F.lit(None).cast(left.schema[c].dataType).alias(f"_l_{c}") for c in lcols],
+                      *[F.col(c).alias(f"_r_{c}") for c in rcols])
+
+    lnames = {f"_l_{c}": c for c in lcols}
+    rnames = {f"_r_{c}": c for c in rcols}
+
+    def per_batch(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+        numbers, keys_of = _group_bounds(pdf, group)
+        is_left = pdf["_left"].to_numpy(dtype=bool)
+        lefts = pdf.loc[is_left, list(lnames)].set_axis(lcols, axis=1).reset_index(drop=True)
+        rights = pdf.loc[~is_left, list(rnames)].set_axis(rcols, axis=1).reset_index(drop=True)
+        la, ra = _slices(numbers[is_left], len(keys_of)), _slices(numbers[~is_left], len(keys_of))
+        return [fn(key, lefts.iloc[la[g]:la[g + 1]], rights.iloc[ra[g]:ra[g + 1]])
+                for g, key in enumerate(keys_of)]
+
+    return apply_sorted_groups(lw.unionByName(rw), group, per_batch, schema)
 
 
 # per-key processor with state over a stream.
