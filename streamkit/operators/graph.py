@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.session import shared_dir
+
 
 @dataclass
 class Graph:
@@ -73,3 +75,42 @@ def dangling_edges(g: Graph) -> DataFrame:
             .select("src", "dst", "weight",
                     F.when(s_missing & d_missing, "both").when(s_missing, "src")
                     .otherwise("dst").alias("missing")))
+
+
+def _neighbours_to_smallest(links: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to the smallest of it and its neighbours."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+    return (both.filter(F.col("dst") > F.col("src")).join(least, "src")
+            .select(F.col("dst").alias("src"), F.least("src", "_least").alias("dst")).distinct())
+
+
+def _smaller_to_smallest(links: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = (links.join(least, "src").filter(F.col("dst") != F.col("_least"))
+             .select(F.col("dst").alias("src"), F.col("_least").alias("dst")))
+    return moved.unionByName(least.select("src", F.col("_least").alias("dst"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``id, component`` for every node of ``links(src, dst)`` that has a link to another
+    one, directions ignored; ``component`` is the smallest id reachable.
+
+    Every round ties nodes to smaller neighbours until each group is a star around its
+    smallest node, which takes a number of rounds logarithmic in the longest path. The
+    links of a round go to the shared checkpoint folder; only a count and a checksum
+    reach the driver. Nodes with very many links are split by adaptive skew joins.
+    """
+    shared_dir(links.sparkSession)
+    links = (links.filter(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == seen:
+            return links.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
+                links.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct())
+        seen = state
+        links = _smaller_to_smallest(_neighbours_to_smallest(links)).checkpoint()
