@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.llm.content_sort import sort_duplicates
+from streamkit.llm.decontamination import benchmark_matches
 from streamkit.llm.inputs import read_documents, text_or_empty
 from streamkit.llm.online_packing import pack_online
+from streamkit.llm.quality import fit_quality, score_quality
 from streamkit.llm.sharding import interleave_shards
+from streamkit.llm.simhash import near_duplicates
 from streamkit.llm.token_matrices import pack_matrices
 
 
@@ -43,3 +46,20 @@ def packed_pieces(spark: SparkSession, base: str) -> DataFrame:
         F.crc32(F.substring(F.col("ids"), p["offset"] * 4 + 1, p["length"] * 4)).alias("ids_crc32"),
         F.col("sequence_id").alias("sequence_id"), p["offset"].cast("long").alias("offset")))
     return packed.select(F.inline(pieces))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates."""
+    return near_duplicates(read_documents(spark, base), shingle_words=3, distance=3)
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every copy of a benchmark passage in the documents."""
+    return benchmark_matches(read_documents(spark, base), read_documents(spark, base, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality score and whether it is good enough to keep."""
+    docs = read_documents(spark, base)
+    model = fit_quality(docs, read_documents(spark, base, "labels"))
+    return score_quality(docs.select("doc_id", "text"), model).drop("text")
