@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamkit.llm.content_sort import sort_duplicates
 from streamkit.llm.decontamination import benchmark_matches
 from streamkit.llm.inputs import read_documents, text_or_empty
+from streamkit.llm.line_alignment import remove_repeated_lines
 from streamkit.llm.online_packing import pack_online
 from streamkit.llm.quality import fit_quality, score_quality
 from streamkit.llm.sharding import interleave_shards
@@ -63,3 +64,8 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     docs = read_documents(spark, base)
     model = fit_quality(docs, read_documents(spark, base, "labels"))
     return score_quality(docs.select("doc_id", "text"), model).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without the passages that earlier ones have."""
+    return remove_repeated_lines(read_documents(spark, base).select("doc_id", "text"))
