@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkit.llm.class_lm import score_texts
 from streamkit.llm.content_sort import sort_duplicates
 from streamkit.llm.decontamination import benchmark_matches
 from streamkit.llm.inputs import read_documents, text_or_empty
@@ -69,3 +70,9 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the passages that earlier ones have."""
     return remove_repeated_lines(read_documents(spark, base).select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's probability under a class model learnt from four fifths of them."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1
+    return score_texts(read_documents(spark, base), learn)
