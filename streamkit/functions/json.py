@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from streamkit.functions.text import col_of
 
 
+_END = "\u0001end of document"
+
+
 def parse_any(c: str | Column) -> Column:
-    """The parsed document as VARIANT, or null when the text is not valid JSON."""
-    return F.try_parse_json(col_of(c))
+    """The parsed document as VARIANT, or null when the text is not valid JSON.
+
+    The parser stops after the first value and ignores what follows. So the text is
+    parsed as the first item of a list whose second one must be found right behind it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f',"{_END}"]'.replace("\u0001", "\\u0001"))))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == _END,
+                  F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def parse_object(c: str | Column) -> Column:
@@ -36,6 +45,9 @@ def json_long(v: str | Column, path: str) -> Column:
 
 
 def json_timestamp(v: str | Column, path: str) -> Column:
-    """Timestamp parsed from ISO-8601 text at ``path``; null when absent or unparseable."""
-    text = json_string(v, path)
-    return text.try_cast("timestamp")
+    """Timestamp from a JSON string at ``path`` that starts with a full ISO-8601 date; null
+    when absent, of another type or unparseable."""
+    x = F.try_variant_get(col_of(v), path, "variant")
+    text = F.try_variant_get(x, "$", "string")
+    dated = (F.schema_of_variant(x) == "STRING") & text.rlike(r"^\s*\d{4}-\d{2}-\d{2}")
+    return F.when(dated, text.try_cast("timestamp"))

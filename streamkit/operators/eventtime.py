@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 
 from streamkit.operators.running import running_aggregate
 
+# Timestamps count microseconds in 64 bits.
+LAST_MS = (2**63 - 1) // 1000
+
 
 def window_start_ms(ms: str | Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` holding ``ms`` (floor division)."""
+    """Start of the epoch-aligned window of ``size_ms`` holding ``ms`` (floor division);
+    null where that lies below the smallest 64-bit number."""
+    m = F.col(ms) if isinstance(ms, str) else ms
+    return F.try_subtract(m, F.pmod(m, F.lit(size_ms)))
+
+
+def timestamp_of(ms: str | Column) -> Column:
+    """Timestamp at ``ms`` since the epoch; null outside the range that timestamps have."""
     m = F.col(ms) if isinstance(ms, str) else ms
-    return m - F.pmod(m, F.lit(size_ms))
+    return F.when(m.between(-LAST_MS, LAST_MS), F.timestamp_millis(m))
 
 
 def assign_watermarks(df: DataFrame, event_ms: str = "event_ms", order: str = "seq",
@@ -42,7 +52,7 @@ def flag_late(df: DataFrame, size_ms: int, event_ms: str = "event_ms",
     valid_c = F.lit(True) if valid is None else F.col(valid) if isinstance(valid, str) else valid
     return (df.withColumn("window_start_ms", start)
             .withColumn("out_of_order", F.coalesce(F.col(event_ms) < wm, F.lit(False)))
-            .withColumn("late", F.coalesce(valid_c & (start + size_ms - 1 <= wm), F.lit(False))))
+            .withColumn("late", F.coalesce(valid_c & (F.try_add(start, F.lit(size_ms - 1)) <= wm), F.lit(False))))
 
 
 def event_time_window_sum(flagged: DataFrame, keys: list[str], value: str,
@@ -54,8 +64,8 @@ def event_time_window_sum(flagged: DataFrame, keys: list[str], value: str,
     return (flagged.filter(~F.col("late"))
             .groupBy(*keys, "window_start_ms")
             .agg(F.sum(F.col(value).cast("long")).alias(out))
-            .select(*keys, F.timestamp_millis("window_start_ms").alias("window_start"),
-                    F.timestamp_millis(F.col("window_start_ms") + size_ms).alias("window_end"), out))
+            .select(*keys, timestamp_of("window_start_ms").alias("window_start"),
+                    timestamp_of(F.try_add(F.col("window_start_ms"), F.lit(size_ms))).alias("window_end"), out))
 
 
 def late_row_report(flagged: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -68,7 +78,7 @@ def late_row_report(flagged: DataFrame, keys: list[str], value: str) -> DataFram
         F.count_if(late).cast("long").alias("late_rows"),
         F.coalesce(F.sum(F.when(late, v)), F.lit(0)).cast("long").alias("late_total"),
         F.count_if(kept & F.col("out_of_order")).cast("long").alias("out_of_order_kept"))
-        .select(*keys, F.timestamp_millis("window_start_ms").alias("window_start"),
+        .select(*keys, timestamp_of("window_start_ms").alias("window_start"),
                 "kept_rows", "kept_total", "late_rows", "late_total", "out_of_order_kept"))
 
 
@@ -79,15 +89,16 @@ def event_time_sliding_sum(df: DataFrame, keys: list[str], value: str, size_ms:
     left out of a window that had closed (end - 1 ms <= watermark) yet counts in later ones.
     """
     n = -(-size_ms // slide_ms)
-    last_start = F.col(event_ms) - F.pmod(F.col(event_ms), F.lit(slide_ms))
+    last_start = window_start_ms(event_ms, slide_ms)
     starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                         lambda i: last_start - i.cast("long") * slide_ms)
+                         lambda i: F.try_subtract(last_start, i.cast("long") * slide_ms))
     exploded = df.select(*keys, value, event_ms, watermark_ms,
                          F.explode(starts).alias("window_start_ms"))
+    last_ms = F.try_add(F.col("window_start_ms"), F.lit(size_ms - 1))
     counted = exploded.filter(
-        (F.col("window_start_ms") + size_ms > F.col(event_ms))
-        & F.coalesce(F.col("window_start_ms") + size_ms - 1 > F.col(watermark_ms), F.lit(True)))
+        F.coalesce(last_ms >= F.col(event_ms), F.lit(True))
+        & F.coalesce(last_ms > F.col(watermark_ms), F.lit(True)))
     return (counted.groupBy(*keys, "window_start_ms")
             .agg(F.sum(F.col(value).cast("long")).alias(out))
-            .select(*keys, F.timestamp_millis("window_start_ms").alias("window_start"),
-                    F.timestamp_millis(F.col("window_start_ms") + size_ms).alias("window_end"), out))
+            .select(*keys, timestamp_of("window_start_ms").alias("window_start"),
+                    timestamp_of(F.try_add(F.col("window_start_ms"), F.lit(size_ms))).alias("window_end"), out))

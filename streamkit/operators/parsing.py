@@ -132,11 +132,13 @@ def write_ingest(flagged: DataFrame, path: str, typed: list[str],
         *[F.col(c) if c in typed else F.when(~F.col(VALID), F.col(c)).alias(c) for c in cols],
         status.alias("status"))
     out.write.mode(mode).partitionBy("status").parquet(path)
-    return read_ingest(flagged.sparkSession, path, typed, raw)
+    return read_ingest(flagged.sparkSession, path, typed, raw, out.schema)
 
 
-def read_ingest(spark, path: str, typed: list[str], raw: list[str]) -> IngestResult:
-    table = spark.read.parquet(path)
+def read_ingest(spark, path: str, typed: list[str], raw: list[str], schema=None) -> IngestResult:
+    """Read back what :func:`write_ingest` wrote; an empty feed leaves no file to take the
+    ``schema`` from."""
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return IngestResult(
         valid=table.filter(F.col("status") == "valid").select(*typed),
         quarantine=table.filter(F.col("status") == "quarantine").select(*raw),

@@ -15,7 +15,9 @@ function offers a split form: ``associative=True`` for running reduces, a
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -57,6 +59,17 @@ def pandas_to_arrow(pdf: pd.DataFrame, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([_column(c, f.type) for c, f in zip(cols, schema)], schema=schema)
 
 
+# pandas would turn integers into floats where a column has nulls.
+EXACT_INTEGERS = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype(), pa.int16(): pd.Int16Dtype(),
+                  pa.int8(): pd.Int8Dtype()}
+
+
+def plain_integers(pdf: pd.DataFrame) -> pd.DataFrame:
+    """``pdf`` with ordinary integer columns wherever they have no nulls."""
+    return pdf.astype({c: t.numpy_dtype for c, t in pdf.dtypes.items()
+                       if t in EXACT_INTEGERS.values() and not pdf[c].hasnans})
+
+
 def _key_of(key) -> tuple:
     return tuple(k.as_py() if hasattr(k, "as_py") else k for k in key)
 
@@ -75,10 +88,12 @@ def _slices(numbers: np.ndarray, n: int) -> np.ndarray:
 
 def apply_sorted_groups(df: DataFrame, keys: list[str],
                         per_batch: Callable[[pd.DataFrame], list[pd.DataFrame]],
-                        schema: str | T.StructType) -> DataFrame:
+                        schema: str | T.StructType, order: Sequence[str] = (),
+                        exact: bool = False) -> DataFrame:
     """Run ``per_batch`` over whole groups of ``keys``, many groups per Python call.
 
-    Rows are hash-partitioned and sorted by ``keys``; each Arrow batch is handed
+    Rows are hash-partitioned and sorted by ``keys``, then ``order``; with ``exact``, integer
+    columns with nulls stay integers; each Arrow batch is handed
     over as complete groups, the batch's last group being held back until the
     next batch shows where it ends. ``per_batch`` returns output frames (for
     example one per group). Small groups then cost a pandas slice each instead
@@ -95,7 +110,7 @@ def apply_sorted_groups(df: DataFrame, keys: list[str],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            pdf = batch.to_pandas()
+            pdf = batch.to_pandas(types_mapper=EXACT_INTEGERS.get if exact else None)
             if held is not None:
                 pdf = pd.concat([held, pdf], ignore_index=True)
             if pdf.empty:
@@ -107,7 +122,9 @@ def apply_sorted_groups(df: DataFrame, keys: list[str],
         if held is not None and len(held):
             yield from emit(held)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, st)
+    # The number is given, since Spark would merge these small partitions into a few slow tasks.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, st)
 
 
 # NaN flags for the one Python path with no Arrow form (stateful pandas groups):
@@ -277,7 +294,10 @@ def keyed_running_reduce(df: DataFrame, keys: list[str], order: list[str], value
 
     carry = (totals.repartition(*keys).sortWithinPartitions(*keys, BUCKET)
              .mapInArrow(carry_fold, carry_schema))
-    seeded = bucketed.join(carry, bkeys, "left").select(*bkeys, *order, *values, *carry_names, "_has")
+    # Null keys are a group like any other.
+    carry = carry.withColumnsRenamed({k: f"_of_{k}" for k in bkeys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in bkeys])
+    seeded = bucketed.join(carry, same, "left").select(*bkeys, *order, *values, *carry_names, "_has")
     seed_schema = T.StructType(key_fields + bucket_field + order_fields + vst.fields)
     folded = (seeded.repartition(*bkeys).sortWithinPartitions(*bkeys, *order)
               .mapInArrow(folding(seed_schema, nk + 1, "every", seed_cols=nv + 1), seed_schema))
@@ -324,9 +344,11 @@ def group_reduce(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
 # window function over all rows of a key and window.
 
 def window_apply(df: DataFrame, keys: list[str], window_cols: list[str | Column],
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType,
+                 order: list[str] | None = None) -> DataFrame:
     """Hand each key and window (given as grouping columns, e.g. a count-window
-    number or ``window(ts, size)``) with all its rows to ``fn(pdf) -> pdf``."""
+    number or ``window(ts, size)``) with all its rows, sorted by ``order``, to
+    ``fn(pdf) -> pdf``."""
     names = [c if isinstance(c, str) else f"_w{i}" for i, c in enumerate(window_cols)]
     grouped = df.select("*", *[c.alias(n) for c, n in zip(window_cols, names) if not isinstance(c, str)])
     group = [*keys, *names]
@@ -339,7 +361,7 @@ def window_apply(df: DataFrame, keys: list[str], window_cols: list[str | Column]
         return [fn(key, rows.iloc[at[g]:at[g + 1]]) if takes_key else fn(rows.iloc[at[g]:at[g + 1]])
                 for g, key in enumerate(keys_of)]
 
-    return apply_sorted_groups(grouped, group, per_batch, schema)
+    return apply_sorted_groups(grouped, group, per_batch, schema, order=order or [])
 
 
 # co-group of two inputs per key and window.
@@ -368,13 +390,13 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, s
     def per_batch(pdf: pd.DataFrame) -> list[pd.DataFrame]:
         numbers, keys_of = _group_bounds(pdf, group)
         is_left = pdf["_left"].to_numpy(dtype=bool)
-        lefts = pdf.loc[is_left, list(lnames)].set_axis(lcols, axis=1).reset_index(drop=True)
-        rights = pdf.loc[~is_left, list(rnames)].set_axis(rcols, axis=1).reset_index(drop=True)
+        lefts = plain_integers(pdf.loc[is_left, list(lnames)].set_axis(lcols, axis=1).reset_index(drop=True))
+        rights = plain_integers(pdf.loc[~is_left, list(rnames)].set_axis(rcols, axis=1).reset_index(drop=True))
         la, ra = _slices(numbers[is_left], len(keys_of)), _slices(numbers[~is_left], len(keys_of))
         return [fn(key, lefts.iloc[la[g]:la[g + 1]], rights.iloc[ra[g]:ra[g + 1]])
                 for g, key in enumerate(keys_of)]
 
-    return apply_sorted_groups(lw.unionByName(rw), group, per_batch, schema)
+    return apply_sorted_groups(lw.unionByName(rw), group, per_batch, schema, exact=True)
 
 
 # per-key processor with state over a stream.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pandas as pd
@@ -19,7 +20,7 @@ from streamkit.session import job_dir
 from streamkit.sinks.files import (
     append_files, multi_sink_fanout, read_batches, rolling_text_files, text_sink_overwrite,
 )
-from streamkit.sources.tables import read_table, stream_table
+from streamkit.sources.tables import read_table, stream_table, table_path
 from streamkit.streaming.carried import marker_count_step, run_carried
 from streamkit.streaming.stateful import stream_marker_total_count
 
@@ -72,7 +73,9 @@ def word_tokens_to_text(spark: SparkSession, base: str, out: str | None = None)
     """Tokenise each line, render ``(word,1)`` pairs, write one text line per input
     line (replacing earlier output) and return the tokens."""
     tokens = word_tokens(chat_lines(spark, base))
-    text_sink_overwrite(tokens, "rendered", out or job_dir(spark, "word_tokens_to_text"))
+    # One folder for each feed, so that a rerun replaces what the last one wrote.
+    feed = hashlib.sha256(table_path(base, "text_lines").encode()).hexdigest()[:16]
+    text_sink_overwrite(tokens, "rendered", out or job_dir(spark, "word_tokens_to_text", feed))
     return tokens
 
 
@@ -159,11 +162,13 @@ def resumable_marker_count(spark: SparkSession, base: str, work: str | None = No
     (``retries`` restarts, ``delay_seconds`` apart). Each micro-batch runs the batch
     segment scan; the rows left open after the last marker are carried to the next
     batch in state files written per batch id, and output is written per batch id,
-    so a replayed batch replaces its own output and state."""
+    so a replayed batch replaces its own output and state. Lines that arrive after
+    later ones were counted stop the stream with an error."""
     work = work or job_dir(spark, "resumable_marker_count")
-    stream = stream_table(spark, base, "text_lines", max_files_per_trigger=1).select("seq", "value")
+    stream = stream_table(spark, base, "text_lines").select("seq", "value")
     run_carried(stream, marker_count_step(marker=MARKER), f"{work}/out", f"{work}/checkpoint/carried",
-                f"{work}/checkpoint", retries=retries, delay_seconds=delay_seconds, sink=sink)
+                f"{work}/checkpoint", retries=retries, delay_seconds=delay_seconds, sink=sink,
+                order="seq")
     return read_batches(spark, f"{work}/out")
 
 

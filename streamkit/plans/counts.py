@@ -6,8 +6,6 @@ time and decide lateness against the per-row watermark.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +16,12 @@ from streamkit.operators.parsing import (
 from streamkit.operators.windows import count_window_sum, session_sum, sliding_sum, tumbling_sum
 from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
-from streamkit.sinks.files import append_files
 from streamkit.sources.tables import read_table, stream_table
-from streamkit.streaming.runner import ensure_dir, flush_end_of_input, with_end_of_input
+from streamkit.streaming.carried import run_carried, window_total_step, window_totals
 
 WINDOW_MS = 10_000
 # Arrival-time streams close a window once arrivals are this far past its end.
-ARRIVAL_DELAY = "1 minute"
-# A time far past any real event (9999-01-01 UTC), used to flush open windows.
-END_OF_INPUT_MS = 253_370_764_800_000
-END_OF_INPUT = datetime.datetime(9999, 1, 1, tzinfo=datetime.timezone.utc)
-# Course name of the end-of-input line; its window never closes, so it is never emitted.
-SENTINEL_COURSE = "\u0000end-of-input"
+ARRIVAL_DELAY_SECONDS = 3600.0
 
 
 def count_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +45,7 @@ def timed_counts(lines: DataFrame) -> DataFrame:
 def ingest_count_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed count rows with event time; invalid lines quarantined with seq and line."""
     flagged = parse_delimited(count_lines(spark, base).drop("arrived"), TIMED_COUNT_LINE, on_error="quarantine")
-    flagged = flagged.withColumn("event_time", F.timestamp_millis("event_ms"))
+    flagged = flagged.withColumn("event_time", et.timestamp_of("event_ms"))
     result = write_ingest(flagged, out or job_dir(spark, "ingest_count_lines"),
                           typed=["seq", "course", "n", "event_time"], raw=["seq", "value"])
     return result.valid
@@ -105,8 +97,8 @@ def flagged_timed_counts(spark: SparkSession, base: str, rows_per_bucket: int |
 def watermark_assignment(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Each timed line with event time, the watermark it sees and out-of-order / late flags."""
     flagged = flagged_timed_counts(spark, base, rows_per_bucket)
-    return flagged.select("seq", F.timestamp_millis("event_ms").alias("event_time"),
-                          F.timestamp_millis("watermark_ms").alias("watermark"),
+    return flagged.select("seq", et.timestamp_of("event_ms").alias("event_time"),
+                          et.timestamp_of("watermark_ms").alias("watermark"),
                           "out_of_order", "late")
 
 
@@ -129,44 +121,33 @@ def event_time_sliding_sum(spark: SparkSession, base: str, rows_per_bucket: int
 
 
 def stream_tumbling_sum_by_course(spark: SparkSession, base: str, work: str | None = None,
-                                  delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Streaming count per course per 10-second arrival window, appended once each
-    window is complete; the end of input flushes the remaining windows."""
+                                  delay_seconds: float = ARRIVAL_DELAY_SECONDS) -> DataFrame:
+    """Streaming count per course per 10-second arrival window.
+
+    A window is appended once arrivals are ``delay_seconds`` past its end; the result adds
+    the windows still open and rows that came later than that, so it always equals the
+    batch result over what has been read. Starting again with the same ``work`` goes on.
+    """
     work = work or job_dir(spark, "stream_tumbling_sum_by_course")
     raw = stream_table(spark, base, "count_lines").select("seq", "arrived", "value")
-    control = f"{work}/control"
-    ensure_dir(spark, control, raw.schema)
-    src = with_end_of_input(spark, raw, control).withWatermark("arrived", delay)
-    agg = tumbling_sum(valid_counts(src), ["course"], "n", "arrived", "10 seconds")
-    out, ckpt = f"{work}/out", f"{work}/checkpoint"
-    append_files(agg, out, ckpt)
-    flush_end_of_input(spark, raw.schema, control, (None, END_OF_INPUT, f"{SENTINEL_COURSE},0"),
-                       lambda: append_files(agg, out, ckpt))
-    return spark.read.parquet(out)
+    step = window_total_step(["course"], "n", "arrived", "10 seconds", delay_seconds)
+    run_carried(valid_counts(raw), step, f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    found = window_totals(spark, f"{work}/out", f"{work}/state")
+    return found.groupBy("course", "window_start", "window_end").agg(F.sum("total").alias("total"))
 
 
 def stream_event_time_window_sum_native(spark: SparkSession, base: str,
                                         work: str | None = None) -> DataFrame:
-    """Streaming event-time window sums with Spark's watermark (max event time of
-    earlier micro-batches). It advances only between batches, so it keeps every row
-    the per-row rule keeps and possibly some the per-row rule drops."""
+    """Streaming event-time window sums whose watermark, the latest event time of earlier
+    micro-batches, advances only between batches: it keeps every row the per-row rule
+    keeps and possibly some the per-row rule drops."""
     work = work or job_dir(spark, "stream_event_time_window_sum_native")
     raw = stream_table(spark, base, "count_lines").select("seq", "arrived", "value")
-    control = f"{work}/control"
-    ensure_dir(spark, control, raw.schema)
-    timed = (timed_counts(with_end_of_input(spark, raw, control))
-             .withColumn("event_time", F.timestamp_millis("event_ms"))
-             .withWatermark("event_time", "0 seconds"))
-    agg = (timed.filter("valid").groupBy("course", F.window("event_time", "10 seconds").alias("w"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("n").cast("long")).alias("total"))
-           .select("course", F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), "rows", "total"))
-    out, ckpt = f"{work}/out", f"{work}/checkpoint"
-    append_files(agg, out, ckpt)
-    flush_end_of_input(spark, raw.schema, control,
-                       (None, END_OF_INPUT, f"{SENTINEL_COURSE},0,{END_OF_INPUT_MS}"),
-                       lambda: append_files(agg, out, ckpt))
-    return spark.read.parquet(out)
+    timed = timed_counts(raw).withColumn("event_time", et.timestamp_of("event_ms"))
+    step = window_total_step(["course"], "n", "event_time", "10 seconds", 0)
+    run_carried(timed.filter("valid"), step, f"{work}/out", f"{work}/state", f"{work}/checkpoint")
+    return window_totals(spark, f"{work}/out", f"{work}/state").filter("NOT late").select(
+        "course", "window_start", "window_end", "rows", "total")
 
 
 def late_row_lag_by_course(spark: SparkSession, base: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.functions.json import parse_object
+from streamkit.functions.json import parse_any
 from streamkit.operators.parsing import write_ingest
 from streamkit.operators.text import json_field_default
 from streamkit.operators.windows import windowed_count
@@ -17,9 +17,10 @@ LOCATION = "$.user.location"
 
 
 def posts(spark: SparkSession, base: str) -> DataFrame:
-    """Rows ``seq, arrived, value, doc`` with the parsed document (null when invalid)."""
+    """Rows ``seq, arrived, value, doc`` with the parsed document, whatever its type
+    (null when invalid)."""
     return read_table(spark, base, "messages").select(
-        "seq", "arrived", "value", parse_object("value").alias("doc"))
+        "seq", "arrived", "value", parse_any("value").alias("doc"))
 
 
 def json_feed_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

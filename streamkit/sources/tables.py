@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +36,12 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -
     return df
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the file system it belongs to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of feed ``name``: every Parquet file in ``base/name.parquet``
@@ -48,9 +52,10 @@ def stream_table(spark: SparkSession, base: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         df = reader.parquet(path)
     else:
         # A file source watches folders; select the single file by name.
-        df = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        folder, _, file = path.rpartition("/")
+        df = reader.option("pathGlobFilter", file).parquet(folder or ".")
     return _utc_timestamps(df)

@@ -1,4 +1,4 @@
-"""Running streaming queries to completion, with restarts and end-of-input flush.
+"""Running streaming queries to completion, with restarts.
 
 A bounded replay of a feed runs with ``trigger(availableNow=True)``: the query
 processes everything present at start and stops. Progress and operator state
@@ -14,7 +14,6 @@ import time
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -45,31 +44,3 @@ def run_until_drained(start: Callable[[], StreamingQuery], retries: int = 2,
 def available_now(writer: DataStreamWriter, checkpoint: str) -> Callable[[], StreamingQuery]:
     """A starter for :func:`run_until_drained` from a configured writer."""
     return lambda: writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-def with_end_of_input(spark: SparkSession, data: DataFrame, control_dir: str) -> DataFrame:
-    """Union a stream with a control folder that receives one sentinel file at end of input.
-
-    Append-mode windows are emitted once the watermark passes their end; at the
-    end of a bounded replay nothing arrives to move it, so the last windows
-    would stay open. After the data is drained, :func:`flush_end_of_input`
-    writes one line with a far-future time into ``control_dir`` and runs the
-    query again, which moves the watermark past every real window and emits
-    them. The sentinel must be a valid line (filters may run before the
-    watermark is taken); its own window lies beyond every real one and never
-    closes, so it is never emitted.
-    """
-    control = spark.readStream.schema(data.schema).parquet(control_dir)
-    return data.unionByName(control)
-
-
-def flush_end_of_input(spark: SparkSession, schema, control_dir: str, row: tuple,
-                       run: Callable[[], object]) -> None:
-    """Write the sentinel ``row`` (matching ``schema``) into ``control_dir``, then ``run()``."""
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(control_dir)
-    run()
-
-
-def ensure_dir(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty Parquet folder so a file stream can watch it from the start."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)

@@ -3,6 +3,8 @@ runs only in the user-function jobs."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from streamkit.plans import (
@@ -29,7 +31,8 @@ EXPRESSION_JOBS = [
     specialities.speciality_window_counts, quotes.quote_window_avg_price, quality.ingest_reject_summary,
 ]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
-                "FlatMapCoGroupsInPandas", "PythonUDF"]
+                "FlatMapCoGroupsInPandas", "MapInArrow", "FlatMapGroupsInArrow",
+                "FlatMapCoGroupsInArrow", "PythonUDF"]
 
 
 def plan_of(df) -> str:
@@ -54,4 +57,6 @@ def test_prefix_scans_partition_by_bucket(spark, job):
     assert "_bucket" in plan
     for line in plan.splitlines():
         if "Window [" in line and "windowspecdefinition" in line:
-            assert "_bucket" in line
+            partition, order = re.findall(r"\[([^\[\]]*)\]", line)[-2:]
+            over_totals = "_bucket" in order and "," not in order
+            assert "_bucket" in partition or over_totals

@@ -56,8 +56,12 @@ def test_line_stream_once_resumes(spark, scratch):
 
 def test_marker_count_survives_a_failed_batch(spark, scratch):
     src, feed, work = data_dir("sf0.01"), f"{scratch}/feed", f"{scratch}/job"
-    copy_in_chunks(spark, src, feed, "text_lines", 4)
+    copy_in_chunks(spark, src, feed, "text_lines", 4, upto=2)
     write = idempotent_batch_writer(f"{work}/out")
+    chat.resumable_marker_count(spark, feed, work=work, sink=write)
+    rows = spark.read.parquet(f"{src}/text_lines.parquet")
+    seen = spark.read.parquet(f"{feed}/text_lines.parquet").agg(F.max("seq")).first()[0]
+    rows.filter(F.col("seq") > seen).coalesce(1).write.mode("append").parquet(f"{feed}/text_lines.parquet")
     failures = []
 
     def flaky(batch, batch_id):
@@ -190,7 +194,7 @@ def test_stream_forms_equal_batch_jobs(spark, scratch):
     run_until_drained(available_now(writer, f"{scratch}/join_ckpt"))
     got = spark.read.parquet(f"{scratch}/join").select("window_start", "line", "sum", "product")
     want = numbers.window_join_line_sum_product(spark, src)
-    assert got.subtract(want).count() == 0
+    assert got.count() and got.subtract(want).count() == 0
 
     ints = stream("number_lines").select("seq", F.col("value").try_cast("int").alias("start")).filter("start is not null")
     iterate_stream(ints.withColumn("result", F.col("start").cast("long")), numbers.decrement,
