@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamkit.operators import graph as g
 from streamkit.operators.parsing import EDGE_LINE, VERTEX_LINE, parse_delimited
@@ -36,3 +37,14 @@ def vertex_degrees(spark: SparkSession, base: str) -> DataFrame:
 def dangling_edges(spark: SparkSession, base: str) -> DataFrame:
     """Valid edges whose source or target is not a vertex."""
     return g.dangling_edges(load_graph(spark, base))
+
+
+def graph_connected_components(spark: SparkSession, base: str) -> DataFrame:
+    """Which vertices hang together: each vertex with the smallest id in its component.
+    Edges that end at no vertex link nothing."""
+    ids = lenient_vertex_scan(spark, base).select("id").distinct()
+    links = lenient_edge_scan(spark, base).select("src", "dst")
+    for end in ("src", "dst"):
+        links = links.join(ids.withColumnRenamed("id", end), end, "left_semi")
+    found = g.connected_components(links)
+    return ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
