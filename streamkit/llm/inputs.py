@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from streamkit.session import shared_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TEXT_END = {"<|endoftext|>": 50256}
 # The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,10 +41,11 @@ def durable(df: DataFrame) -> DataFrame:
 @functools.cache
 def byte_encoder(folder: str | None = None):
     """The 50k byte-level BPE. ``folder`` defaults to ``$TOKENIZER_DIR``, which must
-    be readable on every executor. Control strings in a text are ordinary text."""
+    be readable on every executor. ``encode_ordinary`` takes the text-end mark in a text
+    as ordinary characters, ``encode`` can give its own id."""
     import tiktoken
 
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=TEXT_END)

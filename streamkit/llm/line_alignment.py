@@ -1,6 +1,7 @@
 """Repeated passages removed by aligning documents line by line.
 
-Documents overlap where they share lines. A line that many documents share would pair
+Documents overlap where they share lines. Long lines are cut at sentence ends, so that a
+passage is found wherever it stands, also in the middle of a paragraph. A line that many documents share would pair
 them all with one another; instead each line links its documents to the first one that
 has it, so a common line costs as much as any other and none has to be left out. The
 linked documents are aligned by patience diff: lines that occur once in both are the
@@ -10,9 +11,11 @@ aligned in the same way. Aligned blocks are deleted from the later document.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -25,11 +28,14 @@ from streamkit.llm.inputs import durable, text_or_empty
 MIN_BLOCK_WORDS = 5
 LAST_ID = 2**63 - 1
 _KEY = ["_doc", "_copy"]
+# Lines end at a line break, or behind a letter and a full stop, question or exclamation mark.
+_LINE_END = re.compile(r"\n|(?<=[^\W\d_][.!?])[^\S\n]+|(?<=[。！？])")
 
 
-def text_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Number and content of the lines that are not blank, without white space at the ends."""
-    return ((k, line) for k, line in enumerate(map(str.strip, text.split("\n"))) if line)
+def text_lines(text: str) -> list[str]:
+    """``text`` cut into lines and sentences, each with the white space that ends it."""
+    ends = [0, *(found.end() for found in _LINE_END.finditer(text)), len(text)]
+    return [text[a:b] for a, b in zip(ends, ends[1:]) if a < b]
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -95,7 +101,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, copy, text in zip(docs, copies, batch.column("_text")):
             places: dict[bytes, list[int]] = {}
             words = {}
-            for number, (_, line) in enumerate(text_lines(text.as_py())):
+            for number, line in enumerate(filter(None, map(str.strip, text_lines(text.as_py())))):
                 digest = xxhash.xxh3_128_digest(line.encode("utf-8", "replace"))
                 places.setdefault(digest, []).append(number)
                 if digest not in words:
@@ -116,9 +122,9 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, gone = text.as_py(), set(places.as_py() or ())
             counts.append(len(gone))
             if gone:
-                lines = text.split("\n")
-                drop = {k for number, (k, _) in enumerate(text_lines(text)) if number in gone}
-                text = "\n".join(line for k, line in enumerate(lines) if k not in drop)
+                number = count()  # of the lines that are not blank
+                kept = "".join(line for line in text_lines(text) if line.isspace() or next(number) not in gone)
+                text = kept if text.endswith("\n") else kept.removesuffix("\n")
             texts.append(text)
         yield pa.RecordBatch.from_arrays(
             [batch.column("_row"), pa.array(texts, pa.string()), pa.array(counts, pa.int32()),
@@ -129,8 +135,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     """``docs`` with ``text`` freed of blocks that an earlier document has, ``removed_lines``,
     and ``repeats_of``, the ids of the documents that had them.
 
-    Earlier means a smaller ``doc_id``; rows without one come last. White space at the ends
-    of lines does not count. Blocks of fewer than ``min_words`` words stay. A null text
+    Earlier means a smaller ``doc_id``; rows without one come last. Lines are sentences or
+    shorter; of a passage that begins or ends within one, that part stays. White space at the
+    ends of lines does not count. Blocks of fewer than ``min_words`` words stay. A null text
     becomes empty. Equal rows with one id are one document, and none is removed for the
     other. Input columns named like the two new ones are replaced.
     """

@@ -72,8 +72,9 @@ def pack_online(docs: DataFrame, length: int = 1024, open_sequences: int = 256,
     place. Each document ends in ``end_id``. Only documents longer than a sequence are
     cut, into full sequences after a first piece that may be shorter.
 
-    A null text is empty and gives ``end_id`` alone. Ids may be null or repeated; an
-    empty table gives no sequences.
+    The vocabulary's text-end mark keeps its own id where a text holds it. A null text is
+    empty and gives ``end_id`` alone. Ids may be null or repeated; an empty table gives no
+    sequences.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def pack_online(docs: DataFrame, length: int = 1024, open_sequences: int = 256,
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode_ordinary(text.as_py())
+                ids = encoder.encode(text.as_py(), allowed_special="all")
                 ids.append(end_id)
                 n, raw = len(ids), np.array(ids, "<u4").tobytes()
                 start, end = 0, n % length or length

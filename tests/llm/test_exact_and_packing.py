@@ -161,3 +161,6 @@ def test_ids_are_those_of_the_json_tokenizer():
     plain.encode_special_tokens = True
     for text in [t or "" for _, t, *_ in ODD] + ["It's  12 o'clock!\n\n\tÜber ñ 漢字 🙂  ", "  x  y"]:
         assert byte_encoder().encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids
+    plain.encode_special_tokens = False
+    for text in ("a<|endoftext|>b", "<|endoftext|><|endoftext|> c"):
+        assert byte_encoder().encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
