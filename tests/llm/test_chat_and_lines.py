@@ -78,7 +78,7 @@ def test_passages_within_paragraphs_are_found(spark):
     sentences = lambda n: " ".join(
         " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(9)).capitalize() + draw.choice(".!?") for _ in range(n))
     passage, texts = sentences(7), [sentences(12) for _ in range(20)]
-    rows = [(i, f"{text[:200]} {passage} {text[200:]}" if i % 4 == 0 else text) for i, text in enumerate(texts)]
+    rows = [(i, f"{text[:200]} {passage}{text[200:]}" if i % 4 == 0 else text) for i, text in enumerate(texts)]
     got = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     for i, text in rows:
         if i % 4 or not i:
@@ -86,4 +86,4 @@ def test_passages_within_paragraphs_are_found(spark):
         else:  # the first sentence runs on from the words before it
             assert got[i].repeats_of == [0] and got[i].removed_lines == 6
             paragraph = texts[i]
-            assert got[i].text == f"{paragraph[:200]} {passage[:54]} {paragraph[200:]}"
+            assert got[i].text == f"{paragraph[:200]} {passage[:54]}{paragraph[200:]}"
