@@ -15,8 +15,9 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from streamkit.llm.inputs import durable, text_or_empty
 
 MIN_BLOCK_WORDS = 5
-LAST_ID = 2**63 - 1
+NO_ID = 2**62  # texts without an id come after this, told apart by their hash
 _KEY = ["_doc", "_copy"]
 # Lines end at a line break, or behind a letter and a full stop, question or exclamation mark.
 _LINE_END = re.compile(r"\n|(?<=[^\W\d_][.!?])[^\S\n]+|(?<=[。！？])")
@@ -96,22 +97,28 @@ def repeated_lines(common: list[dict], min_words: int) -> list[int]:
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each distinct line of a document, with its places among the lines."""
     for batch in batches:
-        docs, copies = (batch.column(c).to_pylist() for c in _KEY)
-        columns: tuple[list, ...] = ([], [], [], [], [])
-        for doc, copy, text in zip(docs, copies, batch.column("_text")):
-            places: dict[bytes, list[int]] = {}
-            words = {}
+        hashes: list[int] = []
+        words: list[int] = []
+        own: list[list[int]] = []
+        distinct = []
+        for text in batch.column("_text"):
+            places: dict[int, list[int]] = {}
             for number, line in enumerate(filter(None, map(str.strip, text_lines(text.as_py())))):
-                digest = xxhash.xxh3_128_digest(line.encode("utf-8", "replace"))
-                places.setdefault(digest, []).append(number)
-                if digest not in words:
-                    words[digest] = len(line.split())
-            for column, values in zip(columns, (places, [doc] * len(places), [copy] * len(places),
-                                                words.values(), places.values())):
-                column.extend(values)
+                line_hash = xxhash.xxh3_64_intdigest(line)
+                if line_hash in places:
+                    places[line_hash].append(number)
+                else:
+                    places[line_hash] = [number]
+                    words.append(len(line.split()))
+            hashes += places
+            own += places.values()
+            distinct.append(len(places))
+        row = pa.array(np.repeat(np.arange(batch.num_rows), np.array(distinct, np.int64)))
+        starts = np.cumsum([0, *map(len, own)], dtype=np.int32)
+        flat = np.fromiter(chain.from_iterable(own), np.int32, starts[-1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.int32(),
-                                                      pa.list_(pa.int32())))],
+            [pa.array(np.array(hashes, np.uint64).view(np.int64)), *(batch.column(c).take(row) for c in _KEY),
+             pa.array(words, pa.int32()), pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))],
             ["line", *_KEY, "words", "own"])
 
 
@@ -144,10 +151,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     names = [c for c in docs.columns if c not in ("text", "removed_lines", "repeats_of")]
     keyed = docs.select(
         F.struct(*names).alias("_row"), text_or_empty().alias("_text"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_doc"),
-        F.xxhash64(text_or_empty()).alias("_copy"))
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).bitwiseAND(F.lit(NO_ID - 1)) + NO_ID).alias("_doc"),
+        F.hash(text_or_empty()).alias("_copy"))
     lines = durable(keyed.select(*_KEY, "_text").mapInArrow(
-        _list_lines, "line binary, _doc bigint, _copy bigint, words int, own array<int>"))
+        _list_lines, "line bigint, _doc bigint, _copy int, words int, own array<int>"))
     first = (lines.groupBy("line").agg(F.min(F.struct(*_KEY, "own")).alias("_first"),
                                        F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") > 1).select("line", "_first"))
@@ -163,10 +170,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
                 [*(batch.column(c) for c in (*_KEY, "_of")), pa.array(places, pa.list_(pa.int32()))],
                 [*_KEY, "_of", "places"])
 
-    aligned = pairs.mapInArrow(align, "_doc bigint, _copy bigint, _of bigint, places array<int>")
+    aligned = pairs.mapInArrow(align, "_doc bigint, _copy int, _of bigint, places array<int>")
     gone = aligned.filter(F.size("places") > 0).groupBy(*_KEY).agg(
         F.flatten(F.collect_list("places")).alias("_places"),
-        F.array_sort(F.collect_set("_of")).alias("_partners"))
+        F.array_sort(F.collect_set(F.when(F.col("_of") < NO_ID, F.col("_of")))).alias("_partners"))
     schema = T.StructType([
         keyed.schema["_row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.IntegerType()),
         T.StructField("repeats_of", T.ArrayType(T.LongType()))])

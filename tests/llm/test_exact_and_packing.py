@@ -148,7 +148,7 @@ def test_online_packing_keeps_every_token_in_few_sequences(spark):
     for doc_id, text, *_ in rows:
         if doc_id not in (7, None):
             own = [pieces[doc_id][k] for k in range(len(pieces[doc_id]))]
-            assert sum((ids for _, ids in own), []) == _ids(text, 2)
+            assert sum((ids for _, ids in own), []) == [*byte_encoder().encode(text or "", allowed_special="all"), 2]
             assert all(len(ids) == 128 for _, ids in own[1:])
             assert len(own) == -(-len(_ids(text, 2)) // 128)
     assert pack_online(spark.createDataFrame([], SCHEMA)).count() == 0
