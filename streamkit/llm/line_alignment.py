@@ -30,7 +30,9 @@ MIN_BLOCK_WORDS = 5
 NO_ID = 2**62  # texts without an id come after this, told apart by their hash
 _KEY = ["_doc", "_copy"]
 # Lines end at a line break, or behind a letter and a full stop, question or exclamation mark.
-_LINE_END = re.compile(r"\n|(?<=[^\W\d_][.!?])[^\S\n]+|(?<=[。！？])")
+# Each form begins with a character of its own, which lets the search skip all others.
+_LINE_END = re.compile("|".join([
+    r"\n", *(rf"\{mark}(?<=[^\W\d_].)[^\S\n]+" for mark in ".!?"), *"。！？"]))
 
 
 def text_lines(text: str) -> list[str]:
