@@ -206,3 +206,14 @@ def udf_map_filter_chat(spark: SparkSession, base: str) -> DataFrame:
     out = udf_map_filter(df, "value", map_fn=clean_line, filter_fn=is_text_line,
                          key_fn=index_letter, out="cleaned", key="key")
     return out.select("seq", "key", "cleaned")
+
+
+def chat_word_totals(spark: SparkSession, base: str) -> DataFrame:
+    """How often each word occurs in the chat feed, and in how many lines."""
+    tokens = chat_lines(spark, base).select(tokenize_words("value").alias("tokens"))
+    counted = F.concat(
+        F.transform("tokens", lambda t: F.struct(t.alias("word"), F.lit(1).alias("_use"), F.lit(0).alias("_line"))),
+        F.transform(F.array_distinct("tokens"),
+                    lambda t: F.struct(t.alias("word"), F.lit(0).alias("_use"), F.lit(1).alias("_line"))))
+    return (tokens.select(F.inline(counted)).groupBy("word")
+            .agg(F.sum("_use").alias("total"), F.sum("_line").alias("lines")))

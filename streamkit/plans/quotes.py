@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkit.functions.text import ieee_divide
 from streamkit.sources.quotes import successful_polls
 from streamkit.sources.tables import read_table
 
 MAX_POLLS = 100
+DAY_MICROS = 86_400_000_000
 
 
 def quote_feed_ingest(spark: SparkSession, base: str, max_polls: int = MAX_POLLS) -> DataFrame:
@@ -24,3 +26,16 @@ def quote_window_avg_price(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("polls"), F.avg("price").alias("avg_price"))
             .select("symbol", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "polls", "avg_price"))
+
+
+def quote_daily_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Open, high, low and close per symbol and UTC day, with the change against the
+    previous close that the day's last poll names."""
+    polls = successful_polls(read_table(spark, base, "quote_polls"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("polled") / DAY_MICROS).cast("int"))
+    order = F.struct("polled", "poll_no")
+    return (polls.groupBy("symbol", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("polls"), F.min_by("price", order).alias("open"),
+                 F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max_by("price", order).alias("close"), F.max_by("prev_close", order).alias("prev_close"))
+            .withColumn("change", ieee_divide(F.col("close") - F.col("prev_close"), F.col("prev_close"))))

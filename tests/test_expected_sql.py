@@ -79,6 +79,8 @@ JOBS = {
     "location_window_counts": messages.location_window_counts,
     "speciality_window_counts": specialities.speciality_window_counts,
     "quote_window_avg_price": quotes.quote_window_avg_price,
+    "quote_daily_bars": quotes.quote_daily_bars,
+    "chat_word_totals": chat.chat_word_totals,
     "stream_tumbling_sum_by_course": counts.stream_tumbling_sum_by_course,
     "marker_word_counts_long": chat.marker_word_counts_long,
     "ingest_reject_summary": quality.ingest_reject_summary,
