@@ -1,12 +1,11 @@
 """Repeated passages removed by aligning documents line by line.
 
 Documents overlap where they share lines. Long lines are cut at sentence ends, so that a
-passage is found wherever it stands, also in the middle of a paragraph. A line that many documents share would pair
-them all with one another; instead each line links its documents to the first one that
-has it, so a common line costs as much as any other and none has to be left out. The
-linked documents are aligned by patience diff: lines that occur once in both are the
-anchors, the longest run of them in the same order is kept, and the gaps between are
-aligned in the same way. Aligned blocks are deleted from the later document.
+passage is found wherever it stands, also in the middle of a paragraph. A passage is made
+of runs of lines that just reach the least number of words, and each run links its
+documents to the first one that has it. So every repeated passage is found, whichever
+documents share it and in whatever order, and a common one costs as much as any other.
+Shared runs are deleted from the later documents.
 """
 
 from __future__ import annotations
@@ -81,60 +80,52 @@ def patience(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def repeated_lines(common: list[dict], min_words: int) -> list[int]:
-    """Line numbers of the later document that lie in aligned blocks of ``min_words`` or more.
-    ``common`` has each shared line's words and its places among the lines of both."""
-    own = sorted((place, k) for k, line in enumerate(common) for place in line["own"])
-    first = sorted((place, k) for k, line in enumerate(common) for place in line["first"])
-    blocks: list[list[tuple[int, int, int]]] = []
-    for a, b in patience([k for _, k in own], [k for _, k in first]):
-        here = (own[a][0], first[b][0], common[own[a][1]]["words"])
-        if blocks and here[0] == blocks[-1][-1][0] + 1 and here[1] == blocks[-1][-1][1] + 1:
-            blocks[-1].append(here)
-        else:
-            blocks.append([here])
-    return [place for block in blocks if sum(w for *_, w in block) >= min_words for place, *_ in block]
+def line_runs(words: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """Starts and ends of the shortest runs of ``min_words`` words from each line on, and up
+    to each line. Those within a longer run cover all its lines."""
+    start = total = 0
+    for end, n in enumerate(words, 1):
+        total += n
+        if start and total < min_words:
+            yield start - 1, end
+        while total >= min_words:
+            yield start, end
+            total -= words[start]
+            start += 1
 
 
-def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct line of a document, with its places among the lines."""
+def _hashed_runs(text: str, min_words: int) -> Iterator[tuple[int, int, int]]:
+    """Hash, start and end of each shortest run among the lines of ``text`` that are not blank."""
+    lines = [*filter(None, map(str.strip, text_lines(text)))]
+    for start, end in line_runs([len(line.split()) for line in lines], min_words):
+        yield xxhash.xxh3_64_intdigest(lines[start] if end == start + 1 else "\n".join(lines[start:end])), start, end
+
+
+def _list_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct shortest run of a document."""
     for batch in batches:
-        hashes: list[int] = []
-        words: list[int] = []
-        own: list[list[int]] = []
-        distinct = []
-        for text in batch.column("_text"):
-            places: dict[int, list[int]] = {}
-            for number, line in enumerate(filter(None, map(str.strip, text_lines(text.as_py())))):
-                line_hash = xxhash.xxh3_64_intdigest(line)
-                if line_hash in places:
-                    places[line_hash].append(number)
-                else:
-                    places[line_hash] = [number]
-                    words.append(len(line.split()))
-            hashes += places
-            own += places.values()
-            distinct.append(len(places))
-        row = pa.array(np.repeat(np.arange(batch.num_rows), np.array(distinct, np.int64)))
-        starts = np.cumsum([0, *map(len, own)], dtype=np.int32)
-        flat = np.fromiter(chain.from_iterable(own), np.int32, starts[-1])
+        found = [{run for run, *_ in _hashed_runs(text.as_py(), min_words)} for text in batch.column("_text")]
+        row = pa.array(np.repeat(np.arange(batch.num_rows), np.array([*map(len, found)], np.int64)))
+        hashes = np.fromiter(chain.from_iterable(found), np.uint64, len(row))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(hashes, np.uint64).view(np.int64)), *(batch.column(c).take(row) for c in _KEY),
-             pa.array(words, pa.int32()), pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))],
-            ["line", *_KEY, "words", "own"])
+            [pa.array(hashes.view(np.int64)), *(batch.column(c).take(row) for c in _KEY)], ["run", *_KEY])
 
 
-def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _delete(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
-        for text, places in zip(batch.column("_text"), batch.column("_places")):
-            text, gone = text.as_py(), set(places.as_py() or ())
-            counts.append(len(gone))
-            if gone:
+        for text, runs in zip(batch.column("_text"), batch.column("_runs")):
+            text, gone = text.as_py(), set()
+            if runs.is_valid:
+                repeated = set(runs.values.to_numpy().view(np.uint64).tolist())
+                for run, start, end in _hashed_runs(text, min_words):
+                    if run in repeated:
+                        gone.update(range(start, end))
                 number = count()  # of the lines that are not blank
                 kept = "".join(line for line in text_lines(text) if line.isspace() or next(number) not in gone)
                 text = kept if text.endswith("\n") else kept.removesuffix("\n")
             texts.append(text)
+            counts.append(len(gone))
         yield pa.RecordBatch.from_arrays(
             [batch.column("_row"), pa.array(texts, pa.string()), pa.array(counts, pa.int32()),
              batch.column("_partners")], ["_row", "text", "removed_lines", "repeats_of"])
@@ -155,29 +146,18 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
         F.struct(*names).alias("_row"), text_or_empty().alias("_text"),
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).bitwiseAND(F.lit(NO_ID - 1)) + NO_ID).alias("_doc"),
         F.hash(text_or_empty()).alias("_copy"))
-    lines = durable(keyed.select(*_KEY, "_text").mapInArrow(
-        _list_lines, "line bigint, _doc bigint, _copy int, words int, own array<int>"))
-    first = (lines.groupBy("line").agg(F.min(F.struct(*_KEY, "own")).alias("_first"),
-                                       F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") > 1).select("line", "_first"))
-    links = lines.join(first, "line").filter(
-        F.struct(*_KEY) != F.struct(F.col("_first._doc"), F.col("_first._copy")))
-    pairs = links.groupBy(*_KEY, F.col("_first._doc").alias("_of"), F.col("_first._copy").alias("_of_copy")).agg(
-        F.collect_list(F.struct("words", "own", F.col("_first.own").alias("first"))).alias("common"))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = [repeated_lines(common.as_py(), min_words) for common in batch.column("common")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in (*_KEY, "_of")), pa.array(places, pa.list_(pa.int32()))],
-                [*_KEY, "_of", "places"])
-
-    aligned = pairs.mapInArrow(align, "_doc bigint, _copy int, _of bigint, places array<int>")
-    gone = aligned.filter(F.size("places") > 0).groupBy(*_KEY).agg(
-        F.flatten(F.collect_list("places")).alias("_places"),
-        F.array_sort(F.collect_set(F.when(F.col("_of") < NO_ID, F.col("_of")))).alias("_partners"))
+    least = max(min_words, 1)
+    runs = durable(keyed.select(*_KEY, "_text").mapInArrow(
+        lambda batches: _list_runs(batches, least), "run bigint, _doc bigint, _copy int"))
+    first = (runs.groupBy("run").agg(F.min(F.struct(*_KEY)).alias("_first"), F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") > 1).select("run", "_first"))
+    links = runs.join(first, "run").filter(F.struct(*_KEY) != F.col("_first"))
+    gone = links.groupBy(*_KEY).agg(
+        F.collect_list("run").alias("_runs"),
+        F.array_sort(F.collect_set(F.when(F.col("_first._doc") < NO_ID, F.col("_first._doc")))).alias("_partners"))
     schema = T.StructType([
         keyed.schema["_row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.IntegerType()),
         T.StructField("repeats_of", T.ArrayType(T.LongType()))])
-    cleaned = keyed.join(gone, _KEY, "left").select("_row", "_text", "_places", "_partners").mapInArrow(_delete, schema)
+    cleaned = keyed.join(gone, _KEY, "left").select("_row", "_text", "_runs", "_partners").mapInArrow(
+        lambda batches: _delete(batches, least), schema)
     return cleaned.select("_row.*", "text", "removed_lines", "repeats_of")

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from streamkit.llm.chat_format import PART, format_chats, read_back, text_part
-from streamkit.llm.line_alignment import patience, remove_repeated_lines
+from streamkit.llm.line_alignment import line_runs, patience, remove_repeated_lines
 
 NASTY = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "a <", "|x|", "<\\\\||<|", "", None, "é\n\n🙂 ", "x" * 100_000]
 
@@ -65,14 +65,41 @@ def test_later_documents_lose_what_earlier_ones_have(spark):
     assert len(got) == len({r[0] for r in rows})
     for i in range(60):
         repeats = i % 2 and i > 1
-        assert got[i].removed_lines == (4 if repeats else 0) and got[i].repeats_of == ([1] if repeats else None)
-        assert got[i].text == "\n".join([*own(i), *(block if i == 1 else []), "", "ok", *own(i + 1000)])
-    assert got[100].removed_lines == 1  # the order differs, so one line aligns
+        # Behind the passage "ok" belongs to it; elsewhere it is too short to count.
+        assert got[i].removed_lines == (5 if repeats else 0) and got[i].repeats_of == ([1] if repeats else None)
+        assert got[i].text == "\n".join(
+            [*own(i), *(block if i == 1 else []), "", *([] if repeats else ["ok"]), *own(i + 1000)])
+    assert got[100].removed_lines == 4  # in another order, but each is long enough
     assert got[103].text == "" and got[None].text == "" and got[101].text == ""
     assert got[104].removed_lines == 0 and got[105].removed_lines == 0
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_whichever_documents_have_them(spark):
+    short, long = [f"short {k}" for k in range(6)], [f"a passage of lines that are long enough {k}" for k in range(6)]
+    rows = [(k, f"{line}\ndocument {k} goes on in its own way") for k, line in enumerate(short)]
+    rows += [(10, "\n".join([*short, *long])), (11, "\n".join(["here it begins", *short, "and here it ends"])),
+             (12, "\n".join([*long[3:], *short, *long[:3]])), (13, "\n".join(short[:2]))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: r for r in remove_repeated_lines(docs.repartition(3)).collect()}
+    assert all(got[i].text == text and not got[i].removed_lines for i, text in rows if i in {*range(6), 10, 13})
+    assert got[11].text == "here it begins\nand here it ends" and got[11].repeats_of == [10]
+    assert got[12].text == "" and got[12].removed_lines == 12 and got[12].repeats_of == [10]
+
+
+def test_runs_cover_longer_ones():
+    draw = random.Random(8)
+    for _ in range(300):
+        words, least = draw.choices(range(1, 8), k=draw.randrange(9)), draw.randrange(1, 12)
+        found = [*line_runs(words, least)]
+        assert len(found) == len(set(found)) <= 2 * len(words)
+        assert all(sum(words[a:b]) >= least > min(sum(words[a + 1:b]), sum(words[a:b - 1])) for a, b in found)
+        for a in range(len(words)):
+            for b in range(a + 1, len(words) + 1):
+                if sum(words[a:b]) >= least:
+                    assert {k for x, y in found if a <= x and y <= b for k in range(x, y)} == {*range(a, b)}
+
+
 def test_passages_within_paragraphs_are_found(spark):
     draw = random.Random(3)
     sentences = lambda n: " ".join(
