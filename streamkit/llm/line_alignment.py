@@ -5,7 +5,8 @@ passage is found wherever it stands, also in the middle of a paragraph. A passag
 of runs of lines that just reach the least number of words, and each run links its
 documents to the first one that has it. So every repeated passage is found, whichever
 documents share it and in whatever order, and a common one costs as much as any other.
-Shared runs are deleted from the later documents.
+Long lines are also compared by parts that begin at words chosen by their hashes, which
+finds passages without a whole sentence. What is shared is deleted from the later documents.
 """
 
 from __future__ import annotations
@@ -23,15 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamkit.llm.inputs import durable, text_or_empty
+from streamkit.llm.inputs import text_or_empty
 
 MIN_BLOCK_WORDS = 5
 NO_ID = 2**62  # texts without an id come after this, told apart by their hash
+PART_WORDS = 16  # least words of a repeated part of a line
+AROUND = 6
 _KEY = ["_doc", "_copy"]
-# Lines end at a line break, or behind a letter and a full stop, question or exclamation mark.
+# Lines end at a line break, or behind a letter and a full stop, question or exclamation mark,
+# with quotes or brackets that close there, or at the marks of scripts that have their own.
 # Each form begins with a character of its own, which lets the search skip all others.
 _LINE_END = re.compile("|".join([
-    r"\n", *(rf"\{mark}(?<=[^\W\d_].)[^\S\n]+" for mark in ".!?"), *"。！？"]))
+    r"\n", *(rf"\{mark}(?<=[^\W\d_].)[\"'”’»)\]]*[^\S\n]+" for mark in ".!?"), *"。！？।॥؟۔።။។"]))
+_WORD = re.compile(r"\S+")
 
 
 def text_lines(text: str) -> list[str]:
@@ -101,31 +106,70 @@ def _hashed_runs(text: str, min_words: int) -> Iterator[tuple[int, int, int]]:
         yield xxhash.xxh3_64_intdigest(lines[start] if end == start + 1 else "\n".join(lines[start:end])), start, end
 
 
+def _hashed_parts(text: str) -> Iterator[tuple[int, int, int]]:
+    """Hash, first word and end of parts of long lines. A part begins at a word whose hash is
+    the least among its neighbours in the line, so copies have the same parts wherever they
+    begin. It has ``PART_WORDS`` words, or if the next part begins later, also reaches up to that."""
+    lines = [line.split() for line in text.split("\n")]
+    words = [*chain.from_iterable(lines)]
+    inner = len(words) - 2 * AROUND
+    if inner <= 0:
+        return
+    marks = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    line_ends = np.repeat(np.cumsum(sizes), sizes)
+    least, own = line_ends[:inner] == line_ends[2 * AROUND:], marks[AROUND:AROUND + inner]
+    for k in range(AROUND):
+        least &= (own < marks[k:k + inner]) & (own <= marks[k + AROUND + 1:k + AROUND + 1 + inner])
+    starts = np.flatnonzero(least) + AROUND
+    nexts = np.minimum(np.r_[starts[1:], len(words)], line_ends[starts])
+    for start, after in zip(starts.tolist(), nexts.tolist()):
+        for end in {start + PART_WORDS, max(after, start + PART_WORDS)}:
+            if end <= len(words):
+                yield xxhash.xxh3_64_intdigest(" ".join(words[start:end])), start, end
+
+
 def _list_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct shortest run of a document."""
+    """One row for each distinct shortest run, or part of a line, of a document."""
     for batch in batches:
-        found = [{run for run, *_ in _hashed_runs(text.as_py(), min_words)} for text in batch.column("_text")]
+        found = [{run for run, *_ in chain(_hashed_runs(text, min_words), _hashed_parts(text))}
+                 for text in batch.column("_text").to_pylist()]
         row = pa.array(np.repeat(np.arange(batch.num_rows), np.array([*map(len, found)], np.int64)))
         hashes = np.fromiter(chain.from_iterable(found), np.uint64, len(row))
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes.view(np.int64)), *(batch.column(c).take(row) for c in _KEY)], ["run", *_KEY])
 
 
+def _without(text: str, repeated: set[int], min_words: int) -> tuple[str, int]:
+    """``text`` without its ``repeated`` runs and parts, and how many whole lines that took."""
+    gone = np.zeros(len(text), bool)
+    if parts := [(start, end) for part, start, end in _hashed_parts(text) if part in repeated]:
+        words = [found.span() for found in _WORD.finditer(text)]
+        for start, end in parts:
+            gone[words[start][0]:words[end - 1][1]] = True
+    lines = {place for run, start, end in _hashed_runs(text, min_words) if run in repeated for place in range(start, end)}
+    number, removed, at = count(), 0, 0  # number: of the lines that are not blank
+    for line in text_lines(text):
+        if not line.isspace():
+            first = at + len(line) - len(line.lstrip())
+            if next(number) in lines or gone[first:at + len(line.rstrip())].all():
+                gone[at:at + len(line)] = True
+                removed += 1
+        at += len(line)
+    edges = np.flatnonzero(np.diff(np.r_[True, gone, True])).tolist()
+    kept = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    return kept if text.endswith("\n") else kept.removesuffix("\n"), removed
+
+
 def _delete(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
         for text, runs in zip(batch.column("_text"), batch.column("_runs")):
-            text, gone = text.as_py(), set()
+            text, removed = text.as_py(), 0
             if runs.is_valid:
-                repeated = set(runs.values.to_numpy().view(np.uint64).tolist())
-                for run, start, end in _hashed_runs(text, min_words):
-                    if run in repeated:
-                        gone.update(range(start, end))
-                number = count()  # of the lines that are not blank
-                kept = "".join(line for line in text_lines(text) if line.isspace() or next(number) not in gone)
-                text = kept if text.endswith("\n") else kept.removesuffix("\n")
+                text, removed = _without(text, set(runs.values.to_numpy().view(np.uint64).tolist()), min_words)
             texts.append(text)
-            counts.append(len(gone))
+            counts.append(removed)
         yield pa.RecordBatch.from_arrays(
             [batch.column("_row"), pa.array(texts, pa.string()), pa.array(counts, pa.int32()),
              batch.column("_partners")], ["_row", "text", "removed_lines", "repeats_of"])
@@ -136,8 +180,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     and ``repeats_of``, the ids of the documents that had them.
 
     Earlier means a smaller ``doc_id``; rows without one come last. Lines are sentences or
-    shorter; of a passage that begins or ends within one, that part stays. White space at the
-    ends of lines does not count. Blocks of fewer than ``min_words`` words stay. A null text
+    shorter, and ``removed_lines`` counts those removed whole. Of a passage that begins or ends
+    within one, some words at that end can stay. White space at the ends of lines does not
+    count. Blocks of fewer than ``min_words`` words stay. A null text
     becomes empty. Equal rows with one id are one document, and none is removed for the
     other. Input columns named like the two new ones are replaced.
     """
@@ -147,8 +192,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).bitwiseAND(F.lit(NO_ID - 1)) + NO_ID).alias("_doc"),
         F.hash(text_or_empty()).alias("_copy"))
     least = max(min_words, 1)
-    runs = durable(keyed.select(*_KEY, "_text").mapInArrow(
-        lambda batches: _list_runs(batches, least), "run bigint, _doc bigint, _copy int"))
+    # Both uses list the runs anew: kept, they would take about as much room as the texts.
+    runs = keyed.select(*_KEY, "_text").mapInArrow(
+        lambda batches: _list_runs(batches, least), "run bigint, _doc bigint, _copy int")
     first = (runs.groupBy("run").agg(F.min(F.struct(*_KEY)).alias("_first"), F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") > 1).select("run", "_first"))
     links = runs.join(first, "run").filter(F.struct(*_KEY) != F.col("_first"))

@@ -110,7 +110,24 @@ def test_passages_within_paragraphs_are_found(spark):
     for i, text in rows:
         if i % 4 or not i:
             assert got[i].text == text and got[i].removed_lines == 0
-        else:  # the first sentence runs on from the words before it
+        else:  # the first sentence runs on from the words before it, so it is no whole line
             assert got[i].repeats_of == [0] and got[i].removed_lines == 6
-            paragraph = texts[i]
-            assert got[i].text == f"{paragraph[:200]} {passage[:54]}{paragraph[200:]}"
+            # In document 4 no shared part begins within that sentence.
+            assert got[i].text == (f"{texts[i][:200]} {passage[:54]}{texts[i][200:]}" if i == 4 else texts[i])
+
+
+def test_passages_without_a_whole_sentence_are_found(spark):
+    draw = random.Random(5)
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    passages, rows = [words(60) for _ in range(10)], []
+    for i, passage in enumerate(passages):
+        rows += [(k, words(30 + i), passage, words(40)) for k in (i, 100 + i)]
+    docs = spark.createDataFrame([(k, " ".join([*a, *b, *c])) for k, a, b, c in rows], "doc_id int, text string")
+    got = {r.doc_id: r for r in remove_repeated_lines(docs.repartition(3)).collect()}
+    for k, before, passage, after in rows:
+        left = got[k].text.split()
+        assert left[:len(before)] == before and left[-len(after):] == after
+        if k < 100:
+            assert len(left) == len(before) + 60 + len(after) and got[k].repeats_of is None
+        else:
+            assert len(left) < len(before) + 45 + len(after) and got[k].repeats_of == [k - 100]
