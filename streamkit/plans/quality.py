@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.operators.parsing import (
-    COURSE_LINE, EDGE_LINE, LAP_LINE, SIGNUP_LINE, TIMED_COUNT_LINE, VALID, VERTEX_LINE, WORK_LINE,
-    Layout, parse_delimited,
+    COURSE_LINE, EDGE_LINE, LAP_LINE, SIGNUP_LINE, TIMED_COUNT_LINE, TUTOR_LINE, VALID, VERTEX_LINE,
+    WORK_LINE, Layout, parse_delimited,
 )
+from streamkit.operators.text import all_numbers, number_tokens
 from streamkit.sources.json_feed import typed_posts
 from streamkit.sources.tables import read_table
 
@@ -23,6 +24,7 @@ LINE_FEEDS: dict[str, Layout] = {
     "lap_lines": LAP_LINE,
     "vertex_lines": VERTEX_LINE,
     "edge_lines": EDGE_LINE,
+    "speciality_lines": TUTOR_LINE,
 }
 
 
@@ -44,4 +46,6 @@ def ingest_reject_summary(spark: SparkSession, base: str) -> DataFrame:
              for feed, layout in LINE_FEEDS.items()]
     parts.append(_summary(typed_posts(read_table(spark, base, "messages").select("value"), keep=[]),
                           "messages"))
+    numbers = read_table(spark, base, "number_lines").select(number_tokens("value").alias("_t"))
+    parts.append(_summary(numbers.select(F.coalesce(all_numbers("_t"), F.lit(False)).alias(VALID)), "number_lines"))
     return reduce(DataFrame.unionByName, parts)

@@ -70,3 +70,25 @@ WHERE len(string_split(value, ',')) >= 3
   AND regexp_full_match(string_split(value, ',')[3], '-?[0-9]+') AND TRY_CAST(string_split(value, ',')[3] AS INTEGER) IS NOT NULL)) AS quarantined_lines
 UNION ALL
 SELECT 'messages' AS feed, (SELECT count(*) FROM (SELECT seq FROM messages WHERE json_valid(value) AND json_type(value) = 'OBJECT')) AS valid_lines, (SELECT count(*) FROM messages) - (SELECT count(*) FROM (SELECT seq FROM messages WHERE json_valid(value) AND json_type(value) = 'OBJECT')) AS quarantined_lines
+UNION ALL
+SELECT 'speciality_lines' AS feed, (SELECT count(*) FROM (WITH p AS (SELECT seq, (CASE WHEN value = '' THEN 1 WHEN rtrim(value, ',') = '' THEN 0 ELSE len(string_split(rtrim(value, ','), ',')) END) AS nf, regexp_replace(string_split(value, ',')[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS handle,
+                  regexp_replace(string_split(value, ',')[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS specialities FROM speciality_lines)
+SELECT seq, handle, specialities FROM p WHERE nf >= 2)) AS valid_lines, (SELECT count(*) FROM speciality_lines) - (SELECT count(*) FROM (WITH p AS (SELECT seq, (CASE WHEN value = '' THEN 1 WHEN rtrim(value, ',') = '' THEN 0 ELSE len(string_split(rtrim(value, ','), ',')) END) AS nf, regexp_replace(string_split(value, ',')[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS handle,
+                  regexp_replace(string_split(value, ',')[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS specialities FROM speciality_lines)
+SELECT seq, handle, specialities FROM p WHERE nf >= 2)) AS quarantined_lines
+UNION ALL
+SELECT 'number_lines' AS feed, (SELECT count(*) FROM (WITH p AS (SELECT seq, arrived, value,
+             CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN [] ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+      FROM number_lines),
+v AS (SELECT seq, arrived, value, list_transform(toks, lambda t: TRY_CAST(regexp_replace(regexp_replace(t, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[fFdD]$', '') AS DOUBLE)) AS nums FROM p
+      WHERE len(toks) > 0 AND list_bool_and(list_transform(toks, lambda t: coalesce(regexp_full_match(regexp_replace(t, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)'), false)))),
+s AS (SELECT seq, arrived, value, list_reduce(list_prepend(0.0::DOUBLE, nums), lambda a, b: a + b) AS sum,
+             list_reduce(list_prepend(1.0::DOUBLE, nums), lambda a, b: a * b) AS product FROM v)
+SELECT seq, value AS line, 'Sum' AS op, sum AS result FROM s)) AS valid_lines, (SELECT count(*) FROM number_lines) - (SELECT count(*) FROM (WITH p AS (SELECT seq, arrived, value,
+             CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN [] ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+      FROM number_lines),
+v AS (SELECT seq, arrived, value, list_transform(toks, lambda t: TRY_CAST(regexp_replace(regexp_replace(t, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[fFdD]$', '') AS DOUBLE)) AS nums FROM p
+      WHERE len(toks) > 0 AND list_bool_and(list_transform(toks, lambda t: coalesce(regexp_full_match(regexp_replace(t, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)'), false)))),
+s AS (SELECT seq, arrived, value, list_reduce(list_prepend(0.0::DOUBLE, nums), lambda a, b: a + b) AS sum,
+             list_reduce(list_prepend(1.0::DOUBLE, nums), lambda a, b: a * b) AS product FROM v)
+SELECT seq, value AS line, 'Sum' AS op, sum AS result FROM s)) AS quarantined_lines
