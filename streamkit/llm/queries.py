@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.llm.class_lm import score_texts
 from streamkit.llm.content_sort import sort_duplicates
 from streamkit.llm.decontamination import benchmark_matches
-from streamkit.llm.inputs import read_documents, text_or_empty
+from streamkit.llm.inputs import durable, read_documents, text_or_empty
 from streamkit.llm.line_alignment import remove_repeated_lines
 from streamkit.llm.online_packing import pack_online
 from streamkit.llm.quality import fit_quality, score_quality
 from streamkit.llm.sharding import interleave_shards
 from streamkit.llm.simhash import near_duplicates
 from streamkit.llm.token_matrices import pack_matrices
+from streamkit.llm.top_search import top_inner_products
+from streamkit.llm.vector_codes import encode_vectors, fit_codebooks
 
 
 def token_matrices(spark: SparkSession, base: str) -> DataFrame:
@@ -76,3 +80,23 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's probability under a class model learnt from four fifths of them."""
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1
     return score_texts(read_documents(spark, base), learn)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return top_inner_products(read_documents(spark, base, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector as a code of four bytes, with the error this makes, also summed by label."""
+    vectors = read_documents(spark, base, "embeddings")
+    books = fit_codebooks(vectors, parts=4, entries=256, rounds=4)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, "
+                                         "codebooks_sha256 string")
+    codes = durable(encode_vectors(vectors, books, carry=("label",)))
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(int(x)) for part in books.entries for x in part.ravel())
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
