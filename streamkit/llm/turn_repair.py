@@ -19,9 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.llm.inputs import durable
+
 BLANKS = " \t\n\x0b\f\r"
 CHANGE, DELETE, BROKEN_OFF = 3, 4, 3    # an insertion costs as much as a new role
 NEVER = float("inf")
@@ -325,7 +327,7 @@ def repair_report(turns: DataFrame, conversations: DataFrame, conversation: str
 
     One row for each id in ``conversations``; those without turns have no faults and no edits.
     """
-    repairs = find_repairs(turns, conversation)
+    repairs = durable(find_repairs(turns, conversation))
     repaired = apply_repairs(turns, repairs, conversation).withColumnRenamed(conversation, "conversation")
     id_type = repaired.schema["conversation"].dataType.simpleString()
     digests = repaired.mapInArrow(_digest, f"conversation {id_type}, sha256 string")
