@@ -38,6 +38,12 @@ def json_string(v: str | Column, path: str) -> Column:
     return F.try_variant_get(col_of(v), path, "string")
 
 
+def json_text(v: str | Column, path: str) -> Column:
+    """The JSON string at ``path``, exactly as written; null for anything else."""
+    x = F.try_variant_get(col_of(v), path, "variant")
+    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
+
+
 def json_long(v: str | Column, path: str) -> Column:
     """Integer at ``path`` when it is a JSON integer that fits 64 bits, else null."""
     x = F.try_variant_get(col_of(v), path, "variant")

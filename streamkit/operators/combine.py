@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import ieee_divide
+from streamkit.operators.running import running_aggregate
 
 # Groups joined with themselves more often than this are spread over tasks
 # before their k x k output rows are generated.
@@ -86,3 +87,23 @@ def ratio_totals(df: DataFrame, keys: list[str], side: str, left_tag: str, right
         F.sum(F.when(s == left_tag, F.col(value)).otherwise(F.lit(0.0))).alias(lname),
         F.sum(F.when(s == right_tag, F.col(value)).otherwise(F.lit(0.0))).alias(rname))
     return agg.select(*keys, lname, rname, ieee_divide(rname, lname).alias(out))
+
+
+def latest_before(rows: DataFrame, records: DataFrame, keys: list[str], time: str, order: str,
+                  columns: list[str], buckets: tuple[int, int, int] | None = None) -> DataFrame:
+    """Each row of ``rows`` with ``columns`` of the record that was valid at its ``time``.
+
+    That is the record with the same ``keys`` and the latest ``time`` at or before the row's; of
+    several at that time the one with the largest ``order``. Without one, the columns are null.
+
+    Rows and records become one table in time order, along which a prefix scan carries the latest
+    record. So a busy key is spread over tasks, and rows are never paired with the records of
+    their key. ``buckets`` plans the scan over microseconds (see :mod:`streamkit.operators.running`).
+    """
+    at = F.unix_micros(time).alias("_at")
+    record = F.struct(F.col(time).alias("time"), F.col(order).alias("order"), F.struct(*columns).alias("found"))
+    found = records.select(*keys, at, F.lit(0).alias("_is_row"), record.alias("_record"))
+    asked = rows.select(*keys, at, F.lit(1).alias("_is_row"), F.struct(*rows.columns).alias("_row"))
+    merged = found.unionByName(asked, allowMissingColumns=True)
+    carried = running_aggregate(merged, keys, ["_at", "_is_row"], {"_latest": ("max", "_record")}, buckets=buckets)
+    return carried.filter("_is_row = 1").select("_row.*", *[F.col("_latest.found")[name].alias(name) for name in columns])

@@ -114,3 +114,66 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct())
         seen = state
         links = _smaller_to_smallest(_neighbours_to_smallest(links)).checkpoint()
+
+
+def _between_vertices(g: Graph) -> tuple[DataFrame, DataFrame]:
+    """Distinct vertex ids, and the edges whose ends are both among them."""
+    ids = g.vertices.select("id").distinct()
+    edges = g.edges
+    for end in ("src", "dst"):
+        edges = edges.join(ids.withColumnRenamed("id", end), end, "left_semi")
+    return ids, edges
+
+
+def pagerank(g: Graph, damping: float = 0.85, tolerance: float = 0.0004) -> DataFrame:
+    """``id, rank`` of every vertex: how often a reader who follows random edges is there.
+
+    With probability ``1 - damping``, or at a vertex that no edge leaves, the reader jumps to any
+    vertex. Ranks add up to 1. Repeated edges and self-loops count, weights don't; edges that end at no
+    vertex are left out.
+
+    Jumps reach all vertices alike. So the ranks are in proportion to the solution of
+    ``score(v) = 1 + damping * (shares of the scores of the vertices that link to v)``, which needs no
+    total over the dead ends in every round. Once no score changes by more than ``tolerance``, each is
+    exact to that fraction of itself: the changes left are at most ``tolerance`` times what
+    the constant 1 brings about.
+    """
+    shared_dir(g.vertices.sparkSession)
+    ids, edges = _between_vertices(g)
+    links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    leaving = links.groupBy("src").agg(F.sum("n").alias("leaving"))
+    shares = (links.join(leaving, "src").select("src", "dst", (damping * F.col("n") / F.col("leaving")).alias("share"))
+              .checkpoint())
+    scores = ids.withColumn("score", F.lit(1.0)).checkpoint()
+    change = 1.0
+    while change > tolerance:
+        given = (shares.join(scores.withColumnRenamed("id", "src"), "src")
+                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("score")).alias("given")))
+        scores = scores.join(given, "id", "left").select(
+            "id", (1 + F.coalesce("given", F.lit(0.0))).alias("score"), F.col("score").alias("before")).checkpoint()
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        scores = scores.drop("before")
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("id", (F.col("score") / F.lit(total)).alias("rank"))
+
+
+def distances_to(g: Graph, target: int) -> DataFrame:
+    """``id, distance`` of every vertex: the least summed weight of a chain of edges from it to
+    ``target``, null where no chain leads there.
+
+    Edges with a negative weight or an end that is no vertex are left out. Each round goes one
+    edge further back, but only from vertices whose distance has just become shorter.
+    """
+    shared_dir(g.vertices.sparkSession)
+    ids, edges = _between_vertices(g)
+    steps = (edges.filter("weight >= 0").groupBy("src", "dst")
+             .agg(F.min(F.col("weight").cast("long")).alias("cost")).checkpoint())
+    known = ids.filter(F.col("id") == target).select("id", F.lit(0).cast("long").alias("distance"),
+                                                     F.lit(True).alias("shorter")).checkpoint()
+    while not known.filter("shorter").isEmpty():
+        further = (steps.join(known.filter("shorter").select(F.col("id").alias("dst"), "distance"), "dst")
+                   .groupBy(F.col("src").alias("id")).agg(F.min(F.col("distance") + F.col("cost")).alias("found")))
+        better = F.col("found").isNotNull() & (F.col("distance").isNull() | (F.col("found") < F.col("distance")))
+        known = known.drop("shorter").join(further, "id", "full_outer").select(
+            "id", F.least("distance", "found").alias("distance"), better.alias("shorter")).checkpoint()
+    return ids.join(known.drop("shorter"), "id", "left")

@@ -48,3 +48,13 @@ def graph_connected_components(spark: SparkSession, base: str) -> DataFrame:
         links = links.join(ids.withColumnRenamed("id", end), end, "left_semi")
     found = g.connected_components(links)
     return ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def graph_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """How important each vertex is, going by the importance of those that link to it."""
+    return g.pagerank(load_graph(spark, base))
+
+
+def graph_shortest_paths(spark: SparkSession, base: str) -> DataFrame:
+    """How cheaply each vertex reaches the main hub, vertex 1; null where no path leads there."""
+    return g.distances_to(load_graph(spark, base), 1)

@@ -9,8 +9,8 @@ import duckdb
 import pytest
 
 from streamkit.plans import (
-    chat, counts, courses, graph, laps, messages, numbers, quality, quotes, signups, specialities,
-    work,
+    chat, counts, courses, graph, laps, messages, numbers, quality, quotes, reports, signups,
+    specialities, work,
 )
 from streamkit.plans.sql import expected_sql
 
@@ -83,6 +83,10 @@ JOBS = {
     "chat_word_totals": chat.chat_word_totals,
     "stream_tumbling_sum_by_course": counts.stream_tumbling_sum_by_course,
     "marker_word_counts_long": chat.marker_word_counts_long,
+    "enrolments_with_course_record": reports.enrolments_with_course_record,
+    "hourly_area_report": reports.hourly_area_report,
+    "course_activity_report": reports.course_activity_report,
+    "course_record_history": reports.course_record_history,
     "ingest_reject_summary": quality.ingest_reject_summary,
 }
 
