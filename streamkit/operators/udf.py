@@ -127,44 +127,6 @@ def apply_sorted_groups(df: DataFrame, keys: list[str],
     return df.repartition(tasks, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, st)
 
 
-# NaN flags for the one Python path with no Arrow form (stateful pandas groups):
-# Arrow conversion of pandas output masks NaN as null, so results carry one
-# boolean flag per floating-point column and NaN is put back JVM-side.
-
-def _float_cols(st: T.StructType) -> list[str]:
-    return [f.name for f in st.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-
-
-def _flag(c: str) -> str:
-    return f"_nan_{c}"
-
-
-def flagged_schema(schema: str | T.StructType) -> T.StructType:
-    """``schema`` plus a NaN flag for every floating-point field."""
-    st = _fields(schema)
-    return T.StructType(st.fields + [T.StructField(_flag(c), T.BooleanType()) for c in _float_cols(st)])
-
-
-def flag_nans(pdf: pd.DataFrame, st: T.StructType) -> pd.DataFrame:
-    """Add the NaN flag columns of ``st`` (a parsed schema) to a pandas result."""
-    pdf = pdf[st.fieldNames()].copy() if len(pdf.columns) else pd.DataFrame(columns=st.fieldNames())
-    for c in _float_cols(st):
-        col = pdf[c]
-        if col.dtype.kind == "f":
-            pdf[_flag(c)] = np.isnan(col.to_numpy())
-        else:
-            pdf[_flag(c)] = col.map(lambda x: isinstance(x, float) and x != x).astype(bool)
-    return pdf
-
-
-def restore_nans(df: DataFrame, schema: str | T.StructType) -> DataFrame:
-    """Put NaN back where the flags say so and drop the flags."""
-    st = _fields(schema)
-    floats = set(_float_cols(st))
-    return df.select(*[F.when(F.col(_flag(c)), F.lit(float("nan"))).otherwise(F.col(c)).cast(
-        st[c].dataType).alias(c) if c in floats else F.col(c) for c in st.fieldNames()])
-
-
 # per-row map, filter and key functions, vectorised.
 
 def udf_map_filter(df: DataFrame, col: str,
@@ -397,40 +359,3 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, s
                 for g, key in enumerate(keys_of)]
 
     return apply_sorted_groups(lw.unionByName(rw), group, per_batch, schema, exact=True)
-
-
-# per-key processor with state over a stream.
-
-class KeyedProcessor:
-    """Per-key stateful logic for :func:`stateful_flat_map`.
-
-    ``state_schema`` describes the state tuple: a value state is one field, a list
-    state an array field, a reducing state a value plus the reduce in ``process``.
-    """
-
-    state_schema: str = ""
-    output_schema: str = ""
-
-    def initial_state(self) -> tuple:
-        raise NotImplementedError
-
-    def process(self, key: tuple, rows: pd.DataFrame, state: tuple) -> tuple[pd.DataFrame, tuple]:
-        """Consume one key's rows (sorted by arrival) and return output and new state."""
-        raise NotImplementedError
-
-
-def stateful_flat_map(df: DataFrame, keys: list[str], seq: str, processor: KeyedProcessor) -> DataFrame:
-    """Run ``processor`` per key over a stream, rows in ``seq`` order within each
-    micro-batch; state lives in the query's checkpointed state store."""
-    out_st = _fields(processor.output_schema)
-
-    def run(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
-        current = state.get if state.exists else processor.initial_state()
-        out, new_state = processor.process(key, rows, current)
-        state.update(new_state)
-        yield flag_nans(out, out_st)
-
-    res = df.groupBy(*keys).applyInPandasWithState(
-        run, flagged_schema(out_st), processor.state_schema, "append", "NoTimeout")
-    return restore_nans(res, out_st)

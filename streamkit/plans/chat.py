@@ -174,12 +174,10 @@ def resumable_marker_count(spark: SparkSession, base: str, work: str | None = No
 
 def stateful_flat_map_udf(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """A per-room stateful processor (words since the room's last marker) over the
-    chat stream, with its state checkpointed between micro-batches."""
+    chat stream, with its state carried between micro-batches."""
     work = work or job_dir(spark, "stateful_flat_map_udf")
     stream = stream_table(spark, base, "text_lines")
-    totals = stream_marker_total_count(stream, ["channel"], marker=MARKER)
-    append_files(totals, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    return stream_marker_total_count(stream, ["channel"], work, marker=MARKER)
 
 
 # Caller-supplied vectorised functions for the map / filter / key entry point.

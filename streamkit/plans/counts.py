@@ -17,11 +17,11 @@ from streamkit.operators.windows import count_window_sum, session_sum, sliding_s
 from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
 from streamkit.sources.tables import read_table, stream_table
-from streamkit.streaming.carried import run_carried, window_total_step, window_totals
+from streamkit.streaming.eventtime import exact_window_sums, watermarked_window_sums
 
 WINDOW_MS = 10_000
 # Arrival-time streams close a window once arrivals are this far past its end.
-ARRIVAL_DELAY_SECONDS = 3600.0
+ARRIVAL_DELAY = "1 hour"
 
 
 def count_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -121,33 +121,36 @@ def event_time_sliding_sum(spark: SparkSession, base: str, rows_per_bucket: int
 
 
 def stream_tumbling_sum_by_course(spark: SparkSession, base: str, work: str | None = None,
-                                  delay_seconds: float = ARRIVAL_DELAY_SECONDS) -> DataFrame:
+                                  delay: str = ARRIVAL_DELAY) -> DataFrame:
     """Streaming count per course per 10-second arrival window.
 
-    A window is appended once arrivals are ``delay_seconds`` past its end; the result adds
-    the windows still open and rows that came later than that, so it always equals the
-    batch result over what has been read. Starting again with the same ``work`` goes on.
+    A window is appended once arrivals are ``delay`` past its end; the result adds the windows
+    still open. Starting again with the same ``work`` goes on.
     """
-    work = work or job_dir(spark, "stream_tumbling_sum_by_course")
-    raw = stream_table(spark, base, "count_lines").select("seq", "arrived", "value")
-    step = window_total_step(["course"], "n", "arrived", "10 seconds", delay_seconds)
-    run_carried(valid_counts(raw), step, f"{work}/out", f"{work}/state", f"{work}/checkpoint")
-    found = window_totals(spark, f"{work}/out", f"{work}/state")
-    return found.groupBy("course", "window_start", "window_end").agg(F.sum("total").alias("total"))
-
-
-def stream_event_time_window_sum_native(spark: SparkSession, base: str,
-                                        work: str | None = None) -> DataFrame:
-    """Streaming event-time window sums whose watermark, the latest event time of earlier
-    micro-batches, advances only between batches: it keeps every row the per-row rule
-    keeps and possibly some the per-row rule drops."""
-    work = work or job_dir(spark, "stream_event_time_window_sum_native")
-    raw = stream_table(spark, base, "count_lines").select("seq", "arrived", "value")
-    timed = timed_counts(raw).withColumn("event_time", et.timestamp_of("event_ms"))
-    step = window_total_step(["course"], "n", "event_time", "10 seconds", 0)
-    run_carried(timed.filter("valid"), step, f"{work}/out", f"{work}/state", f"{work}/checkpoint")
-    return window_totals(spark, f"{work}/out", f"{work}/state").filter("NOT late").select(
-        "course", "window_start", "window_end", "rows", "total")
+    stream = stream_table(spark, base, "count_lines").select("arrived", "value")
+    return watermarked_window_sums(valid_counts(stream), ["course"], "n", "arrived", "10 seconds", delay,
+                                   work or job_dir(spark, "stream_tumbling_sum_by_course")).drop("rows")
+
+
+def stream_event_time_window_sum_native(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Streaming event-time window sums under Spark's watermark, the latest event time of earlier
+    micro-batches. It advances only between batches, so it keeps every row that the per-row rule
+    keeps and possibly some that it drops. The feed must come in order of ``seq``."""
+    timed = timed_counts(stream_table(spark, base, "count_lines")).filter("valid")
+    # Windows at the very ends of time would overflow.
+    inside = F.col("event_ms").between(WINDOW_MS - et.LAST_MS, et.LAST_MS - WINDOW_MS)
+    stream = timed.select("course", "n", F.when(inside, et.timestamp_of("event_ms")).alias("event_time"))
+    return watermarked_window_sums(stream, ["course"], "n", "event_time", "10 seconds", "0 seconds",
+                                   work or job_dir(spark, "stream_event_time_window_sum_native"))
+
+
+def stream_event_time_window_sum_exact(spark: SparkSession, base: str, work: str | None = None,
+                                       files_per_batch: int | None = None) -> DataFrame:
+    """Streaming event-time window sums whose watermark advances after every row, so that exactly the
+    late rows are dropped, however the stream is cut into batches or stopped."""
+    stream = timed_counts(stream_table(spark, base, "count_lines", files_per_batch))
+    return exact_window_sums(stream, ["course"], "n", WINDOW_MS,
+                             work or job_dir(spark, "stream_event_time_window_sum_exact"))
 
 
 def late_row_lag_by_course(spark: SparkSession, base: str,

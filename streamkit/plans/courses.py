@@ -15,6 +15,7 @@ from streamkit.session import job_dir
 from streamkit.sinks.files import read_batches
 from streamkit.sources.tables import read_table, stream_table
 from streamkit.streaming.carried import run_carried, running_avg_step
+from streamkit.streaming.functions import reduce_step
 
 
 def valid_courses(spark: SparkSession, base: str) -> DataFrame:
@@ -102,5 +103,18 @@ def resumable_running_avg_course_length(spark: SparkSession, base: str,
     work = work or job_dir(spark, "resumable_running_avg_course_length")
     lines = stream_table(spark, base, "course_lines").select("seq", "value")
     run_carried(parse_delimited(lines, COURSE_LINE).select("seq", "area", "length"),
-                running_avg_step("area", "length"), f"{work}/out", f"{work}/checkpoint/carried", f"{work}/checkpoint")
+                running_avg_step("area", "length"), f"{work}/out", f"{work}/checkpoint/carried", f"{work}/checkpoint",
+                order="seq")
     return read_batches(spark, f"{work}/out")
+
+
+def stream_keyed_running_reduce(spark: SparkSession, base: str, work: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Streaming total length and number of records per area after every record, folded by a
+    caller-supplied reduce function."""
+    work = work or job_dir(spark, "stream_keyed_running_reduce")
+    courses = parse_delimited(stream_table(spark, base, "course_lines", files_per_batch).select("seq", "value"),
+                              COURSE_LINE).select("seq", "area", "length", F.lit(1).cast("long").alias("one"))
+    step = reduce_step(["area"], "seq", ["length", "one"], add_sum_count, "total double, n long", associative=True)
+    run_carried(courses, step, f"{work}/out", f"{work}/state", f"{work}/checkpoint", order="seq")
+    return read_batches(spark, f"{work}/out").select("seq", "area", "total", "n")

@@ -11,7 +11,10 @@ from streamkit.operators.udf import window_apply
 from streamkit.operators.windows import count_window_histogram, count_window_numbers
 from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
-from streamkit.sources.tables import read_table
+from streamkit.sinks.files import read_batches
+from streamkit.sources.tables import read_table, stream_table
+from streamkit.streaming.carried import run_carried
+from streamkit.streaming.functions import window_step
 
 BLOCK_ROWS = 5
 
@@ -65,3 +68,15 @@ def window_apply_udf(spark: SparkSession, base: str, rows_per_bucket: int | None
                                   buckets=seq_buckets(spark, base, "signup_lines", rows_per_bucket))
     return window_apply(blocks.select("window_no", "course", "country"), [], ["window_no"],
                         us_histogram_window, "window_no long, counts map<string,bigint>")
+
+
+def stream_window_apply(spark: SparkSession, base: str, work: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Every five sign-ups of the stream handed whole to a Python window function, once they have arrived."""
+    work = work or job_dir(spark, "stream_window_apply")
+    signups = parse_delimited(stream_table(spark, base, "signup_lines", files_per_batch).select("seq", "value"),
+                              SIGNUP_LINE)
+    step = window_step([], "seq", BLOCK_ROWS, ["course", "country"], us_histogram_window,
+                       "window_no long, counts map<string,bigint>")
+    run_carried(signups, step, f"{work}/out", f"{work}/state", f"{work}/checkpoint", order="seq")
+    return read_batches(spark, f"{work}/out")

@@ -11,7 +11,8 @@ from streamkit.operators.combine import connect_comap, ratio_totals, window_cogr
 from streamkit.operators.parsing import SPACED_PAIR_LINE, WORK_LINE, parse_delimited, write_ingest
 from streamkit.operators.udf import cogroup_apply
 from streamkit.session import job_dir
-from streamkit.sources.tables import read_table
+from streamkit.sources.tables import read_table, stream_table
+from streamkit.streaming.functions import run_cogroup
 
 
 def work_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -72,3 +73,16 @@ def cogroup_apply_udf(spark: SparkSession, base: str) -> DataFrame:
     return cogroup_apply(hours, produced, ["employee"], "arrived", "30 seconds", ratio_cogroup,
                          "employee string, window_start timestamp, hours double, "
                          "produced double, ratio double")
+
+
+def stream_cogroup_apply(spark: SparkSession, base: str, work: str | None = None,
+                         files_per_batch: int | None = None, delay_seconds: float = 3600.0) -> DataFrame:
+    """The hours and production streams of each employee and 30-second window, co-grouped in Python."""
+    def stream(name: str) -> DataFrame:
+        lines = stream_table(spark, base, "work_lines", files_per_batch).filter(F.col("stream") == name)
+        return parse_delimited(lines.select("arrived", "value"), WORK_LINE)
+
+    return run_cogroup(stream("hours"), stream("produced"), ["employee"], "arrived", "30 seconds", ratio_cogroup,
+                       "employee string, window_start timestamp, hours double, produced double, ratio double",
+                       work or job_dir(spark, "stream_cogroup_apply"), delay_seconds
+                       ).select("employee", "window_start", "ratio")

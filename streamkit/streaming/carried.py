@@ -19,8 +19,9 @@ from streamkit.operators.markers import Segments, mark_segments, marker_word_cou
 from streamkit.operators.running import AGGREGATES, combine_totals, running_aggregate
 from streamkit.streaming.runner import available_now, run_until_drained
 
-# step(batch, previous_state or None) -> (output, new_state)
-Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
+# step(batch, previous_state or None) -> (output, new_state). Where the new state follows from the
+# output, it may be a function of it, so that a costly output is computed once.
+Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame | Callable[[DataFrame], DataFrame]]]
 
 
 def previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
@@ -28,6 +29,12 @@ def previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFr
     return spark.read.parquet(f"{state_dir}/batch_id={batch_id - 1}") if batch_id else None
 
 
+def last_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The state that the last batch left."""
+    states = spark.read.parquet(state_dir)
+    return states.filter(F.col("batch_id") == states.agg(F.max("batch_id")).first()[0]).drop("batch_id")
+
+
 def _check_order(batch: DataFrame, order: str, path: str, batch_id: int) -> None:
     """Fail if ``batch`` has rows that belong before those of an earlier batch."""
     spark = batch.sparkSession
@@ -45,7 +52,8 @@ def run_carried(stream: DataFrame, step: Step, out_dir: str, state_dir: str, che
                 order: str | None = None) -> int:
     """Run ``stream`` until drained, applying ``step`` to each micro-batch.
 
-    Output goes to ``out_dir/batch_id=N`` (or through ``sink``), new state to
+    Output goes to ``out_dir/batch_id=N`` (or through ``sink``, for steps that give their state
+    as a table), new state to
     ``state_dir/batch_id=N``; both overwrite on replay. Failures restart the query
     from its checkpoint after ``delay_seconds``, at most ``retries`` times. With
     ``order``, a batch may have its rows in any order, but a row below one of an earlier
@@ -59,11 +67,14 @@ def run_carried(stream: DataFrame, step: Step, out_dir: str, state_dir: str, che
             if order:
                 _check_order(batch, order, f"{state_dir}-order", batch_id)
             out, state = step(batch, previous_state(spark, state_dir, batch_id))
+            written = f"{out_dir}/batch_id={batch_id}"
+            if sink is None:
+                out.write.mode("overwrite").parquet(written)
+            if callable(state):
+                state = state(spark.read.schema(out.schema).parquet(written))
             state.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
             if sink is not None:
                 sink(out, batch_id)
-            else:
-                out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -72,50 +83,6 @@ def run_carried(stream: DataFrame, step: Step, out_dir: str, state_dir: str, che
                              delay_seconds=delay_seconds)
 
 
-def window_total_step(keys: list[str], value: str, time: str, size: str, delay_seconds: float) -> Step:
-    """Row count and sum of ``value`` for each key and window of ``size``.
-
-    State: the open windows with what they hold so far, and the latest ``time`` seen. A
-    window is put out once that time is ``delay_seconds`` past its end. Rows for a window
-    that is out already come as rows of their own, marked ``late``.
-    """
-    group = [*keys, "window_start", "window_end"]
-
-    def step(batch: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        new = (batch.filter(F.col(time).isNotNull()).groupBy(*keys, F.window(time, size).alias("_w"))
-               .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(value).cast("long")).alias("total"))
-               .select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                       "rows", "total"))
-        seen = batch.agg(F.max(time)).first()[0]
-        before = state.agg(F.max("seen")).first()[0] if state is not None else None
-        latest = max((t for t in (seen, before) if t is not None), default=None)
-        delay = F.make_dt_interval(secs=F.lit(delay_seconds))
-        late = F.coalesce(F.col("window_end") <= F.lit(before).cast("timestamp") - delay, F.lit(False))
-        kept = new.filter(~late)
-        if state is not None:
-            kept = kept.unionByName(state.filter(F.col("window_start").isNotNull()).drop("seen"))
-        sums = kept.groupBy(*group).agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-        done = F.coalesce(F.col("window_end") <= F.lit(latest).cast("timestamp") - delay, F.lit(False))
-        out = (sums.filter(done).withColumn("late", F.lit(False))
-               .unionByName(new.filter(late).withColumn("late", F.lit(True))))
-        clock = batch.sparkSession.range(1).select(
-            *(F.lit(None).cast(sums.schema[c].dataType).alias(c) for c in sums.columns),
-            F.lit(latest).cast("timestamp").alias("seen"))
-        open_windows = sums.filter(~done).withColumn("seen", F.lit(latest).cast("timestamp"))
-        return out, open_windows.unionByName(clock)
-
-    return step
-
-
-def window_totals(spark: SparkSession, out_dir: str, state_dir: str) -> DataFrame:
-    """Windows put out so far, and the open ones as of the last batch, each with ``late``."""
-    done = spark.read.parquet(out_dir)
-    states = spark.read.parquet(state_dir)
-    last = states.agg(F.max("batch_id")).first()[0]
-    left = states.filter((F.col("batch_id") == last) & F.col("window_start").isNotNull())
-    return done.drop("batch_id").unionByName(left.drop("seen", "batch_id").withColumn("late", F.lit(False)))
-
-
 FEED = "_feed"
 
 

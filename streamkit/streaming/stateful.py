@@ -1,9 +1,4 @@
-"""Keyed state in the state store: per-key marker counts over a stream.
-
-State lives in the query's state store and is checkpointed with every
-micro-batch; within a batch each key's rows are sorted by ``seq``, so a feed
-replayed in arrival order gives the batch operators' results.
-"""
+"""Per-key marker counts over a stream, as a processor with state."""
 
 from __future__ import annotations
 
@@ -13,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import normalize
-from streamkit.operators.udf import KeyedProcessor, stateful_flat_map
+from streamkit.streaming.functions import KeyedProcessor, run_processor
 
 
 class MarkerCountProcessor(KeyedProcessor):
@@ -48,16 +43,9 @@ class MarkerCountProcessor(KeyedProcessor):
         return out, (int(before[-1] - reached[-1]),)
 
 
-def stream_marker_total_count(stream: DataFrame, keys: list[str] | None = None,
-                              value: str = "value", seq: str = "seq",
-                              marker: str = "print") -> DataFrame:
-    """Streaming marker totals per key (or for the whole feed when ``keys`` is empty:
-    one state key, hence one task per micro-batch, like a global counter)."""
-    keys = keys or []
+def stream_marker_total_count(stream: DataFrame, keys: list[str], work: str,
+                              value: str = "value", seq: str = "seq", marker: str = "print") -> DataFrame:
+    """Run ``stream`` until it is drained: per key, the words between markers."""
     words = stream.filter(F.col(value).isNotNull()).select(
         *keys, F.col(seq).alias("seq"), (normalize(value) == marker).alias("is_marker"))
-    if not keys:
-        words = words.withColumn("_feed", F.lit("all"))
-        res = stateful_flat_map(words, ["_feed"], "seq", MarkerCountProcessor(["_feed"]))
-        return res.drop("_feed")
-    return stateful_flat_map(words, keys, "seq", MarkerCountProcessor(keys))
+    return run_processor(words, keys, "seq", MarkerCountProcessor(keys), work)

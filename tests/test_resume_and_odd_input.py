@@ -24,7 +24,7 @@ def _count_rows(low, high):
             for k in range(low, high)]
 
 
-@pytest.mark.parametrize("delay", [0, 3600])
+@pytest.mark.parametrize("delay", ["0 seconds", "1 hour"])
 def test_windows_go_on_after_a_stop(spark, scratch, delay):
     feed, work = f"{scratch}/feed", f"{scratch}/work"
     _write(spark, _count_rows(0, 95), f"{feed}/count_lines.parquet")
@@ -33,7 +33,7 @@ def test_windows_go_on_after_a_stop(spark, scratch, delay):
     got = counts.stream_tumbling_sum_by_course(spark, feed, work, delay).collect()
     expected = counts.tumbling_count_sum_by_course(spark, feed).collect()
     assert {tuple(r) for r in got} == {tuple(r) for r in expected} and len(got) == len(expected)
-    closed = spark.read.parquet(f"{work}/out").filter("NOT late")
+    closed = spark.read.parquet(f"{work}/out")
     assert closed.count() == closed.select("course", "window_start").distinct().count()
 
 
