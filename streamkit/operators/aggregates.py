@@ -8,10 +8,11 @@ are plain ``groupBy`` (partial aggregation before the shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamkit.operators.running import running_aggregate
+from streamkit.session import shared_dir
 
 
 def running_sum(df: DataFrame, keys: list[str], value: str | Column, order: list[str],
@@ -48,3 +49,21 @@ def group_avg(df: DataFrame, keys: list[str], value: str, out: str = "avg") -> D
 def group_sum(df: DataFrame, keys: list[str | Column], value: str, out: str = "total") -> DataFrame:
     """One total per key; keys may be expressions such as ``lower(course)``."""
     return df.groupBy(*keys).agg(F.sum(value).alias(out))
+
+
+def ranking(df: DataFrame, value: str, out: str = "place") -> DataFrame:
+    """Add ``out``: 1 plus the number of rows with a smaller ``value``. Equal values share a place.
+
+    Rows are counted per distinct value, and the counts sorted into ranges. Each range adds up its
+    own; a table of one row per range tells how many rows lie before it. So no task orders all rows.
+    """
+    shared_dir(df.sparkSession)
+    counts = (df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+              .repartitionByRange("_value").select("*", F.spark_partition_id().alias("_range")).checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counts.groupBy("_range").agg(F.sum("_n").alias("_all"))
+              .select("_range", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_before")))
+    within = Window.partitionBy("_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    places = (counts.withColumn("_smaller", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(ranges, "_range")
+              .select("_value", (F.col("_before") + F.col("_smaller") + 1).alias(out)))
+    return df.join(places, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from streamkit.operators import eventtime as et
 from streamkit.operators.parsing import (
-    COUNT_LINE, TIMED_COUNT_LINE, TIMED_LINE, parse_delimited, write_ingest,
+    COUNT_LINE, TIMED_COUNT_LINE, TIMED_LINE, VALID, parse_delimited, write_ingest,
 )
 from streamkit.operators.windows import count_window_sum, session_sum, sliding_sum, tumbling_sum
 from streamkit.plans.sizing import seq_buckets
 from streamkit.session import job_dir
+from streamkit.sinks.files import read_batches
 from streamkit.sources.tables import read_table, stream_table
+from streamkit.streaming.carried import resend_step, run_carried
 from streamkit.streaming.eventtime import exact_window_sums, watermarked_window_sums
 
 WINDOW_MS = 10_000
@@ -153,6 +155,19 @@ def stream_event_time_window_sum_exact(spark: SparkSession, base: str, work: str
                              work or job_dir(spark, "stream_event_time_window_sum_exact"))
 
 
+def stream_drop_resent_lines(spark: SparkSession, base: str, work: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """The enrolment feed without the lines that its source sent again within an hour. Lines
+    without an event time always pass: equal ones may be different enrolments."""
+    work = work or job_dir(spark, "stream_drop_resent_lines")
+    lines = stream_table(spark, base, "count_lines", files_per_batch).select("seq", "arrived", "value")
+    timed = parse_delimited(lines, TIMED_LINE, on_error="quarantine")
+    keyed = timed.select("seq", "arrived", "value", F.when(F.col(VALID), F.col("value")).alias("sent"))
+    run_carried(keyed, resend_step("sent", "seq", "arrived", 3600, 2 * 86_400), f"{work}/out", f"{work}/state",
+                f"{work}/checkpoint", order="seq")
+    return read_batches(spark, f"{work}/out").select("seq", "arrived", "value")
+
+
 def late_row_lag_by_course(spark: SparkSession, base: str,
                            rows_per_bucket: int | None = None) -> DataFrame:
     """Per course, how far behind the watermark its late rows arrive.

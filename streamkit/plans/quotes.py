@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import ieee_divide
+from streamkit.operators.running import running_aggregate
 from streamkit.sources.quotes import successful_polls
 from streamkit.sources.tables import read_table
 
@@ -39,3 +40,23 @@ def quote_daily_bars(spark: SparkSession, base: str) -> DataFrame:
                  F.max("price").alias("high"), F.min("price").alias("low"),
                  F.max_by("price", order).alias("close"), F.max_by("prev_close", order).alias("prev_close"))
             .withColumn("change", ieee_divide(F.col("close") - F.col("prev_close"), F.col("prev_close"))))
+
+
+# A price this far from the previous close raises an alert.
+ALERT_MOVE = 0.05
+
+
+def quote_move_alerts(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+    """An alert whenever a symbol's price has moved 5% or more away from its previous close.
+
+    While the price stays on that side, later polls raise no further alert.
+    """
+    polls = successful_polls(read_table(spark, base, "quote_polls"))
+    move = ieee_divide(F.col("price") - F.col("prev_close"), F.col("prev_close"))
+    side = (F.when(F.isnan("move"), None).when(F.col("move") >= ALERT_MOVE, "up")
+            .when(F.col("move") <= -ALERT_MOVE, "down"))
+    moves = polls.withColumn("move", move).withColumn("side", side).withColumn("_poll", F.struct("poll_no", "side"))
+    before = running_aggregate(moves, ["symbol"], ["poll_no"], {"_before": ("max", "_poll")}, inclusive=False,
+                               rows_per_bucket=rows_per_bucket)
+    new = F.col("side").isNotNull() & ~F.col("side").eqNullSafe(F.col("_before.side"))
+    return before.filter(new).select("symbol", "poll_no", "polled", "side", "price", "move")

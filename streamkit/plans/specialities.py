@@ -80,3 +80,24 @@ def udtf_flat_map_specialities(spark: SparkSession, base: str) -> DataFrame:
     """Speciality items produced by a caller-supplied Python flat-map function."""
     lines = read_table(spark, base, "speciality_lines").select("seq", "value")
     return udtf_flat_map(lines, explode_tutor_line, "seq long, pos int, handle string, item string")
+
+
+def speciality_associations(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of specialities that tutors combine: how many do, and how much more often than chance.
+
+    A tutor's items are made distinct first, so a tutor who sends the same list a thousand times
+    gives each pair once, and pairs are counted within each task before they move.
+    """
+    items = items_of(tutor_lines(spark, base)).select("handle", F.lower("item").alias("item")).filter("item <> ''")
+    tutors = items.groupBy("handle").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    later = F.transform("items", lambda a, i: F.transform(
+        F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))))
+    pairs = (tutors.select(F.inline(F.flatten(later))).groupBy("item_a", "item_b")
+             .agg(F.count(F.lit(1)).alias("tutors")))
+    having = tutors.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("having"))
+    everyone = tutors.agg(F.count(F.lit(1)).alias("everyone"))
+    for side in ("item_a", "item_b"):
+        pairs = pairs.join(having.select(F.col("item").alias(side), F.col("having").alias(f"with_{side}")), side)
+    # One row: the number of tutors.
+    return pairs.join(F.broadcast(everyone)).select("item_a", "item_b", "tutors", (
+        F.col("tutors") * F.col("everyone") / (F.col("with_item_a") * F.col("with_item_b"))).alias("lift"))

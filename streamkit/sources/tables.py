@@ -42,16 +42,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
 
 
+# A micro-batch takes about this much of a feed, so that no batch is the whole of a large one.
+BATCH_BYTES = 256 << 30
+
+
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of feed ``name``: every Parquet file in ``base/name.parquet``
-    (a folder of part files) or the single file ``base/name.parquet``.
+    (a folder of part files) or the single file ``base/name.parquet``. Without
+    ``max_files_per_trigger`` a micro-batch takes files of up to :data:`BATCH_BYTES`.
     """
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if is_folder(spark, path):
         df = reader.parquet(path)
     else:

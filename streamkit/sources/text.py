@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from streamkit.operators.parsing import Layout, parse_delimited
 
 
-def text_scan(spark: SparkSession, path: str, seq: str = "seq") -> DataFrame:
+def text_scan(spark: SparkSession, path: str, seq: str = "seq", line_end: str | None = None) -> DataFrame:
     """Bounded read of text files under ``path``: ``seq, value``, one row per line.
 
     ``seq`` numbers lines 0, 1, ... in (file path, position) order. Rows keep the
     scan's partitioning; only the one-row-per-split table is gathered for the prefix.
+    Lines end at ``line_end``, by default at a line feed, a carriage return or both.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep=line_end).select(
         "value", F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"))

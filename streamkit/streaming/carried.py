@@ -265,3 +265,30 @@ def cumulative_marker_step(keys: list[str] | None = None, value: str = "value",
         return merged, state
 
     return step
+
+
+def resend_step(key: str, order: str, time: str, within_seconds: float, forget_seconds: float) -> Step:
+    """Pass on rows, but not those that repeat a row sent shortly before.
+
+    A row is dropped if the last earlier row with the same ``key`` came at most ``within_seconds``
+    before it; rows with a null key always pass. State: when each key was last seen. Keys are forgotten
+    ``forget_seconds`` after the latest ``time`` of all, so rows must not lag behind by more than that.
+    """
+    def step(batch: DataFrame, prev: DataFrame | None):
+        # The digest stands for the key, whatever its length.
+        digest = F.unhex(F.sha2(F.col(key).cast("string"), 256))
+        rows = batch.withColumn("_key", digest).withColumn("_seen", F.struct(order, F.col(time).alias("_at")))
+        keyed = rows.filter(F.col("_key").isNotNull())
+        both = keyed if prev is None else keyed.unionByName(
+            prev.withColumn(order, F.col("_seen")[order]), allowMissingColumns=True)
+        marked = running_aggregate(both.withColumn("_new", F.col(time).isNotNull()), ["_key"], [order],
+                                   {"_last": ("max", "_seen")}, inclusive=False)
+        gap = F.unix_micros(time) - F.unix_micros("_last._at")
+        passed = marked.filter("_new").filter(F.coalesce(gap > int(within_seconds * 1_000_000), F.lit(True)))
+        out = passed.select(*batch.columns).unionByName(rows.filter(F.col("_key").isNull()).select(*batch.columns))
+        last = both.groupBy("_key").agg(F.max("_seen").alias("_seen"))
+        latest = last.agg(F.max(F.unix_micros("_seen._at"))).first()[0]
+        recent = F.unix_micros("_seen._at") >= F.lit(latest) - int(forget_seconds * 1_000_000)
+        return out, last.filter(recent)
+
+    return step

@@ -87,6 +87,10 @@ JOBS = {
     "hourly_area_report": reports.hourly_area_report,
     "course_activity_report": reports.course_activity_report,
     "course_record_history": reports.course_record_history,
+    "runner_ranking": laps.runner_ranking,
+    "speciality_associations": specialities.speciality_associations,
+    "quote_move_alerts": quotes.quote_move_alerts,
+    "stream_drop_resent_lines": counts.stream_drop_resent_lines,
     "ingest_reject_summary": quality.ingest_reject_summary,
 }
 

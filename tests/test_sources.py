@@ -84,3 +84,22 @@ def test_quote_source_batch_and_stream(spark, scratch):
     got = spark.read.parquet(f"{scratch}/q").select("symbol", "poll_no", "price", "prev_close")
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     assert got.groupBy("symbol", "poll_no").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_lines_end_at_line_feeds_alone(spark, scratch):
+    """Numbers run on over files, whatever pieces they are read in."""
+    import os
+
+    from streamkit.sources.text import text_scan
+
+    os.mkdir(f"{scratch}/feed")
+    for name, text in (("a", "b\n\na\r\n"), ("b", "b\rb\n c\n"), ("c", "")):
+        with open(f"{scratch}/feed/{name}.txt", "w", newline="") as file:
+            file.write(text)
+    expected = ["b", "", "a\r", "b\rb", " c"]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for pieces in (size, "3b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", pieces)
+        found = text_scan(spark, f"{scratch}/feed", "line_no", "\n").orderBy("line_no").collect()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        assert [tuple(row) for row in found] == list(enumerate(expected))

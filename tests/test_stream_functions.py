@@ -201,3 +201,13 @@ def test_marker_processor_goes_on_after_a_stop(spark, scratch):
         _feed(spark, scratch, "text_lines", [part], CHAT_SCHEMA)
         found = chat.stateful_flat_map_udf(spark, scratch, f"{scratch}/work").collect()
     assert diff(found, chat.marker_total_count_by_channel(spark, scratch).collect()) == ""
+
+
+def test_resent_lines_over_any_cut(spark, scratch):
+    minutes = [0, 50, 100, 180, 181, 182, 183, 184]
+    values = ["a,1,5"] * 4 + ["a,1", "a,1", "", "A,1,5"]
+    rows = [(k, at(60 * m), v) for k, (m, v) in enumerate(zip(minutes, values))]
+    for part in _cut(rows, 1, 2, 5):
+        _feed(spark, scratch, "count_lines", [part])
+        found = counts.stream_drop_resent_lines(spark, scratch, f"{scratch}/work").collect()
+    assert sorted(row.seq for row in found) == [0, 3, 4, 5, 6, 7]

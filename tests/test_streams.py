@@ -243,10 +243,36 @@ def test_rolling_files_respect_the_size_cap(spark, scratch):
     stream = chat.word_tokens(stream_table(spark, base, "text_lines"))
     cap = 65536
     rolling_text_files(stream, "rendered", f"{scratch}/out", f"{scratch}/ckpt", max_bytes=cap)
-    files = [f for f in glob.glob(f"{scratch}/out/batch_id=*/part-*") if os.path.getsize(f) > 0]
+    files = [f for f in glob.glob(f"{scratch}/out/batch_id=*/file=*/part-*") if os.path.getsize(f) > 0]
     longest = max(len(line.encode()) for f in files for line in open(f, encoding="utf-8"))
     # A file exceeds the cap only when a single line does.
     assert len(files) > 1 and max(os.path.getsize(f) for f in files) <= max(cap, longest)
     lines = spark.read.text(f"{scratch}/out").select("value").collect()
     want = chat.word_tokens(chat.chat_lines(spark, base)).select("rendered").collect()
     assert diff(lines, want) == ""
+
+
+def test_one_long_line_does_not_multiply_the_files(spark, scratch):
+    import glob
+    import os
+
+    from streamkit.sinks.files import rolling_text_files
+
+    lines = [("x" * 1_000_000 if k == 500 else f"line {k}",) for k in range(1000)]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("value string").parquet(f"{scratch}/in")
+    rolling_text_files(stream, "value", f"{scratch}/out", f"{scratch}/ckpt", max_bytes=4000)
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{scratch}/out/*/*/part-*")]
+    assert len(sizes) == 5 and sorted(sizes)[-2] <= 4000
+    assert sorted(spark.read.text(f"{scratch}/out").select("value").collect()) == sorted(lines)
+
+
+def test_a_running_sink_can_be_watched_and_stopped(spark, scratch):
+    from streamkit.sinks.files import rolling_text_files
+
+    spark.createDataFrame([("a",)], "value string").write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("value string").parquet(f"{scratch}/in")
+    query = rolling_text_files(stream, "value", f"{scratch}/out", f"{scratch}/ckpt", once=False)
+    query.processAllAvailable()
+    assert query.isActive and spark.read.text(f"{scratch}/out").count() == 1
+    query.stop()
