@@ -28,6 +28,7 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # broadcast up to this many rows (a few MB) and joined by shuffle beyond.
 MAX_BROADCAST_BUCKETS = 100_000
 BUCKET = "_bucket"
+KEY = "_key_of_bucket"
 
 # Aggregates a running frame may use, by name.
 AGGREGATES = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
@@ -61,12 +62,21 @@ def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = No
     One aggregate over a single column; three numbers reach the driver. Pass the
     cheapest DataFrame that has the order column (the raw scan, not a parsed or
     derived one), since the aggregate recomputes everything upstream of it.
+
+    Where more than one bucket is needed, a second one finds the range of the middle 98% of
+    rows, which sets the width. A few stray order values then can't stretch the buckets until one
+    holds nearly everything; they go to the first and last bucket.
     """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return 0, 1, 1
-    return buckets_for(int(stats["lo"]), int(stats["hi"]), int(stats["n"]), rows_per_bucket)
+    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    if n > (rows_per_bucket or DEFAULT_ROWS_PER_BUCKET):
+        low, high = df.agg(F.percentile_approx(order_col, [0.01, 0.99], 10_000)).first()[0]
+        margin = (int(high) - int(low)) // 49
+        lo, hi = max(lo, int(low) - margin), min(hi, int(high) + margin)
+    return buckets_for(lo, hi, n, rows_per_bucket)
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
@@ -85,40 +95,29 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
         if func not in AGGREGATES:
             raise ValueError(f"unsupported running aggregate {func!r}")
     lo, width, n_buckets = buckets or plan_buckets(df, order[0], rows_per_bucket)
-    work = df.withColumn(BUCKET, F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)).cast("long"))
     end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    local_w = within.rowsBetween(Window.unboundedPreceding, end)
     exprs = {name: (func, F.col(c) if isinstance(c, str) else c) for name, (func, c) in aggs.items()}
-    cols = [AGGREGATES[func](c).over(local_w).alias(f"_l_{name}") for name, (func, c) in exprs.items()]
-    if n_buckets > 1 and not inclusive:
-        # Bucket totals need the inclusive frame as well; same window, same sort.
-        full_w = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols += [AGGREGATES[func](c).over(full_w).alias(f"_i_{name}") for name, (func, c) in exprs.items()]
-    local = work.select("*", *cols)
     if n_buckets <= 1:
-        return local.select(*df.columns, *[
-            (combine_totals(func, F.lit(None), F.col(f"_l_{name}")) if func == "count"
-             else F.col(f"_l_{name}")).alias(name) for name, (func, _) in exprs.items()])
-    # A bucket's total is the inclusive running value at its last row. Grouping by
-    # (keys, bucket) reuses the window's partitioning, so the data is scanned and
-    # shuffled once; only the small totals table moves again.
-    full = "_l_" if inclusive else "_i_"
-    last = F.struct(*order)
-    totals = local.groupBy(*keys, BUCKET).agg(
-        *[F.max_by(F.col(f"{full}{name}"), last).alias(f"_t_{name}") for name in exprs])
-    carry_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], F.col(BUCKET).alias("_k_b"),
-        *[_CARRY[func](F.col(f"_t_{name}")).over(carry_w).alias(f"_c_{name}")
-          for name, (func, _) in exprs.items()])
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return df.select("*", *[AGGREGATES[func](c).over(frame).alias(name) for name, (func, c) in exprs.items()])
+    bucket = F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)).cast("long")
+    # A struct of the keys is never null, so the carry joins on plain equality: its rows come to where
+    # the window has put the others, which are not shuffled again.
+    work = df.select("*", F.struct(*keys).alias(KEY) if keys else F.lit(0).alias(KEY),
+                     F.greatest(F.lit(0), F.least(bucket, F.lit(n_buckets - 1))).alias(BUCKET))
+    within = Window.partitionBy(KEY, BUCKET).orderBy(*order)
+    frame = within.rowsBetween(Window.unboundedPreceding, end)
+    cols = [AGGREGATES[func](c).over(frame).alias(f"_l_{name}") for name, (func, c) in exprs.items()]
+    local = work.select("*", *cols)
+    # Totals are added up before they move, so the rows themselves are shuffled only once, for the window.
+    totals = work.groupBy(KEY, BUCKET).agg(*[AGGREGATES[func](c).alias(f"_t_{name}") for name, (func, c) in exprs.items()])
+    carry_w = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(KEY, BUCKET, *[
+        _CARRY[func](F.col(f"_t_{name}")).over(carry_w).alias(f"_c_{name}") for name, (func, _) in exprs.items()])
     if not keys and n_buckets <= MAX_BROADCAST_BUCKETS:
         # One row per bucket: its size is known from the plan above.
         carry = F.broadcast(carry)
-    cond = F.col(BUCKET) == F.col("_k_b")
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{i}"))
-    joined = local.join(carry, cond, "left")
+    joined = local.join(carry, [KEY, BUCKET], "left")
     return joined.select(*df.columns, *[
         combine_totals(func, F.col(f"_c_{name}"), F.col(f"_l_{name}")).alias(name)
         for name, (func, _) in exprs.items()])

@@ -20,18 +20,21 @@ def _utc_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# A table of at most this many splits (about 1 GB) may be spread over more cores.
+SMALL_SPLITS = 8
+
+
 def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Bounded read of feed ``name`` under ``base``.
 
-    A feed stored in fewer splits than the cluster has cores (one small file with
-    a single row group) would be parsed by a few tasks; with ``spread`` it is
-    hash-partitioned on its first column over all cores first. A large feed
-    already has more splits than cores and is read as it is.
+    A small feed (one file with a single row group, say) would be parsed by a few tasks;
+    with ``spread`` it is hash-partitioned on its first column over all cores first. A feed of
+    more than :data:`SMALL_SPLITS` splits is read as it is, never shuffled.
     """
     df = _utc_timestamps(spark.read.parquet(table_path(base, name)))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() < min(cores, SMALL_SPLITS + 1):
             df = df.repartition(cores, df.columns[0])
     return df
 

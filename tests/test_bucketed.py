@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from streamkit.operators.running import plan_buckets, running_aggregate
 from streamkit.plans import chat, counts, courses, laps, signups, specialities
 from streamkit.plans.sql import expected_sql
 
@@ -41,3 +44,26 @@ def test_many_buckets_match_sql(spark, name):
     base = data_dir("sf0.01")
     got = JOBS[name](spark, base, **SMALL_BUCKETS).collect()
     assert diff(got, duck(base, expected_sql()[name])) == ""
+
+
+def test_rows_are_shuffled_once(spark):
+    """Besides them only totals move: what each task has added up, and the carry made of them."""
+    rows = spark.range(1000).selectExpr("id AS seq", "nullif(id % 3, 0) AS key", "id AS x", "repeat('y', 9) AS wide")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        summed = running_aggregate(rows, ["key"], ["seq"], {"total": ("sum", "x")}, rows_per_bucket=100)
+        plan = summed._jdf.queryExecution().executedPlan().toString().splitlines()
+        found = {row.seq: row.total for row in summed.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the rows, one for the tasks' totals, two that bring the carry into order and to the rows.
+    assert sum("Exchange" in line for line in plan) == 4
+    assert found == {k: sum(range(k % 3, k + 1, 3)) for k in range(1000)}
+
+
+def test_a_stray_order_value_leaves_the_buckets_even(spark):
+    rows = spark.range(100_000).select(F.when(F.col("id") == 5, 10 ** 15).otherwise(F.col("id")).alias("seq"))
+    low, width, n = plan_buckets(rows, "seq", 1000)
+    sizes = rows.groupBy(F.greatest(F.lit(0), F.least(F.floor((F.col("seq") - low) / width), F.lit(n - 1)))).count()
+    assert n > 90 and sizes.agg(F.max("count")).first()[0] < 2100
