@@ -1,48 +1,136 @@
 """Repeated passages removed by aligning documents line by line.
 
-Documents overlap where they share lines. Long lines are cut at sentence ends, so that a
-passage is found wherever it stands, also in the middle of a paragraph. A passage is made
-of runs of lines that just reach the least number of words, and each run links its
-documents to the first one that has it. So every repeated passage is found, whichever
-documents share it and in whatever order, and a common one costs as much as any other.
-Long lines are also compared by parts that begin at words chosen by their hashes, which
-finds passages without a whole sentence. What is shared is deleted from the later documents.
+Documents overlap where they share rare lines. Each document is linked to the first one that
+has such a line, and the two are aligned by patience diff: lines that occur once in both are
+anchors, the longest run of anchors in the same order is kept, and the stretches between them are
+aligned in the same way. Aligned blocks are deleted from the later document, and what is
+left is aligned again until no block is found, so passages may have changed places.
+
+A line ends at a line break or a sentence end. Long ones are cut further, at words that
+their neighbours' hashes choose, so a passage is cut alike wherever it begins. Common lines link
+nothing by themselves. Several in a row do, so that a passage that very many documents share
+is found, and a notice that they share is left.
 """
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, count
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from streamkit.llm.inputs import text_or_empty
 
 MIN_BLOCK_WORDS = 5
-NO_ID = 2**62  # texts without an id come after this, told apart by their hash
-PART_WORDS = 16  # least words of a repeated part of a line
+RARE = 50           # a line that more documents have is common
+PASSAGE_WORDS = 24  # two or more common lines in a row link documents if they have this many words
+CHANCE = 8          # fewer equal words beside a block may be chance
+LONG_LINE = 24      # words
 AROUND = 6
+NO_ID = 2**62       # texts without an id come after this, told apart by their hash
+TEXT_BYTES = 1 << 20    # cut at a time
 _KEY = ["_doc", "_copy"]
-# Lines end at a line break, or behind a letter and a full stop, question or exclamation mark,
-# with quotes or brackets that close there, or at the marks of scripts that have their own.
-# Each form begins with a character of its own, which lets the search skip all others.
-_LINE_END = re.compile("|".join([
-    r"\n", *(rf"\{mark}(?<=[^\W\d_].)[\"'”’»)\]]*[^\S\n]+" for mark in ".!?"), *"。！？।॥؟۔።။។"]))
-_WORD = re.compile(r"\S+")
 
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_CLOSERS = np.isin(np.arange(256), [*b")]\"'"])
+_STOPS = np.isin(np.arange(256), [*b".!?"])
+_INNER = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+# Sentence marks of scripts that need no white space behind them.
+_MARKS = [mark.encode() for mark in "。！？।॥؟۔။។"]
+# Random odd factors for the bytes of a word, and for places in a word or line.
+_random = np.random.default_rng(7)
+_BYTES = np.where(_SPACE, 0, _random.integers(2**63, size=256) * 2 + 1).astype(np.uint64)
+_PLACES = (_random.integers(2**63, size=1 << 13) * 2 + 1).astype(np.uint64)
+
+
+def _ordered_sum(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``values`` that depends on their order."""
+    sizes = np.diff(np.append(starts, len(values)))
+    place = np.arange(len(values)) - np.repeat(starts, sizes)
+    total = np.add.reduceat(values * _PLACES[place & (len(_PLACES) - 1)], starts)
+    return (total ^ (total >> np.uint64(29))) * _PLACES[0]
+
+
+@dataclass
+class Lines:
+    """Texts cut into words and lines. ``text_lines`` has each text's first line, then their number."""
+
+    start: np.ndarray       # of each word, in bytes from the first text on
+    end: np.ndarray
+    words: np.ndarray       # hashes
+    breaks: np.ndarray      # whether a line break follows the word
+    first: np.ndarray       # each line's first word, then the number of words
+    lines: np.ndarray       # hashes
+    text_lines: np.ndarray
 
-def text_lines(text: str) -> list[str]:
-    """``text`` cut into lines and sentences, each with the white space that ends it."""
-    ends = [0, *(found.end() for found in _LINE_END.finditer(text)), len(text)]
-    return [text[a:b] for a, b in zip(ends, ends[1:]) if a < b]
+
+def cut_texts(texts: pa.Array) -> Lines:
+    """Words and lines of UTF-8 ``texts``. White space between words does not count."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    space = _SPACE[data]
+    stop = np.zeros(len(data) + 1, bool)        # a word can't go on over these places
+    stop[offsets] = True
+    marked = np.zeros(len(data) + 1, bool)
+    if (data > 0xD7).any():
+        for mark in _MARKS:
+            hit = np.ones(max(len(data) - len(mark) + 1, 0), bool)
+            for k, byte in enumerate(mark):
+                hit &= data[k:k + len(hit)] == byte
+            marked[len(mark):len(mark) + len(hit)] |= hit
+    stop |= marked
+    start = np.flatnonzero(~space & (np.append(True, space[:-1])[:len(data)] | stop[:-1]))
+    end = np.flatnonzero(~space & (np.append(space[1:], True)[:len(data)] | stop[1:])) + 1
+    if not len(start):
+        none = np.zeros(0, np.uint64)
+        return Lines(start, end, none, np.zeros(0, bool), np.zeros(1, np.int64), none, np.zeros(len(texts) + 1, np.int64))
+    words = _ordered_sum(_BYTES[data[start[0]:]], start - start[0])
+    text = np.searchsorted(offsets, start, side="right") - 1
+    newlines = np.append(0, np.cumsum(data == 10))
+    breaks = newlines[np.append(start[1:], len(data))] > newlines[end]
+    # The last character, without quotes and brackets that close behind it.
+    last = end - 1
+    for _ in range(2):
+        wide = (data[last] == 0x9D) | (data[last] == 0x99)
+        wide &= (last - start > 2) & (data[last - 1] == 0x80) & (data[last - 2] == 0xE2)
+        last = last - np.where(wide, 3, (_CLOSERS[data[last]] & (last > start)).astype(np.int64))
+    ends = breaks | marked[end] | (_STOPS[data[last]] & (last > start) & _INNER[data[last - 1]])
+    ends[:-1] |= text[1:] != text[:-1]
+    first = np.append(0, np.flatnonzero(ends[:-1]) + 1)
+    sizes = np.diff(np.append(first, len(words)))
+    if sizes.max() > LONG_LINE:
+        line = np.repeat(np.arange(len(first)), sizes)
+        inner = len(words) - 2 * AROUND
+        own = words[AROUND:AROUND + inner]
+        least = (line[:inner] == line[2 * AROUND:]) & (sizes[line[AROUND:AROUND + inner]] > LONG_LINE)
+        for k in range(AROUND):
+            least &= (own < words[k:k + inner]) & (own <= words[k + AROUND + 1:k + AROUND + 1 + inner])
+        first = np.union1d(first, np.flatnonzero(least) + AROUND)
+    return Lines(start, end, words, breaks, np.append(first, len(words)), _ordered_sum(words, first),
+                 np.searchsorted(text[first], np.arange(len(texts) + 1)))
+
+
+def line_runs(cut: Lines, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest run of lines from each line on that has ``least`` words, within its text: its
+    first line, the one behind it, and a hash."""
+    text_end = np.repeat(cut.text_lines[1:], np.diff(cut.text_lines))
+    begin = np.arange(len(cut.lines))
+    stop = np.searchsorted(cut.first, cut.first[:-1] + least)
+    begin, stop = begin[stop <= text_end], stop[stop <= text_end]
+    total = np.zeros(len(begin), np.uint64)
+    for k in range(int((stop - begin).max(initial=0))):
+        inside = begin + k < stop
+        total[inside] += cut.lines[begin[inside] + k] * _PLACES[k]
+    return begin, stop, total
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -85,125 +173,173 @@ def patience(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def line_runs(words: list[int], min_words: int) -> Iterator[tuple[int, int]]:
-    """Starts and ends of the shortest runs of ``min_words`` words from each line on, and up
-    to each line. Those within a longer run cover all its lines."""
-    start = total = 0
-    for end, n in enumerate(words, 1):
-        total += n
-        if start and total < min_words:
-            yield start - 1, end
-        while total >= min_words:
-            yield start, end
-            total -= words[start]
-            start += 1
-
-
-def _hashed_runs(text: str, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """Hash, start and end of each shortest run among the lines of ``text`` that are not blank."""
-    lines = [*filter(None, map(str.strip, text_lines(text)))]
-    for start, end in line_runs([len(line.split()) for line in lines], min_words):
-        yield xxhash.xxh3_64_intdigest(lines[start] if end == start + 1 else "\n".join(lines[start:end])), start, end
-
-
-def _hashed_parts(text: str) -> Iterator[tuple[int, int, int]]:
-    """Hash, first word and end of parts of long lines. A part begins at a word whose hash is
-    the least among its neighbours in the line, so copies have the same parts wherever they
-    begin. It has ``PART_WORDS`` words, or if the next part begins later, also reaches up to that."""
-    lines = [line.split() for line in text.split("\n")]
-    words = [*chain.from_iterable(lines)]
-    inner = len(words) - 2 * AROUND
-    if inner <= 0:
-        return
-    marks = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    line_ends = np.repeat(np.cumsum(sizes), sizes)
-    least, own = line_ends[:inner] == line_ends[2 * AROUND:], marks[AROUND:AROUND + inner]
-    for k in range(AROUND):
-        least &= (own < marks[k:k + inner]) & (own <= marks[k + AROUND + 1:k + AROUND + 1 + inner])
-    starts = np.flatnonzero(least) + AROUND
-    nexts = np.minimum(np.r_[starts[1:], len(words)], line_ends[starts])
-    for start, after in zip(starts.tolist(), nexts.tolist()):
-        for end in {start + PART_WORDS, max(after, start + PART_WORDS)}:
-            if end <= len(words):
-                yield xxhash.xxh3_64_intdigest(" ".join(words[start:end])), start, end
-
-
-def _list_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct shortest run, or part of a line, of a document."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of about TEXT_BYTES of ``_text``, or one longer text."""
     for batch in batches:
-        found = [{run for run, *_ in chain(_hashed_runs(text, min_words), _hashed_parts(text))}
-                 for text in batch.column("_text").to_pylist()]
-        row = pa.array(np.repeat(np.arange(batch.num_rows), np.array([*map(len, found)], np.int64)))
-        hashes = np.fromiter(chain.from_iterable(found), np.uint64, len(row))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), *(batch.column(c).take(row) for c in _KEY)], ["run", *_KEY])
-
-
-def _without(text: str, repeated: set[int], min_words: int) -> tuple[str, int]:
-    """``text`` without its ``repeated`` runs and parts, and how many whole lines that took."""
-    gone = np.zeros(len(text), bool)
-    if parts := [(start, end) for part, start, end in _hashed_parts(text) if part in repeated]:
-        words = [found.span() for found in _WORD.finditer(text)]
-        for start, end in parts:
-            gone[words[start][0]:words[end - 1][1]] = True
-    lines = {place for run, start, end in _hashed_runs(text, min_words) if run in repeated for place in range(start, end)}
-    number, removed, at = count(), 0, 0  # number: of the lines that are not blank
-    for line in text_lines(text):
-        if not line.isspace():
-            first = at + len(line) - len(line.lstrip())
-            if next(number) in lines or gone[first:at + len(line.rstrip())].all():
-                gone[at:at + len(line)] = True
-                removed += 1
-        at += len(line)
-    edges = np.flatnonzero(np.diff(np.r_[True, gone, True])).tolist()
-    kept = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-    return kept if text.endswith("\n") else kept.removesuffix("\n"), removed
-
-
-def _delete(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, counts = [], []
-        for text, runs in zip(batch.column("_text"), batch.column("_runs")):
-            text, removed = text.as_py(), 0
-            if runs.is_valid:
-                text, removed = _without(text, set(runs.values.to_numpy().view(np.uint64).tolist()), min_words)
-            texts.append(text)
-            counts.append(removed)
+        ends = np.cumsum(pc.binary_length(batch["_text"]).to_numpy().astype(np.int64))
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + TEXT_BYTES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def _list_links(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """What can link a text to others, each once: its lines (short ones with those that follow), and
+    runs of at least two lines that make a passage. The latter have odd hashes."""
+    for batch in _parts(batches):
+        cut = cut_texts(batch["_text"])
+        text = np.repeat(np.arange(len(batch)), np.diff(cut.text_lines))
+        begin, _, short = line_runs(cut, min_words)
+        start, stop, long = line_runs(cut, max(min_words, PASSAGE_WORDS))
+        several = stop - start > 1
+        row = np.concatenate([text[begin], text[start[several]]])
+        link = np.concatenate([short & ~np.uint64(1), long[several] | np.uint64(1)])
+        order = np.lexsort((link, row))
+        row, link = row[order], link[order]
+        new = np.append(True, (row[1:] != row[:-1]) | (link[1:] != link[:-1]))[:len(row)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("_row"), pa.array(texts, pa.string()), pa.array(counts, pa.int32()),
-             batch.column("_partners")], ["_row", "text", "removed_lines", "repeats_of"])
+            [pa.array(link[new].view(np.int64)), *(batch[c].take(pa.array(row[new])) for c in _KEY)], ["link", *_KEY])
+
+
+def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words ``a`` and ``b`` have in common at their start; few count as none."""
+    n, size = 0, 64
+    while True:
+        x, y = a[n:n + size], b[n:n + size]
+        m = min(len(x), len(y))
+        same = x[:m] == y[:m]
+        if not same.all() or m < size:
+            n += m if same.all() else int(same.argmin())
+            return n if n >= CHANCE else 0
+        n += size
+
+
+class Text:
+    """One of the texts of ``cut``: its words and lines, and which words are ``gone``."""
+
+    def __init__(self, cut: Lines, number: int, data: pa.Scalar):
+        low, high = cut.text_lines[number:number + 2]
+        a, b = cut.first[low], cut.first[high]
+        self.data = data
+        self.first = cut.first[low:high + 1] - a
+        self.lines, self.words = cut.lines[low:high], cut.words[a:b]
+        self.start, self.end, self.breaks = cut.start[a:b], cut.end[a:b], cut.breaks[a:b]
+        self.gone = np.zeros(b - a, bool)
+
+    def remove_shared(self, other: Text, min_words: int) -> bool:
+        """Mark the blocks that ``other`` has too, and say whether there were any."""
+        found = False
+        left = ~np.logical_or.reduceat(self.gone, self.first[:-1]) if len(self.lines) else np.zeros(0, bool)
+        shared = np.isin(self.lines, other.lines)
+        left &= shared
+        # A block may grow up to the next line that both have: that is aligned by itself.
+        limits = np.flatnonzero(shared)
+        theirs = np.flatnonzero(np.isin(other.lines, self.lines[left]))
+        while left.any():
+            mine = np.flatnonzero(left)
+            pairs = patience(self.lines[mine].tolist(), other.lines[theirs].tolist())
+            if not pairs:
+                break
+            i, j = mine[[a for a, _ in pairs]], theirs[[b for _, b in pairs]]
+            left[i] = False
+            edges = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
+            for at in np.split(np.arange(len(i)), edges):
+                a, b = self.first[i[at[0]]], self.first[i[at[-1]] + 1]
+                c, d = other.first[j[at[0]]], other.first[j[at[-1]] + 1]
+                before, after = np.searchsorted(limits, (i[at[0]], i[at[-1]] + 1))
+                low = self.first[limits[before - 1] + 1] if before else 0
+                high = self.first[limits[after]] if after < len(limits) else len(self.words)
+                a -= _equal_words(self.words[low:a][::-1], other.words[:c][::-1])
+                b += _equal_words(self.words[b:high], other.words[d:])
+                if b - a >= min_words:
+                    self.gone[a:b] = found = True
+            left &= ~np.logical_or.reduceat(self.gone, self.first[:-1])
+        return found
+
+    def rest(self) -> tuple[str, int]:
+        """The text without the words that are gone, and how many whole lines that took."""
+        text = self.data.as_py()
+        if not self.gone.any():
+            return text.decode(), 0
+        # A line break goes with its line, unless a part of that stays.
+        whole = np.append(0, np.flatnonzero(self.breaks[:-1]) + 1)
+        emptied = np.repeat(np.logical_and.reduceat(self.gone, whole), np.diff(np.append(whole, len(self.gone))))
+        base, kept, at = self.start[0] - (len(text) - len(text.lstrip(b" \t\n\x0b\f\r"))), [], 0
+        for k in np.flatnonzero(self.gone).tolist():
+            start, end = int(self.start[k] - base), int(self.end[k] - base)
+            following = int(self.start[k + 1] - base) if k + 1 < len(self.start) else len(text)
+            if not self.breaks[k]:
+                end = following
+            elif emptied[k]:
+                end = text.index(b"\n", end) + 1
+            kept.append(text[at:start])
+            at = end
+        left = b"".join([*kept, text[at:]])
+        removed = int(np.logical_and.reduceat(self.gone, self.first[:-1]).sum())
+        return (left if text.endswith(b"\n") else left.removesuffix(b"\n")).decode(), removed
+
+
+def _align(batches: Iterator[pa.RecordBatch], min_words: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows come by document: first its own, then the texts of those it is linked to."""
+    key, text, rows, partners = None, None, [], []
+
+    def finish() -> list[dict]:
+        if text is None:
+            return []
+        left, removed = text.rest()
+        return [{"_row": row.as_py(), "text": left, "removed_lines": removed,
+                 "repeats_of": sorted({p for p in partners if p < NO_ID}) if partners else None} for row in rows]
+
+    for batch in _parts(batches):
+        cut, out = cut_texts(batch["_text"]), []
+        keys = zip(*(batch[c].to_pylist() for c in _KEY), batch["_partner"].to_pylist())
+        for number, (doc, copy, partner) in enumerate(keys):
+            if partner is None:
+                if (doc, copy) != key:
+                    out += finish()
+                    key, text, rows, partners = (doc, copy), Text(cut, number, batch["_text"][number]), [], []
+                rows.append(batch["_row"][number])
+            elif text.remove_shared(Text(cut, number, batch["_text"][number]), min_words):
+                partners.append(partner)
+        yield pa.RecordBatch.from_pylist(out, schema)
+    yield pa.RecordBatch.from_pylist(finish(), schema)
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``docs`` with ``text`` freed of blocks that an earlier document has, ``removed_lines``,
     and ``repeats_of``, the ids of the documents that had them.
 
-    Earlier means a smaller ``doc_id``; rows without one come last. Lines are sentences or
-    shorter, and ``removed_lines`` counts those removed whole. Of a passage that begins or ends
-    within one, some words at that end can stay. White space at the ends of lines does not
-    count. Blocks of fewer than ``min_words`` words stay. A null text
-    becomes empty. Equal rows with one id are one document, and none is removed for the
-    other. Input columns named like the two new ones are replaced.
+    Earlier means a smaller ``doc_id``; rows without one come last. Documents are compared if they
+    share a line that at most RARE documents have, or several lines in a row with PASSAGE_WORDS words.
+    So a common sentence on its own stays. A block takes in the words beside it that both documents
+    have, if there are CHANCE or more. ``removed_lines`` counts lines removed whole. White space
+    does not count. Blocks of fewer than ``min_words`` words stay. A null text becomes empty.
+    Equal rows with one id are one document, and none is removed for the other. Input columns
+    named like the two new ones are replaced.
     """
     names = [c for c in docs.columns if c not in ("text", "removed_lines", "repeats_of")]
     keyed = docs.select(
-        F.struct(*names).alias("_row"), text_or_empty().alias("_text"),
+        F.struct(*names).alias("_row"), text_or_empty().cast("binary").alias("_text"),
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).bitwiseAND(F.lit(NO_ID - 1)) + NO_ID).alias("_doc"),
         F.hash(text_or_empty()).alias("_copy"))
     least = max(min_words, 1)
-    # Both uses list the runs anew: kept, they would take about as much room as the texts.
-    runs = keyed.select(*_KEY, "_text").mapInArrow(
-        lambda batches: _list_runs(batches, least), "run bigint, _doc bigint, _copy int")
-    first = (runs.groupBy("run").agg(F.min(F.struct(*_KEY)).alias("_first"), F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") > 1).select("run", "_first"))
-    links = runs.join(first, "run").filter(F.struct(*_KEY) != F.col("_first"))
-    gone = links.groupBy(*_KEY).agg(
-        F.collect_list("run").alias("_runs"),
-        F.array_sort(F.collect_set(F.when(F.col("_first._doc") < NO_ID, F.col("_first._doc")))).alias("_partners"))
+    # Both uses list the links anew: kept, they would take about as much room as the texts.
+    links = keyed.select(*_KEY, "_text").mapInArrow(
+        lambda batches: _list_links(batches, least), "link bigint, _doc bigint, _copy int")
+    first = (links.groupBy("link").agg(F.min(F.struct(*_KEY)).alias("_first"), F.count(F.lit(1)).alias("_n"))
+             .filter((F.col("_n") > 1) & ((F.col("_n") <= RARE) | (F.col("link").bitwiseAND(F.lit(1)) == 1)))
+             .select("link", "_first"))
+    pairs = links.join(first, "link").filter(F.struct(*_KEY) != F.col("_first")).select(*_KEY, "_first").distinct()
+    partners = (pairs.join(keyed.select(F.struct(*_KEY).alias("_first"), "_text"), "_first")
+                .select(*_KEY, F.col("_first._doc").alias("_partner"), "_text"))
+    both = keyed.withColumn("_partner", F.lit(None).cast("long")).unionByName(partners, allowMissingColumns=True)
     schema = T.StructType([
         keyed.schema["_row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.IntegerType()),
         T.StructField("repeats_of", T.ArrayType(T.LongType()))])
-    cleaned = keyed.join(gone, _KEY, "left").select("_row", "_text", "_runs", "_partners").mapInArrow(
-        lambda batches: _delete(batches, least), schema)
+    arrow = to_arrow_schema(schema)
+    cleaned = (both.select(*_KEY, "_partner", "_row", "_text").repartition(*_KEY)
+               .sortWithinPartitions(*_KEY, F.asc_nulls_first("_partner"))
+               .mapInArrow(lambda batches: _align(batches, least, arrow), schema))
     return cleaned.select("_row.*", "text", "removed_lines", "repeats_of")

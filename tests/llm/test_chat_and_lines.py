@@ -3,10 +3,11 @@ All turns and texts are made up for the tests."""
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from streamkit.llm.chat_format import PART, format_chats, read_back, text_part
-from streamkit.llm.line_alignment import line_runs, patience, remove_repeated_lines
+from streamkit.llm.line_alignment import cut_texts, line_runs, patience, remove_repeated_lines
 
 NASTY = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "a <", "|x|", "<\\\\||<|", "", None, "é\n\n🙂 ", "x" * 100_000]
 
@@ -87,17 +88,20 @@ def test_passages_are_found_whichever_documents_have_them(spark):
     assert got[12].text == "" and got[12].removed_lines == 12 and got[12].repeats_of == [10]
 
 
-def test_runs_cover_longer_ones():
+def test_runs_are_the_shortest_with_enough_words():
     draw = random.Random(8)
-    for _ in range(300):
-        words, least = draw.choices(range(1, 8), k=draw.randrange(9)), draw.randrange(1, 12)
-        found = [*line_runs(words, least)]
-        assert len(found) == len(set(found)) <= 2 * len(words)
-        assert all(sum(words[a:b]) >= least > min(sum(words[a + 1:b]), sum(words[a:b - 1])) for a, b in found)
-        for a in range(len(words)):
-            for b in range(a + 1, len(words) + 1):
-                if sum(words[a:b]) >= least:
-                    assert {k for x, y in found if a <= x and y <= b for k in range(x, y)} == {*range(a, b)}
+    for _ in range(100):
+        texts = [[draw.randrange(1, 8) for _ in range(draw.randrange(9))] for _ in range(3)]
+        cut = cut_texts(pa.array(["\n".join(" ".join("w" * n) for n in sizes).encode() for sizes in texts], pa.binary()))
+        least, expected, at = draw.randrange(1, 12), [], 0
+        for sizes in texts:
+            for a in range(len(sizes)):
+                b = next((b for b in range(a + 1, len(sizes) + 1) if sum(sizes[a:b]) >= least), None)
+                expected += [(at + a, at + b, tuple(sizes[a:b]))] if b else []
+            at += len(sizes)
+        begin, stop, hashes = line_runs(cut, least)
+        assert [*zip(begin, stop)] == [run[:2] for run in expected]
+        assert len(set(hashes.tolist())) == len({run[2] for run in expected})
 
 
 def test_passages_within_paragraphs_are_found(spark):
@@ -110,10 +114,8 @@ def test_passages_within_paragraphs_are_found(spark):
     for i, text in rows:
         if i % 4 or not i:
             assert got[i].text == text and got[i].removed_lines == 0
-        else:  # the first sentence runs on from the words before it, so it is no whole line
-            assert got[i].repeats_of == [0] and got[i].removed_lines == 6
-            # In document 4 no shared part begins within that sentence.
-            assert got[i].text == (f"{texts[i][:200]} {passage[:54]}{texts[i][200:]}" if i == 4 else texts[i])
+        else:  # the first sentence runs on from the words before it, so it is no whole line, but goes too
+            assert got[i].repeats_of == [0] and got[i].removed_lines == 6 and got[i].text == texts[i]
 
 
 def test_passages_without_a_whole_sentence_are_found(spark):
@@ -131,3 +133,36 @@ def test_passages_without_a_whole_sentence_are_found(spark):
             assert len(left) == len(before) + 60 + len(after) and got[k].repeats_of is None
         else:
             assert len(left) < len(before) + 45 + len(after) and got[k].repeats_of == [k - 100]
+
+
+def test_a_common_sentence_on_its_own_stays(spark):
+    """A notice that many documents have is no passage; the same sentence within one goes."""
+    notice = "This text may be copied by anyone who names its source."
+    passage = " ".join(f"Sentence {k} of what a great many documents have in common." for k in "abcd")
+    rows = [(i, f"Only document {i} begins like this. {notice}\nAnd so ends number {i} of them.") for i in range(80)]
+    rows += [(100 + i, f"Page {i}.\n{passage}\nEnd {i}.") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: r for r in remove_repeated_lines(docs.repartition(3)).collect()}
+    for i, text in rows:
+        assert got[i].text == (text if i <= 100 else f"Page {i - 100}.\nEnd {i - 100}.")
+
+
+def test_a_passage_in_three_orders(spark):
+    sentence = lambda k: f"Part {k} says what no other part of it says about {k}."
+    orders = [[1, 2, 3, 4, 5, 6], [4, 5, 6, 1, 2, 3], [6, 5, 4, 3, 2, 1]]
+    rows = [(i, " ".join(map(sentence, order))) for i, order in enumerate(orders)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {0: rows[0][1], 1: "", 2: ""}
+
+
+def test_blocks_equal_a_plain_search(spark):
+    """Small documents of rare lines: what an earlier document has goes, everything else stays."""
+    draw = random.Random(4)
+    line = lambda k: f"line{k} with words{k} of its own{k} here{k}"
+    texts = [[draw.randrange(60) for _ in range(draw.randrange(8))] for _ in range(40)]
+    docs = spark.createDataFrame([(i, "\n".join(map(line, ks))) for i, ks in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs.repartition(3)).collect()}
+    seen = set()
+    for i, ks in enumerate(texts):
+        assert got[i] == "\n".join(line(k) for k in ks if k not in seen), i
+        seen |= set(ks)
