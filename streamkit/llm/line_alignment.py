@@ -217,10 +217,11 @@ def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
 
 
 class Text:
-    """One of the texts of ``cut``: its words and lines, and which words are ``gone``."""
+    """One of the texts of ``cut``: its words and lines, and which words are ``gone``. A negative
+    number stands for a text that was not cut and stays whole."""
 
     def __init__(self, cut: Lines, number: int, data: pa.Scalar):
-        low, high = cut.text_lines[number:number + 2]
+        low, high = cut.text_lines[number:number + 2] if number >= 0 else (0, 0)
         a, b = cut.first[low], cut.first[high]
         self.data = data
         self.first = cut.first[low:high + 1] - a
@@ -293,15 +294,21 @@ def _align(batches: Iterator[pa.RecordBatch], min_words: int, schema: pa.Schema)
                  "repeats_of": sorted({p for p in partners if p < NO_ID}) if partners else None} for row in rows]
 
     for batch in _parts(batches):
-        cut, out = cut_texts(batch["_text"]), []
+        # Texts that nothing follows to compare with need not be cut. The last one's partners may come yet.
+        linked = batch["_partner"].is_valid().to_numpy(zero_copy_only=False)
+        needed = linked | np.append(linked[1:], True)
+        cut, out = cut_texts(batch["_text"].filter(pa.array(needed))), []
+        place = np.where(needed, np.cumsum(needed) - 1, -1)
         keys = zip(*(batch[c].to_pylist() for c in _KEY), batch["_partner"].to_pylist())
         for number, (doc, copy, partner) in enumerate(keys):
             if partner is None:
                 if (doc, copy) != key:
                     out += finish()
-                    key, text, rows, partners = (doc, copy), Text(cut, number, batch["_text"][number]), [], []
+                    key, text, rows, partners = (doc, copy), None, [], []
+                # Equal rows are one document; only the last is sure to have been cut.
+                text = Text(cut, place[number], batch["_text"][number])
                 rows.append(batch["_row"][number])
-            elif text.remove_shared(Text(cut, number, batch["_text"][number]), min_words):
+            elif text.remove_shared(Text(cut, place[number], batch["_text"][number]), min_words):
                 partners.append(partner)
         yield pa.RecordBatch.from_pylist(out, schema)
     yield pa.RecordBatch.from_pylist(finish(), schema)
