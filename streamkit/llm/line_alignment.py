@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from streamkit.llm.inputs import text_or_empty
+from streamkit.llm.inputs import durable, text_or_empty
 
 MIN_BLOCK_WORDS = 5
 RARE = 50           # a line that more documents have is common
@@ -37,6 +37,7 @@ LONG_LINE = 24      # words
 AROUND = 6
 NO_ID = 2**62       # texts without an id come after this, told apart by their hash
 TEXT_BYTES = 1 << 20    # cut at a time
+BROADCAST_PAIRS = 500_000   # at most about 20 MB are broadcast
 _KEY = ["_doc", "_copy"]
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -338,15 +339,25 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     first = (links.groupBy("link").agg(F.min(F.struct(*_KEY)).alias("_first"), F.count(F.lit(1)).alias("_n"))
              .filter((F.col("_n") > 1) & ((F.col("_n") <= RARE) | (F.col("link").bitwiseAND(F.lit(1)) == 1)))
              .select("link", "_first"))
-    pairs = links.join(first, "link").filter(F.struct(*_KEY) != F.col("_first")).select(*_KEY, "_first").distinct()
-    partners = (pairs.join(keyed.select(F.struct(*_KEY).alias("_first"), "_text"), "_first")
-                .select(*_KEY, F.col("_first._doc").alias("_partner"), "_text"))
-    both = keyed.withColumn("_partner", F.lit(None).cast("long")).unionByName(partners, allowMissingColumns=True)
+    pairs = durable(links.join(first, "link").filter(F.struct(*_KEY) != F.col("_first")).select(*_KEY, "_first").distinct())
     schema = T.StructType([
         keyed.schema["_row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.IntegerType()),
         T.StructField("repeats_of", T.ArrayType(T.LongType()))])
     arrow = to_arrow_schema(schema)
+    texts, compared, alone = keyed.select(F.struct(*_KEY).alias("_first"), "_text"), keyed, None
+    if pairs.count() <= BROADCAST_PAIRS:
+        # Texts that are compared with none, or that none is compared with, can then stay where they are.
+        linked = F.broadcast(pairs.select(*_KEY).distinct())
+        texts = texts.join(F.broadcast(pairs.select("_first").distinct()), "_first", "left_semi")
+        compared = keyed.join(linked, _KEY, "left_semi")
+        alone = keyed.join(linked, _KEY, "left_anti").select(
+            "_row", F.col("_text").cast("string").alias("text"), F.lit(0).alias("removed_lines"),
+            F.lit(None).cast("array<bigint>").alias("repeats_of"))
+    partners = pairs.join(texts, "_first").select(*_KEY, F.col("_first._doc").alias("_partner"), "_text")
+    both = compared.withColumn("_partner", F.lit(None).cast("long")).unionByName(partners, allowMissingColumns=True)
     cleaned = (both.select(*_KEY, "_partner", "_row", "_text").repartition(*_KEY)
                .sortWithinPartitions(*_KEY, F.asc_nulls_first("_partner"))
                .mapInArrow(lambda batches: _align(batches, least, arrow), schema))
+    if alone is not None:
+        cleaned = cleaned.unionByName(alone)
     return cleaned.select("_row.*", "text", "removed_lines", "repeats_of")

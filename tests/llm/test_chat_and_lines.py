@@ -4,8 +4,10 @@ All turns and texts are made up for the tests."""
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from streamkit.llm import line_alignment
 from streamkit.llm.chat_format import PART, format_chats, read_back, text_part
 from streamkit.llm.line_alignment import cut_texts, line_runs, patience, remove_repeated_lines
 
@@ -155,8 +157,10 @@ def test_a_passage_in_three_orders(spark):
     assert got == {0: rows[0][1], 1: "", 2: ""}
 
 
-def test_blocks_equal_a_plain_search(spark):
+@pytest.mark.parametrize("broadcast", [0, 500_000])
+def test_blocks_equal_a_plain_search(spark, monkeypatch, broadcast):
     """Small documents of rare lines: what an earlier document has goes, everything else stays."""
+    monkeypatch.setattr(line_alignment, "BROADCAST_PAIRS", broadcast)
     draw = random.Random(4)
     line = lambda k: f"line{k} with words{k} of its own{k} here{k}"
     texts = [[draw.randrange(60) for _ in range(draw.randrange(8))] for _ in range(40)]
