@@ -232,34 +232,42 @@ class Text:
 
     def remove_shared(self, other: Text, min_words: int) -> bool:
         """Mark the blocks that ``other`` has too, and say whether there were any."""
-        found = False
-        left = ~np.logical_or.reduceat(self.gone, self.first[:-1]) if len(self.lines) else np.zeros(0, bool)
-        shared = np.isin(self.lines, other.lines)
-        left &= shared
+        found, mine, theirs = False, self.lines.tolist(), other.lines.tolist()
+        both = {*mine} & {*theirs}
         # A block may grow up to the next line that both have: that is aligned by itself.
-        limits = np.flatnonzero(shared)
-        theirs = np.flatnonzero(np.isin(other.lines, self.lines[left]))
-        while left.any():
-            mine = np.flatnonzero(left)
-            pairs = patience(self.lines[mine].tolist(), other.lines[theirs].tolist())
+        limits = [k for k, line in enumerate(mine) if line in both]
+        left = self._whole(limits)
+        places = [k for k, line in enumerate(theirs) if line in both]
+        while left:
+            pairs = patience([mine[k] for k in left], [theirs[k] for k in places])
             if not pairs:
                 break
-            i, j = mine[[a for a, _ in pairs]], theirs[[b for _, b in pairs]]
-            left[i] = False
-            edges = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
-            for at in np.split(np.arange(len(i)), edges):
-                a, b = self.first[i[at[0]]], self.first[i[at[-1]] + 1]
-                c, d = other.first[j[at[0]]], other.first[j[at[-1]] + 1]
-                before, after = np.searchsorted(limits, (i[at[0]], i[at[-1]] + 1))
+            aligned = [(left[a], places[b]) for a, b in pairs]
+            starts = [k for k, (i, j) in enumerate(aligned) if not k or aligned[k - 1] != (i - 1, j - 1)]
+            for start, stop in zip(starts, [*starts[1:], len(aligned)]):
+                (i, j), (x, y) = aligned[start], aligned[stop - 1]
+                a, b = int(self.first[i]), int(self.first[x + 1])
+                c, d = int(other.first[j]), int(other.first[y + 1])
+                before, after = bisect_left(limits, i), bisect_left(limits, x + 1)
                 low = self.first[limits[before - 1] + 1] if before else 0
                 high = self.first[limits[after]] if after < len(limits) else len(self.words)
-                a -= _equal_words(self.words[low:a][::-1], other.words[:c][::-1])
-                b += _equal_words(self.words[b:high], other.words[d:])
+                if low < a and c:
+                    a -= _equal_words(self.words[low:a][::-1], other.words[:c][::-1])
+                if b < high and d < len(other.words):
+                    b += _equal_words(self.words[b:high], other.words[d:])
                 if b - a >= min_words:
                     self.gone[a:b] = found = True
-            left &= ~np.logical_or.reduceat(self.gone, self.first[:-1])
+            done = {i for i, _ in aligned}
+            left = self._whole([k for k in left if k not in done])
         return found
 
+    def _whole(self, lines: list[int]) -> list[int]:
+        """Those of ``lines`` that no word is gone from."""
+        if not lines or not self.gone.any():
+            return lines
+        gone = np.logical_or.reduceat(self.gone, self.first[:-1]).tolist()
+        return [k for k in lines if not gone[k]]
+
     def rest(self) -> tuple[str, int]:
         """The text without the words that are gone, and how many whole lines that took."""
         text = self.data.as_py()
@@ -269,8 +277,11 @@ class Text:
         whole = np.append(0, np.flatnonzero(self.breaks[:-1]) + 1)
         emptied = np.repeat(np.logical_and.reduceat(self.gone, whole), np.diff(np.append(whole, len(self.gone))))
         base, kept, at = self.start[0] - (len(text) - len(text.lstrip(b" \t\n\x0b\f\r"))), [], 0
-        for k in np.flatnonzero(self.gone).tolist():
-            start, end = int(self.start[k] - base), int(self.end[k] - base)
+        # Words that go together, up to a line break.
+        firsts = np.flatnonzero(self.gone & (np.append(True, self.breaks[:-1]) | ~np.append(False, self.gone[:-1])))
+        lasts = np.flatnonzero(self.gone & (self.breaks | ~np.append(self.gone[1:], False)))
+        for word, k in zip(firsts.tolist(), lasts.tolist()):
+            start, end = int(self.start[word] - base), int(self.end[k] - base)
             following = int(self.start[k + 1] - base) if k + 1 < len(self.start) else len(text)
             if not self.breaks[k]:
                 end = following
