@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +40,52 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Unicode white space, as the split pattern sees it.
+BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = 100_000
+_RUN = f"(?<![{BLANKS}])[{BLANKS}]{{{LONG_RUN},}}"
+# The split pattern leaves a run's last blank to the word behind it, but not to a text-end mark.
+_LONG_BLANKS = re.compile(f"{_RUN}(?![^{BLANKS}])")
+_LONG_BLANKS_OR_MARK = re.compile(f"{_RUN}(?:(?={re.escape(next(iter(TEXT_END)))})|(?![^{BLANKS}]))")
+
+
+class ByteEncoder:
+    """Byte-level BPE that takes texts of any form.
+
+    The split pattern goes back over white space step by step, which fails on runs of about a
+    million blanks. Such a run is one piece in any case, so it is encoded apart.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
+
+        self._words = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                        special_tokens=TEXT_END)
+        self._blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.n_vocab = self._words.n_vocab
+
+    def _encode(self, text: str, encode: Callable[[str], list[int]], runs: re.Pattern) -> list[int]:
+        if len(text) < LONG_RUN:
+            return encode(text)
+        ids, start = [], 0
+        for run in runs.finditer(text):
+            ids += encode(text[start:run.start()])
+            ids += self._blanks.encode_ordinary(run[0])
+            start = run.end()
+        return ids + encode(text[start:])
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        """Ids of ``text``; a text-end mark in it is taken as ordinary characters."""
+        return self._encode(text, self._words.encode_ordinary, _LONG_BLANKS)
+
+    def encode_marked(self, text: str) -> list[int]:
+        """Ids of ``text``; a text-end mark in it keeps its own id."""
+        return self._encode(text, functools.partial(self._words.encode, allowed_special="all"), _LONG_BLANKS_OR_MARK)
+
+
 @functools.cache
-def byte_encoder(folder: str | None = None):
+def byte_encoder(folder: str | None = None) -> ByteEncoder:
     """The 50k byte-level BPE. ``folder`` defaults to ``$TOKENIZER_DIR``, which must
-    be readable on every executor. ``encode_ordinary`` takes the text-end mark in a text
-    as ordinary characters, ``encode`` can give its own id."""
-    import tiktoken
-
+    be readable on every executor."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=TEXT_END)
+        return ByteEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})

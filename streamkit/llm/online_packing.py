@@ -102,7 +102,7 @@ def pack_online(docs: DataFrame, length: int = 1024, open_sequences: int = 256,
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py(), allowed_special="all")
+                ids = encoder.encode_marked(text.as_py())
                 ids.append(end_id)
                 n, raw = len(ids), np.array(ids, "<u4").tobytes()
                 start, end = 0, n % length or length

@@ -148,7 +148,7 @@ def test_online_packing_keeps_every_token_in_few_sequences(spark):
     for doc_id, text, *_ in rows:
         if doc_id not in (7, None):
             own = [pieces[doc_id][k] for k in range(len(pieces[doc_id]))]
-            assert sum((ids for _, ids in own), []) == [*byte_encoder().encode(text or "", allowed_special="all"), 2]
+            assert sum((ids for _, ids in own), []) == [*byte_encoder().encode_marked(text or ""), 2]
             assert all(len(ids) == 128 for _, ids in own[1:])
             assert len(own) == -(-len(_ids(text, 2)) // 128)
     assert pack_online(spark.createDataFrame([], SCHEMA)).count() == 0
@@ -163,4 +163,24 @@ def test_ids_are_those_of_the_json_tokenizer():
         assert byte_encoder().encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids
     plain.encode_special_tokens = False
     for text in ("a<|endoftext|>b", "<|endoftext|><|endoftext|> c"):
-        assert byte_encoder().encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
+        assert byte_encoder().encode_marked(text) == plain.encode(text, add_special_tokens=False).ids
+
+
+@needs_tokenizer
+@pytest.mark.parametrize("marked", [True, False])
+def test_very_long_runs_keep_their_ids(marked):
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain.encode_special_tokens = not marked
+    encode = byte_encoder().encode_marked if marked else byte_encoder().encode_ordinary
+    n = 2_000_000
+    for text in (" " * n, "a" + "\n" * n + "b", "a  b" + " \u3000" * (n // 8) + " c", "x" + " " * n + "<|endoftext|> y",
+                 "-" * (n // 2), ("\t" * 150_000 + "1") * 2):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
+@needs_tokenizer
+def test_documents_of_blanks_are_packed(spark):
+    docs = spark.createDataFrame([(1, " " * 2_000_000), (2, "\n" * 2_000_000 + "end")], "doc_id bigint, text string")
+    for packed in (pack_online(docs), pack_matrices(docs)):
+        assert packed.count() > 0
