@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.llm.inputs import utf8
+from streamkit.llm.inputs import durable, utf8
 
 Q = 8
 EDIT_SHARE = 0.08
 SLICE_BYTES = 8_000_000
 CHUNK_BYTES = 2_000_000
 FILTER_BITS = 22
+STEP = 1 << 18  # places, or shared q-grams, looked at together
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio
 
@@ -68,6 +69,15 @@ def edit_distance_in(passage: bytes, region: bytes, most: int) -> tuple[int, int
     return (int(cost[end]), int(origin[end]), end) if cost[end] <= most else None
 
 
+def _summed(rows: np.ndarray) -> np.ndarray:
+    """Columns with equal first three values become one, their last values added up."""
+    rows = rows[:, np.lexsort(rows[2::-1])]
+    if not rows.shape[1]:
+        return rows
+    first = np.flatnonzero(np.r_[True, (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)])
+    return np.concatenate([rows[:3, first], np.add.reduceat(rows[3:], first, axis=1)])
+
+
 class PassageIndex:
     """Q-grams of benchmark passages, and the counts a copy must reach."""
 
@@ -81,9 +91,15 @@ class PassageIndex:
         grams = [_grams(np.frombuffer(t, np.uint8)) for t in self.texts]
         flat = np.concatenate(grams)
         order = np.argsort(flat, kind="stable")
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
-        self.grams, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
+        flat, item = flat[order], np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        # An entry is one q-gram of one passage, with all its places there.
+        first = np.flatnonzero(np.r_[True, (flat[1:] != flat[:-1]) | (item[1:] != item[:-1])])
+        self.item, self.times = item[first], np.diff(np.r_[first, len(flat)])
+        self.low, self.high = place[first], place[first + self.times - 1]
+        self.longest = int(place.max()) + 1
+        self.ranked = np.repeat(np.arange(len(first)), self.times) * self.longest + place
+        self.grams, self.first, self.count = np.unique(flat[first], return_index=True, return_counts=True)
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self._slot(self.grams)] = True
 
@@ -91,40 +107,64 @@ class PassageIndex:
     def _slot(grams: np.ndarray) -> np.ndarray:
         return grams * _MIX >> np.uint64(64 - FILTER_BITS)
 
-    def shared(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(place in data, item, place in item)`` of every shared q-gram."""
-        grams = _grams(data)
-        at = np.flatnonzero(self.seen[self._slot(grams)])
-        found = np.searchsorted(self.grams, grams[at])
-        real = self.grams[np.minimum(found, len(self.grams) - 1)] == grams[at]
-        at, found = at[real], found[real]
-        times = self.count[found]
-        entry = np.repeat(self.first[found], times) + (
-            np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times))
-        return np.repeat(at, times), self.item[entry], self.place[entry]
+    def shared(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(place in data, entry)`` of every shared q-gram, a bounded number at a time."""
+        for start in range(0, len(data) - Q + 1, STEP):
+            grams = _grams(data[start:start + STEP + Q - 1])
+            at = np.flatnonzero(self.seen[self._slot(grams)])
+            found = np.searchsorted(self.grams, grams[at])
+            real = self.grams[np.minimum(found, len(self.grams) - 1)] == grams[at]
+            at, found = at[real] + start, found[real]
+            ends = np.cumsum(self.count[found])
+            cuts = np.searchsorted(ends, np.arange(STEP, ends[-1] + STEP, STEP), side="right") if len(ends) else []
+            low = 0
+            for high in cuts:
+                high = max(int(high), low + 1)
+                some, times = found[low:high], self.count[found[low:high]]
+                entry = np.repeat(self.first[some], times) + (
+                    np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times))
+                yield np.repeat(at[low:high], times), entry
+                low = high
+                if low >= len(at):
+                    break
+
+    def bands(self, doc: np.ndarray, at: np.ndarray, entry: np.ndarray, shift: int) -> np.ndarray:
+        """Rows ``document, item, band, shared q-grams``.
+
+        Bands are twice as wide as a copy may drift, every other set lies half a band on. A q-gram that
+        a passage repeats is counted once for each band, not for each place.
+        """
+        width = self.edits[self.item[entry]] + 1
+        diagonal = at + self.longest - 1 + shift * width  # of place 0; not negative for any place
+        low = (diagonal - self.high[entry]) // (2 * width)
+        spread = (diagonal - self.low[entry]) // (2 * width) - low + 1
+        own = np.repeat(np.arange(len(at)), spread)
+        band = low[own] + np.arange(len(own)) - np.repeat(np.cumsum(spread) - spread, spread)
+        count = np.ones(len(own), np.int64)
+        several = np.flatnonzero(self.times[entry[own]] > 1)
+        of = own[several]
+        last = diagonal[of] - 2 * width[of] * band[several]  # the highest place within the band
+        base = entry[of] * self.longest
+        upto, before = (np.searchsorted(self.ranked, base + np.clip(p, -1, self.longest - 1), side="right")
+                        for p in (last, last - 2 * width[of]))
+        count[several] = upto - before
+        return _summed(np.stack([doc[own], self.item[entry[own]], band, count]))
 
     def matches(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         """``(document, item_id, start, end, edits)`` for texts that lie one after another in
         ``data``, document i from ``starts[i]`` to ``starts[i + 1]``."""
-        if len(data) < Q:
-            return
-        at, item, place = self.shared(data)
-        doc = np.searchsorted(starts, at, side="right") - 1
-        inside = at + Q <= starts[doc + 1]
-        at, item, place, doc = at[inside], item[inside], place[inside], doc[inside]
-        width = self.edits[item] + 1
-        diagonal = at - place + int(self.place.max())  # not negative
+        counted: tuple[list, list] = ([], [])
+        for at, entry in self.shared(data):
+            doc = np.searchsorted(starts, at, side="right") - 1
+            inside = at + Q <= starts[doc + 1]
+            for shift in (0, 1):
+                counted[shift].append(self.bands(doc[inside], at[inside], entry[inside], shift))
         regions = set()
-        for shift in (0, 1):  # bands of twice the width, every other set half a band on
-            band = (diagonal + shift * width) // (2 * width)
-            order = np.lexsort((band, item, doc))
-            key = np.stack([doc[order], item[order], band[order]])
-            new = np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0)] if len(order) else np.zeros(0, bool)
-            first = np.flatnonzero(new)
-            enough = np.diff(np.r_[first, len(order)]) >= self.needed[key[1, first]]
-            for d, i, b in key[:, first[enough]].T.tolist():
-                low = b * 2 * (self.edits[i] + 1) - shift * (self.edits[i] + 1) - int(self.place.max())
-                regions.add((d, i, int(low)))
+        for shift, parts in enumerate(counted):
+            if parts:
+                found = _summed(np.concatenate(parts, axis=1))
+                for d, i, b, _ in found[:, found[3] >= self.needed[found[1]]].T.tolist():
+                    regions.add((d, i, int((2 * b - shift) * (self.edits[i] + 1)) - self.longest + 1))
         best: dict[tuple[int, int], list] = {}
         for d, i, low in sorted(regions):
             most, size = int(self.edits[i]), len(self.texts[i])
@@ -191,11 +231,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
         part = passages.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number)
         own = [(r.item_id, bytes(r.text)) for r in part.collect()]  # about slice_bytes
         if own:
-            found.append(_search(rows, PassageIndex(own, edit_share)))
+            found.append(_search(rows, PassageIndex(own, edit_share)))  # done before the next is indexed
     empty = docs.sparkSession.createDataFrame([], MATCH_SCHEMA)
     return reduce(DataFrame.unionByName, found) if found else empty
 
 
 def _search(rows: DataFrame, index: PassageIndex) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(index)
-    return rows.mapInArrow(lambda batches: _scan(batches, shared.value), MATCH_SCHEMA)
+    found = durable(rows.mapInArrow(lambda batches: _scan(batches, shared.value), MATCH_SCHEMA))
+    shared.destroy()
+    return found

@@ -1,11 +1,14 @@
 """Benchmark passages in documents, against a plain edit-distance search.
 All texts are made up for the tests."""
 
+import collections
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from streamkit.llm.decontamination import benchmark_matches, edit_distance_in
+from streamkit.llm.decontamination import Q, PassageIndex, benchmark_matches, edit_distance_in
 
 
 def _plain(passage, region):
@@ -61,3 +64,34 @@ def test_empty_tables(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
     assert benchmark_matches(docs.limit(0), items).count() == 0
     assert benchmark_matches(docs.union(docs), items).count() == 2
+
+
+def test_bands_count_every_shared_gram():
+    draw = random.Random(6)
+    texts = [bytes(draw.choices(b"ab", k=60)), b"-" * 90, b"ab" * 30, bytes(draw.choices(b"abcdef", k=70))]
+    index = PassageIndex(list(enumerate(texts)), 0.08)
+    data = np.frombuffer(b"ab" * 40 + texts[0] + b"-" * 120 + texts[3], np.uint8)
+    for shift in (0, 1):
+        expected = collections.Counter()
+        for i, text in enumerate(texts):
+            width = int(index.edits[i]) + 1
+            for a in range(len(data) - Q + 1):
+                for p in range(len(text) - Q + 1):
+                    if data[a:a + Q].tobytes() == text[p:p + Q]:
+                        expected[i, (a - p + index.longest - 1 + shift * width) // (2 * width)] += 1
+        got = collections.Counter()
+        for at, entry in index.shared(data):
+            for _, i, band, n in index.bands(np.zeros(len(at), int), at, entry, shift).T.tolist():
+                got[i, band] += n
+        assert +got == expected
+
+
+def test_repetitive_texts_take_little_memory():
+    index = PassageIndex([(1, b"-" * 1000), (2, b"= " * 400)], 0.08)
+    data = np.frombuffer(b"-" * 1_000_000 + b"= " * 100_000, np.uint8)
+    tracemalloc.start()
+    found = list(index.matches(data, np.array([0, len(data)])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {item for _, item, *_ in found} == {1, 2} and all(edits == 0 for *_, edits in found)
+    assert peak < 400_000_000
