@@ -245,13 +245,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
     """
     coded = durable(fingerprints(docs, shingle_words, seed))
     heads = durable(coded.groupBy("code").agg(F.min("doc_id").alias("head")))
-    known = heads.filter(F.col("head").isNotNull())
     # A document whose rows differ joins their codes.
-    same_id = (coded.join(known, "code").filter(F.col("doc_id") != F.col("head"))
-               .select(F.col("doc_id").alias("src"), F.col("head").alias("dst"))
-               .join(known.select(F.col("head").alias("src")).distinct(), "src", "left_semi"))
-    groups = connected_components(near_links(known, distance).unionByName(same_id))
-    labels = heads.join(groups.withColumnRenamed("id", "head"), "head", "left").select(
-        "code", F.coalesce("component", "head").alias("component_id"))
+    named = coded.filter(F.col("doc_id").isNotNull())
+    several = named.groupBy("doc_id").agg(F.min("code").alias("dst"), F.max("code").alias("_most")).filter("dst < _most")
+    same_id = named.join(several, "doc_id").select(F.col("code").alias("src"), "dst")
+    links = near_links(heads.select("code", F.col("code").alias("head")), distance).unionByName(same_id)
+    groups = connected_components(links).withColumnRenamed("id", "code")
+    grouped = durable(heads.join(groups, "code", "left").select(
+        "code", "head", F.coalesce("component", "code").alias("group")))
+    smallest = grouped.groupBy("group").agg(F.min("head").alias("component_id"))
+    labels = grouped.join(smallest, "group").select("code", "component_id")
     return coded.join(labels, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")

@@ -81,3 +81,12 @@ def test_groups_equal_brute_force(spark):
     assert got[None].component_id == got[4].component_id
     assert fingerprint(b"", 3, 42) == 0
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_and_rows_with_one_id_connect_groups(spark, monkeypatch):
+    rows = [(1, 0b1), (2, 0b1 << 40 | 0xFF), (5, 0b1), (5, 0b1 << 40 | 0xFF), (None, 0b11),
+            (7, 0b1111 << 20), (None, 0b1111111 << 20), (8, 0b1111111111 << 20), (None, 0xFFFF << 44)]
+    codes = spark.createDataFrame(rows, "doc_id bigint, code bigint")
+    monkeypatch.setattr("streamkit.llm.simhash.fingerprints", lambda *_: codes)
+    got = {(r.doc_id, int(r.fingerprint, 16)): r.component_id for r in near_duplicates(codes).collect()}
+    assert [got[row] for row in rows] == [1, 1, 1, 1, 1, 7, 7, 7, None]
