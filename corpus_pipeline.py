@@ -8,6 +8,7 @@ shared folder and reads it back, so a lost executor never costs more than one st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamkit.llm.content_sort import sort_duplicates
 from streamkit.llm.decontamination import benchmark_matches
@@ -18,15 +19,29 @@ from streamkit.llm.simhash import near_duplicates
 from streamkit.session import job_dir
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``doc_id`` and ``text`` in one, where no operator's own columns
+    can replace them."""
+    return docs.select("doc_id", "text", F.struct(
+        F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text"))).alias("_others"))
+
+
+def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` for what is left of its rows."""
+    return rows.select(*(c if c in ("doc_id", "text") else F.col("_others")[c].alias(c) for c in docs.columns))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents."""
+    """Drop junk and toxic documents. Null and empty texts count as prose without words, repeated rows
+    are judged each, an empty table stays empty."""
     model = fit_quality(docs, read_documents(spark, sf_dir, "labels"))
-    return score_quality(docs, model).filter("kept").select(*docs.columns)
+    return _put_back(score_quality(_set_aside(docs), model).filter("kept"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return sort_duplicates(docs).filter("kept").select(*docs.columns)
+    """Keep one document of each text, also of repeated rows. Null texts count as empty; an empty
+    table stays empty."""
+    return _put_back(sort_duplicates(_set_aside(docs)).filter("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +59,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of 1,024 ids that hold all documents left."""
+    """Token sequences of 1,024 ids that hold all documents left, repeated rows each. A document without
+    text is its end mark alone; an empty table gives no sequences."""
     return pack_online(docs, length=1024)
 
 

@@ -82,3 +82,16 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     # Of a text and its copy with one more blank, the longer one stays.
     assert not got & {leak, near, rows[1][0], *(i for i, _ in bad)}
     assert len({i for i, _ in rows} - got) <= 6 and 9000 in got
+
+
+def test_stages_leave_other_columns_as_they_are(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(i, t, f"s{i}", i % 2 == 0, -i, "h") for i, t, good, _ in _texts(60, 9) if good] + [(None, None, "n", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string, kept boolean, keep_id int, text_sha256 string")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.drop_low_quality, corpus_pipeline.drop_exact_copies):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        assert {tuple(r) for r in got.collect()} == set(rows)
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
