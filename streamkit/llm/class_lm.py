@@ -5,10 +5,10 @@ class, so P(word | before) = P(class | class before) * P(word | class). Exchange
 finds the classes: each word moves to the class that raises the corpus's likelihood most,
 given the classes of its neighbours, until moves stop paying.
 
-What grows with the corpus stays in Spark: exact counts of all words are a table, and
-rare words get their counts by a join. What every task needs has a fixed size: the most
-frequent words, and a class for each clustering unit. A unit is a frequent word, or all
-other words with the same ending, so that every word has a class, also unseen ones.
+What grows with the corpus stays in Spark. The most frequent words are clustered together,
+with the others grouped by ending, in counts of a fixed size. Then every other training word
+gets the class that fits its own neighbours best; these words are a table, and texts get
+their classes by a join. Only words that no training text has go by their ending.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,35 +29,47 @@ from streamkit.llm.inputs import durable, utf8
 
 TEXT_END = b"\n"  # no word, since words hold no white space
 HELD_WORDS = 500_000
-LISTED_WORDS = 1 << 18
-UNIT_WORDS = 24_576
-ENDINGS = 8_192
+HELD_NEIGHBOURS = 4_000_000
 ENDING_BYTES = 3
 CLASSES = 64
 PASSES = 3
 SUM_BLOCKS = 64
+SUM_TASKS = 256
 PRIOR = 0.5
 
 
+class Sizes(NamedTuple):
+    """How many of the most frequent words are clustered on their own, and how many every task knows;
+    the groups of endings. None changes which words get a class of their own: all do."""
+
+    units: int = 24_576
+    listed: int = 1 << 18
+    endings: int = 8_192
+
+
 def tokens_of(text: bytes) -> list[bytes]:
     """Words in lower case (A-Z), then the end of the text."""
     return [*text.lower().split(), TEXT_END]
 
 
-def ending_unit(word: bytes) -> int:
-    return UNIT_WORDS + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
+def ending_of(word: bytes, endings: int) -> int:
+    return zlib.crc32(word[-ENDING_BYTES:]) % endings
 
 
 class Units:
     """Clustering units of the listed words, the most frequent first."""
 
-    def __init__(self, listed: list[bytes]):
-        self.of = {w: k if k < UNIT_WORDS else ending_unit(w) for k, w in enumerate(listed)}
+    def __init__(self, listed: list[bytes], sizes: Sizes):
+        self.words, self.endings = sizes.units, sizes.endings
+        self.of = {w: k if k < self.words else self._by_ending(w) for k, w in enumerate(listed)}
+
+    def _by_ending(self, word: bytes) -> int:
+        return self.words + ending_of(word, self.endings)
 
     def __call__(self, tokens: list[bytes]) -> np.ndarray:
         found = np.fromiter(map(self.of.get, tokens, repeat(-1)), np.int32, len(tokens))
         for k in np.flatnonzero(found < 0).tolist():
-            found[k] = ending_unit(tokens[k])
+            found[k] = self._by_ending(tokens[k])
         return found
 
 
@@ -84,10 +97,10 @@ def count_words(texts: DataFrame) -> DataFrame:
 def neighbour_classes(texts: DataFrame, units, classes: np.ndarray) -> np.ndarray:
     """How often each unit follows, and precedes, a word of each class: units x 2 x classes.
 
-    Tasks send their counts in blocks of units; a block's counts are added up as they
-    arrive. The sum, which reaches the driver, has the same size for any corpus.
+    Tasks send their counts in blocks of units. A block's counts are added up as they arrive,
+    first those of ``SUM_TASKS`` tasks, then these sums. The total, which reaches the driver, has the same size for any corpus.
     """
-    shape = (UNIT_WORDS + ENDINGS, 2, CLASSES)
+    shape = (len(classes), 2, CLASSES)
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,21 +118,23 @@ def neighbour_classes(texts: DataFrame, units, classes: np.ndarray) -> np.ndarra
             inside[np.cumsum([len(f) for f in found]) - 1] = False  # nothing follows an end
             cells += np.bincount(unit * (2 * CLASSES) + before, minlength=len(cells))
             cells += np.bincount(unit[inside] * (2 * CLASSES) + CLASSES + after[inside], minlength=len(cells))
+        lot = TaskContext.get().partitionId() // SUM_TASKS
         for block, part in enumerate(np.split(cells, SUM_BLOCKS)):
             if part.any():
-                yield _block(block, part)
+                yield _block(lot, block, part)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+        total: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for block, cells in zip(batch.column("block").to_pylist(), batch.column("cells")):
-                part = np.frombuffer(zlib.decompress(cells.as_py()), np.int64)
-                total[block] = total[block] + part if block in total else part
-        for block, part in total.items():
-            yield _block(block, part)
-
-    schema = "block int, cells binary"
-    rows = (texts.select("text").mapInArrow(count, schema).repartition(SUM_BLOCKS // 4, "block")
+            for *key, cells in zip(batch.column("lot").to_pylist(), batch.column("block").to_pylist(), batch.column("cells")):
+                part, key = np.frombuffer(zlib.decompress(cells.as_py()), np.int64), tuple(key)
+                total[key] = total[key] + part if key in total else part
+        for key, part in total.items():
+            yield _block(*key, part)
+
+    schema = "lot int, block int, cells binary"
+    lots = texts.select("text").mapInArrow(count, schema).repartition("lot", "block").mapInArrow(add, schema)
+    rows = (lots.withColumn("lot", F.lit(0)).repartition(SUM_BLOCKS // 4, "block")
             .mapInArrow(add, schema).toArrow())
     cells = np.zeros((SUM_BLOCKS, shape[0] * 2 * CLASSES // SUM_BLOCKS), np.int64)
     for block, part in zip(rows.column("block").to_pylist(), rows.column("cells")):
@@ -127,9 +142,15 @@ def neighbour_classes(texts: DataFrame, units, classes: np.ndarray) -> np.ndarra
     return cells.reshape(shape)
 
 
-def _block(block: int, cells: np.ndarray) -> pa.RecordBatch:
+def _block(lot: int, block: int, cells: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int32()), pa.array([zlib.compress(cells.tobytes(), 1)], pa.binary())], ["block", "cells"])
+        [pa.array([lot], pa.int32()), pa.array([block], pa.int32()),
+         pa.array([zlib.compress(cells.tobytes(), 1)], pa.binary())], ["lot", "block", "cells"])
+
+
+def _habits(totals: np.ndarray) -> np.ndarray:
+    """Log probability of each neighbour in each class, from the classes' ``totals``."""
+    return np.log((totals + PRIOR) / (totals.sum(axis=1, keepdims=True) + PRIOR * totals.shape[1]))
 
 
 def exchange(near: np.ndarray, classes: np.ndarray, sweeps: int = 8, batch: int = 256) -> np.ndarray:
@@ -146,8 +167,7 @@ def exchange(near: np.ndarray, classes: np.ndarray, sweeps: int = 8, batch: int
         moved = 0
         for start in range(0, len(order), batch):
             some = order[start:start + batch]
-            chance = np.log((totals + PRIOR) / (totals.sum(axis=1, keepdims=True) + PRIOR * totals.shape[1]))
-            best = (flat[some] @ chance.T).argmax(axis=1)
+            best = (flat[some] @ _habits(totals).T).argmax(axis=1)
             away = best != classes[some]
             units, old, new = some[away], classes[some][away], best[away]
             np.subtract.at(totals, old, flat[units])
@@ -159,19 +179,128 @@ def exchange(near: np.ndarray, classes: np.ndarray, sweeps: int = 8, batch: int
     return classes
 
 
+def _class_totals(near: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    totals = np.zeros((CLASSES, 2 * CLASSES))
+    np.add.at(totals, classes, near.reshape(len(near), -1))
+    return totals
+
+
+def likelihood(near: np.ndarray, classes: np.ndarray) -> float:
+    """Log likelihood of the corpus under ``classes``, up to a constant; ``near`` must have been
+    counted with the same classes."""
+    pairs = _class_totals(near, classes)[:, :CLASSES]
+    whole, before, after = (x[x > 0] for x in (pairs, pairs.sum(axis=0), pairs.sum(axis=1)))
+    return float((whole * np.log(whole)).sum() - (before * np.log(before)).sum() - (after * np.log(after)).sum())
+
+
+def other_words(texts: DataFrame, units, classes: np.ndarray, near: np.ndarray) -> DataFrame:
+    """``word, n, class`` of every word of ``texts`` that isn't clustered on its own: how often it
+    occurs, and the class whose words have the most similar neighbours."""
+    shared = texts.sparkSession.sparkContext.broadcast((classes, _habits(_class_totals(near, classes))))
+
+    def neighbours(names: dict[bytes, int], keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, n = np.unique(np.concatenate(keys), return_counts=True)
+        words = pa.array(list(names), pa.binary()).take(pa.array(key // (2 * CLASSES)))
+        return pa.RecordBatch.from_arrays([words, pa.array((key % (2 * CLASSES)).astype(np.int32)), pa.array(n)],
+                                          ["word", "near", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, (class_of, _) = units.value, shared.value
+        end = class_of[own([TEXT_END])]
+        names: dict[bytes, int] = {}
+        keys, held = [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                tokens = tokens_of(text.as_py())
+                unit = own(tokens)
+                kind = class_of[unit]
+                rare = np.flatnonzero(unit >= own.words)
+                if not len(rare):
+                    continue
+                name = np.array([names.setdefault(tokens[k], len(names)) for k in rare.tolist()]) * (2 * CLASSES)
+                inside = rare < len(tokens) - 1  # nothing follows an end
+                keys += [name + np.r_[end, kind][rare], name[inside] + CLASSES + kind[rare[inside] + 1]]
+                held += 2 * len(rare)
+                if held > HELD_NEIGHBOURS:
+                    yield neighbours(names, keys)
+                    names, keys, held = {}, [], 0
+        if keys:
+            yield neighbours(names, keys)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, habits = shared.value
+        for batch in batches:
+            found = batch.column("found")
+            row = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+            cell, n = (c.to_numpy() for c in found.flatten().flatten())
+            cells = np.bincount(row * (2 * CLASSES) + cell, n, len(found) * 2 * CLASSES).reshape(len(found), -1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.array(cells[:, :CLASSES].sum(axis=1).astype(np.int64)),
+                 pa.array((cells @ habits.T).argmax(axis=1).astype(np.int32))], ["word", "n", "class"])
+
+    # One shuffle serves both groupings; none of these words is frequent.
+    return (texts.select("text").mapInArrow(count, "word binary, near int, n bigint").repartition("word")
+            .groupBy("word", "near").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("found"))
+            .mapInArrow(choose, "word binary, n bigint, class int"))
+
+
+class Listed(NamedTuple):
+    """The most frequent words with their counts and classes, and the classes of endings."""
+
+    place: dict[bytes, int]
+    n: np.ndarray
+    classes: np.ndarray
+    endings: np.ndarray
+
+
+def learn_classes(training: DataFrame, sizes: Sizes = Sizes()) -> tuple[Listed, DataFrame]:
+    """Classes of all words of ``training(text)``: the frequent ones, and a table ``word, n, class``
+    of those that aren't clustered on their own, some of which are listed too."""
+    counts = count_words(training)
+    top = counts.orderBy(F.desc("n"), "word").limit(sizes.listed).toArrow()
+    listed = top.column("word").to_pylist()
+    units = training.sparkSession.sparkContext.broadcast(Units(listed, sizes))
+
+    # The most frequent words start with classes of their own, all others share the last.
+    classes = np.minimum(np.arange(sizes.units + sizes.endings), CLASSES - 1)
+    near = neighbour_classes(training, units, classes)
+    for number in range(PASSES - 1):
+        start = classes
+        if not number:  # spread the units by a first look at their neighbours
+            start = np.where(classes < CLASSES - 1, classes, near[:, 0, :-1].argmax(axis=1))
+        moved = exchange(near, start)
+        counted = neighbour_classes(training, units, moved)
+        if likelihood(counted, moved) <= likelihood(near, classes):
+            break
+        classes, near = moved, counted
+
+    others = durable(other_words(training, units, classes, near))
+    place = {word: k for k, word in enumerate(listed)}
+    found = np.zeros(len(listed), np.uint8)
+    found[:sizes.units] = classes[:min(len(listed), sizes.units)]
+    if len(listed) > sizes.units:
+        rest = others.orderBy(F.desc("n"), "word").limit(sizes.listed - sizes.units).toArrow()
+        found[[place[word] for word in rest.column("word").to_pylist()]] = rest.column("class").to_numpy()
+    return Listed(place, top.column("n").to_numpy(), found, classes[sizes.units:].astype(np.uint8)), others
+
+
 class ClassModel:
-    """Class transitions and sizes, and what scoring a known word needs."""
+    """Class transitions and sizes, from how often each class follows each (``pairs``) and
+    how many distinct words it has (``kinds``)."""
 
-    def __init__(self, classes: np.ndarray, near: np.ndarray, kinds: np.ndarray):
-        self.classes = classes
-        pairs = np.zeros((CLASSES, CLASSES))  # class before, class
-        np.add.at(pairs.T, classes, near[:, 0])
+    def __init__(self, pairs: np.ndarray, kinds: np.ndarray):
         self.step = np.log10((pairs + PRIOR) / (pairs.sum(axis=1, keepdims=True) + PRIOR * CLASSES))
         # Each class keeps a share for one unseen word, as the base model does for all.
         self.room = np.log10(pairs.sum(axis=0) + PRIOR * (kinds + 1))
 
+    def score(self, kind: np.ndarray) -> float:
+        """Log10 probability of a text's classes, less what its words take of them. The last is
+        the text end's, which also comes before the first."""
+        return float(self.step[np.roll(kind, 1), kind].sum() - self.room[kind].sum())
+
 
-def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, sizes: Sizes = Sizes()) -> DataFrame:
     """One row for each row of ``docs(doc_id, text)``:
 
     * ``held_out``: whether ``learn`` is not true for it; only the others are learnt from,
@@ -185,93 +314,103 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Repeated rows are scored, and learnt from, each. Without training texts all tokens are
     unseen. An empty table gives no rows.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"),
                        F.coalesce(~learn, F.lit(True)).alias("held_out"))
-    training = rows.filter(~F.col("held_out"))
-    counts = durable(count_words(training))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toArrow()
-    listed = dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist()))
-    units = spark.sparkContext.broadcast(Units(list(listed)))
-
-    # The most frequent words start with classes of their own, all others share the last.
-    classes = np.minimum(np.arange(UNIT_WORDS + ENDINGS), CLASSES - 1)
-    near = neighbour_classes(training, units, classes)
-    for number in range(PASSES - 1):
-        if not number:  # spread the units by a first look at their neighbours
-            classes = np.where(classes < CLASSES - 1, classes, near[:, 0, :-1].argmax(axis=1))
-        classes = exchange(near, classes)
-        near = neighbour_classes(training, units, classes)
-    model = ClassModel(classes, near, _kinds(counts, units, classes))
-    shared = spark.sparkContext.broadcast((model, listed))
-
-    scored = rows.mapInArrow(
-        lambda batches: _score(batches, units.value, *shared.value, total, distinct),
-        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
-        "score double, word binary, times bigint, room double")
-    known = counts.withColumnRenamed("n", "_n")
-    base_room = F.log10(F.lit(total + PRIOR * (distinct + 1)))
-    share = F.log10(F.coalesce("_n", F.lit(0)) + PRIOR)
-    rare = scored.join(known, "word", "left").select(
-        "row", "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.when(F.col("_n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-        (F.col("base_score") + F.col("times") * (share - base_room)).alias("base_score"),
-        (F.col("score") + F.col("times") * (share - F.col("room"))).alias("score"))
-    summed = rare.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-    return summed.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                         "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
-
-
-def _kinds(counts: DataFrame, units, classes: np.ndarray) -> np.ndarray:
-    """Distinct training words of each class."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(CLASSES, np.int64)
+    listed, others = learn_classes(rows.filter(~F.col("held_out")), sizes)
+    coded = durable(_coded_texts(rows, listed, others))
+
+    kinds = np.bincount(listed.classes[:sizes.units], minlength=CLASSES).astype(np.float64)
+    total, distinct = int(listed.n[:sizes.units].sum()), len(listed.n[:sizes.units])
+    for kind, words, n in others.groupBy("class").agg(F.count(F.lit(1)), F.sum("n")).collect():
+        kinds[kind] += words
+        total, distinct = total + n, distinct + words
+    pairs = np.zeros(CLASSES * CLASSES)
+    for pair, n in (coded.filter(~F.col("held_out")).select("kinds").mapInArrow(_count_pairs, "pair int, n bigint")
+                    .groupBy("pair").agg(F.sum("n")).collect()):
+        pairs[pair] = n
+    model = ClassModel(pairs.reshape(CLASSES, CLASSES), kinds)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.score(np.frombuffer(k.as_py(), np.uint8)) for k in batch.column("kinds")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())],
+                                             [*batch.schema.names[:-1], "steps"])
+
+    scored = coded.mapInArrow(
+        score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, shares double, steps double")
+    room = float(np.log10(total + PRIOR * (distinct + 1)))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("shares") - F.col("n_tokens") * F.lit(room)).alias("base_score"),
+        (F.col("shares") + F.col("steps")).alias("score")).withColumn(
+            "perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each class follows each other one, as ``before * CLASSES + class``."""
+    pairs = np.zeros(CLASSES * CLASSES, np.int64)
+    for batch in batches:
+        for kinds in batch.column("kinds"):
+            kind = np.frombuffer(kinds.as_py(), np.uint8).astype(np.int32)
+            pairs += np.bincount(np.roll(kind, 1) * CLASSES + kind, minlength=len(pairs))
+    some = np.flatnonzero(pairs)
+    yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(pairs[some])], ["pair", "n"])
+
+
+def _coded_texts(rows: DataFrame, listed: Listed, others: DataFrame) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, shares, kinds``: each text as its words' classes, a byte
+    each, and the logarithms of its words' smoothed counts added up."""
+    shared = rows.sparkSession.sparkContext.broadcast(listed)
+    parts = rows.mapInArrow(
+        lambda batches: _code(batches, shared.value),
+        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, shares double, "
+        "kinds binary, word binary, places binary")
+    known, times = F.col("n").isNotNull(), F.coalesce(F.octet_length("places") / 4, F.lit(0)).cast("long")
+    whole = parts.join(others, "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.col("n_known") + F.when(known, times).otherwise(0)).alias("n_known"),
+        F.sum(F.col("shares") + times * F.log10(F.coalesce("n", F.lit(0)) + PRIOR)).alias("shares"),
+        F.max("kinds").alias("kinds"),
+        F.collect_list(F.when(known, F.struct("places", "class"))).alias("found"))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found += np.bincount(classes[units.value(batch.column("word").to_pylist())], minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(found)], ["class", "n"])
-
-    rows = counts.select("word").mapInArrow(count, "class int, n bigint").groupBy("class").agg(F.sum("n")).collect()
-    kinds = np.zeros(CLASSES)
-    for kind, n in rows:
-        kinds[kind] = n
-    return kinds
-
-
-def _score(batches: Iterator[pa.RecordBatch], units: Units, model: ClassModel, listed: dict[bytes, int],
-           total: int, distinct: int) -> Iterator[pa.RecordBatch]:
-    """A row for each text with what its listed words add, and one for each of its other
-    words, whose counts are yet to be joined. The first kind has a ``word`` that is none,
-    different for each text, and no ``times``."""
+            out = []
+            for kinds, found in zip(batch.column("kinds"), batch.column("found")):
+                own = np.frombuffer(kinds.as_py(), np.uint8).copy()
+                for word in found.as_py():
+                    own[np.frombuffer(word["places"], "<i4")] = word["class"]
+                out.append(own.tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(out, pa.binary())], batch.schema.names[:-1])
+
+    return whole.drop("row").mapInArrow(
+        fill, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, shares double, kinds binary")
+
+
+def _code(batches: Iterator[pa.RecordBatch], listed: Listed) -> Iterator[pa.RecordBatch]:
+    """A row for each text with what its listed words give, and one for each of its other
+    words, whose count and class are yet to be joined. The first kind has a ``word`` that is
+    none, different for each text, and no ``places``. Until then words go by their ending."""
     number = TaskContext.get().partitionId() << 33
-    base_room = np.log10(total + PRIOR * (distinct + 1))
-    shares = np.log10(np.fromiter(listed.values(), np.float64, len(listed)) + PRIOR)
-    place = {word: k for k, word in enumerate(listed)}
-    end = model.classes[units([TEXT_END])]
+    shares = np.log10(listed.n + PRIOR)
+    types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary(), pa.binary())
+    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "shares", "kinds", "word", "places"]
     for batch in batches:
         out: list[tuple] = []
         for doc_id, text, held_out in zip(*(batch.column(c) for c in ("doc_id", "text", "held_out"))):
             tokens = tokens_of(text.as_py())
-            kind = model.classes[units(tokens)]
-            at = np.fromiter(map(place.get, tokens, repeat(-1)), np.int32, len(tokens))
+            at = np.fromiter(map(listed.place.get, tokens, repeat(-1)), np.int32, len(tokens))
             known = at >= 0
-            share = shares[at[known]].sum() if len(shares) else 0.0
-            n_known = int(known.sum())
-            score = model.step[np.r_[end, kind[:-1]], kind].sum() + share - model.room[kind[known]].sum()
-            out.append((number, doc_id.as_py(), held_out.as_py(), len(tokens), n_known,
-                        float(share - n_known * base_room), float(score), b" %d" % number, 0, 0.0))
-            others = np.flatnonzero(~known).tolist()
-            room = {tokens[k]: float(model.room[kind[k]]) for k in others}
-            for word, times in Counter(tokens[k] for k in others).items():
-                out.append((number, None, None, 0, 0, 0.0, 0.0, word, times, room[word]))
+            kinds = np.zeros(len(tokens), np.uint8)
+            kinds[known] = listed.classes[at[known]]
+            places: dict[bytes, list[int]] = {}
+            for k in np.flatnonzero(~known).tolist():
+                places.setdefault(tokens[k], []).append(k)
+            for word, own in places.items():
+                kinds[own] = listed.endings[ending_of(word, len(listed.endings))]
+                out.append((number, None, None, 0, 0, 0.0, None, word, np.array(own, "<i4").tobytes()))
+            out.append((number, doc_id.as_py(), held_out.as_py(), len(tokens), int(known.sum()),
+                        float(shares[at[known]].sum()), kinds.tobytes(), b" %d" % number, None))
             number += 1
         if out:
-            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.binary(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, t) for column, t in zip(zip(*out), kinds)],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "word", "times", "room"])
+            yield pa.RecordBatch.from_arrays([pa.array(column, t) for column, t in zip(zip(*out), types)], names)

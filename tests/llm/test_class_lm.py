@@ -5,9 +5,11 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from streamkit.llm.class_lm import CLASSES, ClassModel, exchange, score_texts
+from streamkit.llm import class_lm
+from streamkit.llm.class_lm import CLASSES, ClassModel, exchange, likelihood, score_texts
 
 
 def test_exchange_finds_words_with_the_same_neighbours():
@@ -24,13 +26,74 @@ def test_probabilities_add_up_to_one():
     classes = rng.integers(0, CLASSES, 500)
     near = rng.integers(0, 5, (500, 2, CLASSES))
     words = near[:, 0].sum(axis=1)  # here every unit is one word
-    model = ClassModel(classes, near, np.bincount(classes, minlength=CLASSES))
+    pairs = np.zeros((CLASSES, CLASSES))
+    np.add.at(pairs.T, classes, near[:, 0])
+    model = ClassModel(pairs, np.bincount(classes, minlength=CLASSES))
     within = np.zeros(CLASSES)
     np.add.at(within, classes, words + 0.5)
     assert np.allclose((10**model.step).sum(axis=1), 1)
     assert np.allclose((within + 0.5) / 10**model.room, 1)
 
 
+def test_likelihood_rises_with_each_pass():
+    rng = np.random.default_rng(7)
+    kinds = rng.integers(0, 12, 400)
+    follows = rng.dirichlet(np.full(12, 0.2), 12)
+    kind, words = 0, []
+    for _ in range(40_000):
+        kind = rng.choice(12, p=follows[kind])
+        words.append(rng.choice(np.flatnonzero(kinds == kind)))
+    words = np.array(words)
+
+    def near(classes):
+        found = np.zeros((400, 2, CLASSES), np.int64)
+        np.add.at(found, (words[1:], 0, classes[words[:-1]]), 1)
+        np.add.at(found, (words[:-1], 1, classes[words[1:]]), 1)
+        return found
+
+    classes, seen = rng.integers(0, 12, 400), []
+    for _ in range(3):
+        seen.append(likelihood(near(classes), classes))
+        classes = exchange(near(classes), classes)
+    assert seen == sorted(seen) and seen[1] > seen[0]
+
+
+@pytest.mark.parametrize("listed", [96, 150, 100_000])
+def test_score_equals_a_plain_computation(spark, listed):
+    """Also for words that aren't clustered, or not even listed, where their own class counts."""
+    sizes = class_lm.Sizes(units=96, listed=listed, endings=32)
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdef", k=draw.randrange(2, 6))) for _ in range(400)]
+    texts = [" ".join(draw.choices(words, weights=range(1, 401), k=draw.randrange(60))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    learn = F.col("doc_id") % 4 != 0
+    table, others = class_lm.learn_classes(docs.filter(learn).select(F.col("text").cast("binary").alias("text")), sizes)
+    class_of = {w: int(table.classes[k]) for w, k in table.place.items()} | {r["word"]: r["class"] for r in others.collect()}
+
+    training = [class_lm.tokens_of(t.encode()) for i, t in enumerate(texts) if i % 4]
+    counts = collections.Counter(w for tokens in training for w in tokens)
+    assert set(class_of) == set(counts)  # every training word has a class of its own
+
+    def kind(word):
+        return class_of[word] if word in class_of else int(table.endings[class_lm.ending_of(word, 32)])
+
+    pairs, size, distinct = collections.Counter(), collections.Counter(), collections.Counter(map(kind, counts))
+    for tokens in training:
+        for before, word in zip([class_lm.TEXT_END, *tokens], tokens):
+            pairs[kind(before), kind(word)] += 1
+            size[kind(word)] += 1
+    left = collections.Counter()
+    for (before, _), n in pairs.items():
+        left[before] += n
+    for r in score_texts(docs, learn, sizes).collect():
+        tokens = class_lm.tokens_of(texts[r.doc_id].encode())
+        expected = sum(
+            math.log10((pairs[kind(before), kind(word)] + 0.5) / (left[kind(before)] + 0.5 * CLASSES))
+            + math.log10((counts[word] + 0.5) / (size[kind(word)] + 0.5 * (distinct[kind(word)] + 1)))
+            for before, word in zip([class_lm.TEXT_END, *tokens], tokens))
+        assert math.isclose(r.score, expected, rel_tol=1e-9)
+
+
 def test_scores(spark):
     draw = random.Random(11)
     tongues = [["".join(draw.choices(letters, k=draw.randrange(2, 7))) for _ in range(400)]
