@@ -27,7 +27,7 @@ EDIT_SHARE = 0.08
 SLICE_BYTES = 8_000_000
 CHUNK_BYTES = 2_000_000
 FILTER_BITS = 22
-STEP = 1 << 18  # places, or shared q-grams, looked at together
+STEP = 1 << 17  # places, or shared q-grams, looked at together
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio
 
@@ -71,11 +71,14 @@ def edit_distance_in(passage: bytes, region: bytes, most: int) -> tuple[int, int
 
 def _summed(rows: np.ndarray) -> np.ndarray:
     """Columns with equal first three values become one, their last values added up."""
-    rows = rows[:, np.lexsort(rows[2::-1])]
     if not rows.shape[1]:
         return rows
-    first = np.flatnonzero(np.r_[True, (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)])
-    return np.concatenate([rows[:3, first], np.add.reduceat(rows[3:], first, axis=1)])
+    a, b, c, n = rows
+    key = (a * (b.max() + 1) + b) * (c.max() + 1) + c
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    return np.concatenate([rows[:3, order[first]], np.add.reduceat(n[order], first)[None]])
 
 
 class PassageIndex:
@@ -148,7 +151,7 @@ class PassageIndex:
         upto, before = (np.searchsorted(self.ranked, base + np.clip(p, -1, self.longest - 1), side="right")
                         for p in (last, last - 2 * width[of]))
         count[several] = upto - before
-        return _summed(np.stack([doc[own], self.item[entry[own]], band, count]))
+        return np.stack([doc[own], self.item[entry[own]], band, count])
 
     def matches(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         """``(document, item_id, start, end, edits)`` for texts that lie one after another in
@@ -158,7 +161,10 @@ class PassageIndex:
             doc = np.searchsorted(starts, at, side="right") - 1
             inside = at + Q <= starts[doc + 1]
             for shift in (0, 1):
-                counted[shift].append(self.bands(doc[inside], at[inside], entry[inside], shift))
+                parts = counted[shift]
+                parts.append(self.bands(doc[inside], at[inside], entry[inside], shift))
+                if sum(part.shape[1] for part in parts[1:]) > STEP:  # the first holds what is added up
+                    parts[:] = [_summed(np.concatenate(parts, axis=1))]
         regions = set()
         for shift, parts in enumerate(counted):
             if parts:
