@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from streamkit.operators.udf import keyed_running_reduce
+from streamkit.operators.udf import keyed_running_reduce, udf_map_filter
 from streamkit.plans import courses, work
 
 from .compare import diff
@@ -26,3 +26,16 @@ def test_sequential_and_split_running_reduce_agree(spark):
     sequential = keyed_running_reduce(rows, *args).collect()
     split = keyed_running_reduce(rows, *args, associative=True, rows_per_bucket=97).collect()
     assert diff(sequential, split) == ""
+
+
+def test_map_filter_and_key_share_one_python_step(spark):
+    """Each Python step has a worker of its own in every task, and so its own memory."""
+    big = 2 ** 53 + 1
+    rows = spark.createDataFrame([(1, big), (2, None), (3, 5), (4, big + 2)], "id long, x long").coalesce(1)
+    found = udf_map_filter(rows, "id", map_fn=lambda s: s + big, map_type="bigint", filter_fn=lambda s: s != 2,
+                           key_fn=lambda s: s % 10, key_type="int")
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("ArrowEvalPython" in line for line in plan) == 1
+    assert found.columns == ["id", "x", "mapped", "key"]
+    assert sorted((r.id, r.mapped, r.key) for r in found.collect()) == [(k, k + big, (k + big) % 10) for k in (1, 3, 4)]
+    assert udf_map_filter(rows, "id", filter_fn=lambda s: s > 9).collect() == []
