@@ -125,6 +125,9 @@ def _between_vertices(g: Graph) -> tuple[DataFrame, DataFrame]:
     return ids, edges
 
 
+RESCALED_ROUNDS = 12
+
+
 def pagerank(g: Graph, damping: float = 0.85, tolerance: float = 0.0004) -> DataFrame:
     """``id, rank`` of every vertex: how often a reader who follows random edges is there.
 
@@ -137,22 +140,34 @@ def pagerank(g: Graph, damping: float = 0.85, tolerance: float = 0.0004) -> Data
     total over the dead ends in every round. Once no score changes by more than ``tolerance``, each is
     exact to that fraction of itself: the changes left are at most ``tolerance`` times what
     the constant 1 brings about.
+
+    The first rounds also multiply all scores by the factor with which their sum fits the equation,
+    since that sum is what plain rounds approach most slowly. Later rounds are plain, so that they
+    come to an end on any graph. The links are dealt out by ``src`` once and stay where they are.
     """
-    shared_dir(g.vertices.sparkSession)
+    spark = g.vertices.sparkSession
+    shared_dir(spark)
     ids, edges = _between_vertices(g)
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     leaving = links.groupBy("src").agg(F.sum("n").alias("leaving"))
     shares = (links.join(leaving, "src").select("src", "dst", (damping * F.col("n") / F.col("leaving")).alias("share"))
-              .checkpoint())
+              .checkpoint().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist())
     scores = ids.withColumn("score", F.lit(1.0)).checkpoint()
-    change = 1.0
+    change, number = 1.0, 0
     while change > tolerance:
         given = (shares.join(scores.withColumnRenamed("id", "src"), "src")
                  .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("score")).alias("given")))
-        scores = scores.join(given, "id", "left").select(
-            "id", (1 + F.coalesce("given", F.lit(0.0))).alias("score"), F.col("score").alias("before")).checkpoint()
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
-        scores = scores.drop("before")
+        passed = scores.join(given, "id", "left").select(
+            "id", "score", F.coalesce("given", F.lit(0.0)).alias("given")).checkpoint()
+        gain = F.col("given") - F.col("score")
+        n, total_gain, least, most = passed.agg(F.count(F.lit(1)), F.sum(gain), F.min(gain), F.max(gain)).first()
+        if not n:
+            break
+        factor = -n / total_gain if number < RESCALED_ROUNDS else 1.0
+        change = max(abs(1 + factor * least), abs(1 + factor * most))
+        scores = passed.select("id", (1 + factor * F.col("given")).alias("score"))
+        number += 1
+    shares.unpersist()
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("id", (F.col("score") / F.lit(total)).alias("rank"))
 

@@ -43,6 +43,17 @@ def test_pagerank_of_two_vertices_and_of_none(spark):
     assert pagerank(_graph(spark, [], [])).collect() == []
 
 
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    """Each round moves all scores, so rounds set how much is shuffled and written."""
+    frame, kept = type(spark.range(0)), []
+    plain = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: kept.append(df) or plain(df, *a))
+    n = 60
+    random.seed(4)
+    pagerank(_graph(spark, range(n), [(a, random.randrange(n), 1) for a in range(n) for _ in range(5)]))
+    assert 3 <= len(kept) <= 18  # plain rounds: over 40
+
+
 def test_distances_equal_a_plain_search(spark):
     n = 60
     edges = _random_edges(3, n)
