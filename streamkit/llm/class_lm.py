@@ -14,13 +14,13 @@ their classes by a join. Only words that no training text has go by their ending
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from streamkit.llm.inputs import durable, utf8
 
 TEXT_END = b"\n"  # no word, since words hold no white space
-HELD_WORDS = 500_000
-HELD_NEIGHBOURS = 4_000_000
+HELD_BYTES = 1 << 24
 ENDING_BYTES = 3
 CLASSES = 64
 PASSES = 3
@@ -56,6 +55,55 @@ def ending_of(word: bytes, endings: int) -> int:
     return zlib.crc32(word[-ENDING_BYTES:]) % endings
 
 
+def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``values`` in a row, and where each one starts; the last start is the end."""
+    values = values.cast(pa.binary())
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    starts = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1].astype(np.int64)
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]], starts - starts[0]
+
+
+def _split(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Binary values from their bytes in a row and their starts."""
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1,
+                                 [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+class Tokens(NamedTuple):
+    """The tokens of some texts, each as the number of its word in ``words``; where the texts end."""
+
+    word: np.ndarray
+    ends: np.ndarray
+    words: pa.Array
+
+    def distinct(self) -> list[bytes]:
+        """``words`` as a list; by way of NumPy this takes a fraction of the time of ``to_pylist``."""
+        return self.words.to_numpy(zero_copy_only=False).tolist()
+
+
+def coded_tokens(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    """Rows of ``batch`` with the tokens of their ``text`` (as :func:`tokens_of` gives them), about
+    ``HELD_BYTES`` of text at a time. Distinct words are few, so callers look up each just once."""
+    starts = _joined(batch.column("text"))[1]
+    row = 0
+    while row < batch.num_rows:
+        stop = max(row + 1, int(np.searchsorted(starts, starts[row] + HELD_BYTES, "right")) - 1)
+        some = batch.slice(row, stop - row)
+        found = pc.ascii_split_whitespace(pc.ascii_lower(some.column("text").cast(pa.binary()).view(pa.string())))
+        coded = found.flatten().dictionary_encode()
+        word = coded.indices.to_numpy()
+        real = pc.binary_length(coded.dictionary).to_numpy()[word] > 0  # blanks at either end leave empty parts
+        sizes = np.diff(np.r_[0, np.cumsum(real)][found.offsets.to_numpy() - found.offsets[0].as_py()])
+        ends = np.cumsum(sizes + 1) - 1
+        tokens = np.full(ends[-1] + 1, len(coded.dictionary), np.int32)
+        inside = np.ones(len(tokens), bool)
+        inside[ends] = False
+        tokens[inside] = word[real]
+        yield some, Tokens(tokens, ends, pa.concat_arrays([coded.dictionary.cast(pa.binary()), pa.array([TEXT_END])]))
+        row = stop
+
+
 class Units:
     """Clustering units of the listed words, the most frequent first."""
 
@@ -66,30 +114,22 @@ class Units:
     def _by_ending(self, word: bytes) -> int:
         return self.words + ending_of(word, self.endings)
 
-    def __call__(self, tokens: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self.of.get, tokens, repeat(-1)), np.int32, len(tokens))
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        found = np.fromiter(map(self.of.get, words, repeat(-1)), np.int32, len(words))
         for k in np.flatnonzero(found < 0).tolist():
-            found[k] = self._by_ending(tokens[k])
+            found[k] = self._by_ending(words[k])
         return found
 
 
-def _word_rows(found: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over all tokens; each task counts its own words first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
         for batch in batches:
-            for text in batch.column("text"):
-                found.update(tokens_of(text.as_py()))
-            if len(found) > HELD_WORDS:
-                yield _word_rows(found)
-                found = Counter()
-        yield _word_rows(found)
+            for _, tokens in coded_tokens(batch):
+                n = np.bincount(tokens.word, minlength=len(tokens.words))
+                some = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([tokens.words.take(pa.array(some)), pa.array(n[some])], ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -107,17 +147,15 @@ def neighbour_classes(texts: DataFrame, units, classes: np.ndarray) -> np.ndarra
         own, class_of, cells = units.value, shared.value, np.zeros(shape, np.int64).ravel()
         end = class_of[own([TEXT_END])]
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            found = [own(tokens_of(text.as_py())) for text in batch.column("text")]
-            unit = np.concatenate(found)
-            kind = class_of[unit]
-            before = np.r_[end, kind[:-1]]  # each text comes after the end of another
-            after = np.r_[kind[1:], end]
-            inside = np.ones(len(unit), bool)
-            inside[np.cumsum([len(f) for f in found]) - 1] = False  # nothing follows an end
-            cells += np.bincount(unit * (2 * CLASSES) + before, minlength=len(cells))
-            cells += np.bincount(unit[inside] * (2 * CLASSES) + CLASSES + after[inside], minlength=len(cells))
+            for _, tokens in coded_tokens(batch):
+                unit = own(tokens.distinct())[tokens.word]
+                kind = class_of[unit]
+                before = np.r_[end, kind[:-1]]  # each text comes after the end of another
+                after = np.r_[kind[1:], end]
+                inside = np.ones(len(unit), bool)
+                inside[tokens.ends] = False  # nothing follows an end
+                cells += np.bincount(unit * (2 * CLASSES) + before, minlength=len(cells))
+                cells += np.bincount(unit[inside] * (2 * CLASSES) + CLASSES + after[inside], minlength=len(cells))
         lot = TaskContext.get().partitionId() // SUM_TASKS
         for block, part in enumerate(np.split(cells, SUM_BLOCKS)):
             if part.any():
@@ -198,34 +236,22 @@ def other_words(texts: DataFrame, units, classes: np.ndarray, near: np.ndarray)
     occurs, and the class whose words have the most similar neighbours."""
     shared = texts.sparkSession.sparkContext.broadcast((classes, _habits(_class_totals(near, classes))))
 
-    def neighbours(names: dict[bytes, int], keys: list[np.ndarray]) -> pa.RecordBatch:
-        key, n = np.unique(np.concatenate(keys), return_counts=True)
-        words = pa.array(list(names), pa.binary()).take(pa.array(key // (2 * CLASSES)))
-        return pa.RecordBatch.from_arrays([words, pa.array((key % (2 * CLASSES)).astype(np.int32)), pa.array(n)],
-                                          ["word", "near", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, (class_of, _) = units.value, shared.value
         end = class_of[own([TEXT_END])]
-        names: dict[bytes, int] = {}
-        keys, held = [], 0
         for batch in batches:
-            for text in batch.column("text"):
-                tokens = tokens_of(text.as_py())
-                unit = own(tokens)
+            for _, tokens in coded_tokens(batch):
+                unit = own(tokens.distinct())[tokens.word]
                 kind = class_of[unit]
-                rare = np.flatnonzero(unit >= own.words)
-                if not len(rare):
-                    continue
-                name = np.array([names.setdefault(tokens[k], len(names)) for k in rare.tolist()]) * (2 * CLASSES)
-                inside = rare < len(tokens) - 1  # nothing follows an end
-                keys += [name + np.r_[end, kind][rare], name[inside] + CLASSES + kind[rare[inside] + 1]]
-                held += 2 * len(rare)
-                if held > HELD_NEIGHBOURS:
-                    yield neighbours(names, keys)
-                    names, keys, held = {}, [], 0
-        if keys:
-            yield neighbours(names, keys)
+                rare = unit >= own.words
+                inside = rare.copy()
+                inside[tokens.ends] = False  # nothing follows an end
+                name = tokens.word.astype(np.int64) * (2 * CLASSES)
+                key, n = np.unique(np.r_[(name + np.r_[end, kind[:-1]])[rare],
+                                         (name + CLASSES + np.r_[kind[1:], end])[inside]], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [tokens.words.take(pa.array(key // (2 * CLASSES))), pa.array((key % (2 * CLASSES)).astype(np.int32)),
+                     pa.array(n)], ["word", "near", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, habits = shared.value
@@ -375,13 +401,14 @@ def _coded_texts(rows: DataFrame, listed: Listed, others: DataFrame) -> DataFram
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for kinds, found in zip(batch.column("kinds"), batch.column("found")):
-                own = np.frombuffer(kinds.as_py(), np.uint8).copy()
-                for word in found.as_py():
-                    own[np.frombuffer(word["places"], "<i4")] = word["class"]
-                out.append(own.tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(out, pa.binary())], batch.schema.names[:-1])
+            kinds, starts = _joined(batch.column("kinds"))
+            kinds, found = kinds.copy(), batch.column("found")
+            places, kind = found.flatten().flatten()
+            at, bounds = _joined(places)
+            times = np.diff(bounds) // 4
+            text = np.repeat(starts[:-1], np.diff(found.offsets.to_numpy()))
+            kinds[at.view("<i4") + np.repeat(text, times)] = np.repeat(kind.to_numpy(), times)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], _split(kinds, starts)], batch.schema.names[:-1])
 
     return whole.drop("row").mapInArrow(
         fill, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, shares double, kinds binary")
@@ -392,25 +419,36 @@ def _code(batches: Iterator[pa.RecordBatch], listed: Listed) -> Iterator[pa.Reco
     words, whose count and class are yet to be joined. The first kind has a ``word`` that is
     none, different for each text, and no ``places``. Until then words go by their ending."""
     number = TaskContext.get().partitionId() << 33
-    shares = np.log10(listed.n + PRIOR)
-    types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary(), pa.binary())
+    shares = np.r_[np.log10(listed.n + PRIOR), 0.0]  # the last is for words that aren't listed
     names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "shares", "kinds", "word", "places"]
     for batch in batches:
-        out: list[tuple] = []
-        for doc_id, text, held_out in zip(*(batch.column(c) for c in ("doc_id", "text", "held_out"))):
-            tokens = tokens_of(text.as_py())
-            at = np.fromiter(map(listed.place.get, tokens, repeat(-1)), np.int32, len(tokens))
-            known = at >= 0
-            kinds = np.zeros(len(tokens), np.uint8)
-            kinds[known] = listed.classes[at[known]]
-            places: dict[bytes, list[int]] = {}
-            for k in np.flatnonzero(~known).tolist():
-                places.setdefault(tokens[k], []).append(k)
-            for word, own in places.items():
-                kinds[own] = listed.endings[ending_of(word, len(listed.endings))]
-                out.append((number, None, None, 0, 0, 0.0, None, word, np.array(own, "<i4").tobytes()))
-            out.append((number, doc_id.as_py(), held_out.as_py(), len(tokens), int(known.sum()),
-                        float(shares[at[known]].sum()), kinds.tobytes(), b" %d" % number, None))
-            number += 1
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(column, t) for column, t in zip(zip(*out), types)], names)
+        for some, tokens in coded_tokens(batch):
+            words = tokens.distinct()
+            place = np.fromiter(map(listed.place.get, words, repeat(-1)), np.int32, len(words))
+            kind = np.zeros(len(words), np.uint8)
+            kind[place >= 0] = listed.classes[place[place >= 0]]
+            for k in np.flatnonzero(place < 0).tolist():
+                kind[k] = listed.endings[ending_of(words[k], len(listed.endings))]
+            at, starts = place[tokens.word], np.r_[0, tokens.ends + 1]
+            sizes = np.diff(starts)
+            rows = np.arange(number, number + len(sizes))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), some.column("doc_id"), some.column("held_out"), pa.array(sizes),
+                 pa.array(np.add.reduceat(at >= 0, starts[:-1], dtype=np.int64)),
+                 pa.array(np.add.reduceat(shares[at], starts[:-1])), _split(kind[tokens.word], starts),
+                 pa.array([b" %d" % row for row in rows.tolist()], pa.binary()), pa.nulls(len(rows), pa.binary())], names)
+
+            # One row for each text and word: the word's places in the text.
+            rest = np.flatnonzero(at < 0)
+            text = np.repeat(np.arange(len(sizes)), sizes)[rest]
+            key = text * len(words) + tokens.word[rest]
+            order = np.argsort(key, kind="stable")
+            first = np.flatnonzero(np.diff(key[order], prepend=-1))
+            places = (rest - starts[text])[order].astype("<i4")
+            one = order[first]
+            zeros = pa.array(np.zeros(len(one), np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[text[one]]), pa.nulls(len(one), pa.int64()), pa.nulls(len(one), pa.bool_()), zeros, zeros,
+                 zeros.cast(pa.float64()), pa.nulls(len(one), pa.binary()), tokens.words.take(pa.array(tokens.word[rest[one]])),
+                 _split(places.view(np.uint8), np.r_[first, len(order)] * 4)], names)
+            number += len(rows)

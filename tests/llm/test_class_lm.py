@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,28 @@ def test_probabilities_add_up_to_one():
     assert np.allclose((within + 0.5) / 10**model.room, 1)
 
 
+def test_coded_tokens_equal_plain_ones(monkeypatch):
+    """Also on odd white space and bytes that are no UTF-8, and in whatever lots the texts come."""
+    texts = [b"", b" ", b"a B\x0bc\x1cd\x85 ", b"\tX x\r\n\x00", b"\xff\xa0 \xc3\x84", b"end"] * 3
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"]).slice(1)
+    for held in (1, 12, 1 << 20):
+        monkeypatch.setattr(class_lm, "HELD_BYTES", held)
+        found = []
+        for some, tokens in class_lm.coded_tokens(batch):
+            words = tokens.words.take(pa.array(tokens.word)).to_pylist()
+            parts = [p.tolist() for p in np.split(np.array(words, object), tokens.ends + 1)[:-1]]
+            assert len(parts) == some.num_rows
+            found += parts
+        assert found == [class_lm.tokens_of(t) for t in texts[1:]]
+
+
+def test_words_are_looked_up_once_for_many_texts():
+    """Most of the time went into looking up every single token."""
+    batch = pa.RecordBatch.from_arrays([pa.array([b"one two two"] * 1000, pa.binary())], ["text"])
+    (_, tokens), = class_lm.coded_tokens(batch)
+    assert sorted(tokens.words.to_pylist()) == [b"\n", b"one", b"two"] and len(tokens.word) == 4000
+
+
 def test_likelihood_rises_with_each_pass():
     rng = np.random.default_rng(7)
     kinds = rng.integers(0, 12, 400)
