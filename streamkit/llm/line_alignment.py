@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,30 +34,61 @@ RARE = 50           # a line that more documents have is common
 PASSAGE_WORDS = 24  # two or more common lines in a row link documents if they have this many words
 CHANCE = 8          # fewer equal words beside a block may be chance
 LONG_LINE = 24      # words
+SHORT_WORD = 32     # bytes
 AROUND = 6
 NO_ID = 2**62       # texts without an id come after this, told apart by their hash
 TEXT_BYTES = 1 << 20    # cut at a time
 BROADCAST_PAIRS = 500_000   # at most about 20 MB are broadcast
 _KEY = ["_doc", "_copy"]
 
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _CLOSERS = np.isin(np.arange(256), [*b")]\"'"])
 _STOPS = np.isin(np.arange(256), [*b".!?"])
 _INNER = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+_MAY_END = _CLOSERS | _STOPS | np.isin(np.arange(256), [0x99, 0x9D])    # these two end curly quotes
 # Sentence marks of scripts that need no white space behind them.
 _MARKS = [mark.encode() for mark in "。！？।॥؟۔။។"]
 # Random odd factors for the bytes of a word, and for places in a word or line.
 _random = np.random.default_rng(7)
-_BYTES = np.where(_SPACE, 0, _random.integers(2**63, size=256) * 2 + 1).astype(np.uint64)
+_BYTES = np.where(np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]), 0,
+                  _random.integers(2**63, size=256) * 2 + 1).astype(np.uint64)
 _PLACES = (_random.integers(2**63, size=1 << 13) * 2 + 1).astype(np.uint64)
+# What two neighbouring bytes add to the hash of a short word, by their place in it.
+_PAIRS = (_PLACES[1:SHORT_WORD:2, None, None] * _BYTES[:, None]
+          + _PLACES[:SHORT_WORD:2, None, None] * _BYTES).reshape(-1, 1 << 16)
+# Masks of the first 0 to 8 bytes, and blanks, which add nothing, for the others.
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+_BLANKS = ~_FIRST_BYTES & np.uint64(0x2020202020202020)
+
+
+def _mixed(total: np.ndarray) -> np.ndarray:
+    return (total ^ (total >> np.uint64(29))) * _PLACES[0]
 
 
 def _ordered_sum(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of each stretch of ``values`` that depends on their order."""
     sizes = np.diff(np.append(starts, len(values)))
     place = np.arange(len(values)) - np.repeat(starts, sizes)
-    total = np.add.reduceat(values * _PLACES[place & (len(_PLACES) - 1)], starts)
-    return (total ^ (total >> np.uint64(29))) * _PLACES[0]
+    return _mixed(np.add.reduceat(values * _PLACES[place & (len(_PLACES) - 1)], starts))
+
+
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``_ordered_sum`` of the bytes of each word. Short words are read eight bytes at a time."""
+    padded = np.append(data, np.full(8, 32, np.uint8))
+    eight = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))  # those from each byte on
+    total, size = np.zeros(len(start), np.uint64), end - start
+    rest = np.arange(len(start))
+    for at in range(0, SHORT_WORD, 8):
+        left = np.minimum(size[rest] - at, 8)
+        pairs = (eight[start[rest] + at] & _FIRST_BYTES[left] | _BLANKS[left]).view(np.uint16).reshape(-1, 4)
+        total[rest] += sum(_PAIRS[at // 2 + k].take(pairs[:, k]) for k in range(4))
+        rest = rest[size[rest] > at + 8]
+        if not len(rest):
+            return _mixed(total)
+    total = _mixed(total)
+    own = np.append(0, np.cumsum(size[rest]))
+    long = np.repeat(start[rest] - own[:-1], size[rest]) + np.arange(own[-1])
+    total[rest] = _ordered_sum(_BYTES[data[long]], own[:-1])
+    return total
 
 
 @dataclass
@@ -78,7 +109,7 @@ def cut_texts(texts: pa.Array) -> Lines:
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    space = _SPACE[data]
+    space = (data == 32) | (data - np.uint8(9) < 5)
     stop = np.zeros(len(data) + 1, bool)        # a word can't go on over these places
     stop[offsets] = True
     marked = np.zeros(len(data) + 1, bool)
@@ -94,30 +125,35 @@ def cut_texts(texts: pa.Array) -> Lines:
     if not len(start):
         none = np.zeros(0, np.uint64)
         return Lines(start, end, none, np.zeros(0, bool), np.zeros(1, np.int64), none, np.zeros(len(texts) + 1, np.int64))
-    words = _ordered_sum(_BYTES[data[start[0]:]], start - start[0])
-    text = np.searchsorted(offsets, start, side="right") - 1
-    newlines = np.append(0, np.cumsum(data == 10))
-    breaks = newlines[np.append(start[1:], len(data))] > newlines[end]
+    words = _word_hashes(data, start, end)
+    text_words = np.searchsorted(start, offsets)    # each text's first word, then their number
+    # A line break belongs to the word before it.
+    before = np.searchsorted(start, np.flatnonzero(data == 10)) - 1
+    breaks = np.zeros(len(start), bool)
+    breaks[before[before >= 0]] = True
+    ends = breaks | marked[end]
+    ends[text_words[text_words > 0] - 1] = True
     # The last character, without quotes and brackets that close behind it.
-    last = end - 1
+    word = np.flatnonzero(_MAY_END[data[end - 1]])
+    begin, last = start[word], end[word] - 1
     for _ in range(2):
         wide = (data[last] == 0x9D) | (data[last] == 0x99)
-        wide &= (last - start > 2) & (data[last - 1] == 0x80) & (data[last - 2] == 0xE2)
-        last = last - np.where(wide, 3, (_CLOSERS[data[last]] & (last > start)).astype(np.int64))
-    ends = breaks | marked[end] | (_STOPS[data[last]] & (last > start) & _INNER[data[last - 1]])
-    ends[:-1] |= text[1:] != text[:-1]
-    first = np.append(0, np.flatnonzero(ends[:-1]) + 1)
+        wide &= (last - begin > 2) & (data[last - 1] == 0x80) & (data.take(last - 2, mode="clip") == 0xE2)
+        last = last - np.where(wide, 3, (_CLOSERS[data[last]] & (last > begin)).astype(np.int64))
+    ends[word] |= _STOPS[data[last]] & (last > begin) & _INNER[data[last - 1]]
+    begins = np.append(True, ends[:-1])
+    first = np.flatnonzero(begins)
     sizes = np.diff(np.append(first, len(words)))
     if sizes.max() > LONG_LINE:
-        line = np.repeat(np.arange(len(first)), sizes)
-        inner = len(words) - 2 * AROUND
-        own = words[AROUND:AROUND + inner]
-        least = (line[:inner] == line[2 * AROUND:]) & (sizes[line[AROUND:AROUND + inner]] > LONG_LINE)
-        for k in range(AROUND):
-            least &= (own < words[k:k + inner]) & (own <= words[k + AROUND + 1:k + AROUND + 1 + inner])
-        first = np.union1d(first, np.flatnonzero(least) + AROUND)
+        line = np.repeat(np.where(sizes > LONG_LINE, np.arange(len(first)), -1), sizes)
+        # Words of long lines that have AROUND words of their line on both sides.
+        inner = np.flatnonzero((line[AROUND:-AROUND] >= 0) & (line[:-2 * AROUND] == line[2 * AROUND:])) + AROUND
+        for k in range(1, AROUND + 1):
+            inner = inner[(words[inner] < words[inner - k]) & (words[inner] <= words[inner + k])]
+        begins[inner] = True
+        first = np.flatnonzero(begins)
     return Lines(start, end, words, breaks, np.append(first, len(words)), _ordered_sum(words, first),
-                 np.searchsorted(text[first], np.arange(len(texts) + 1)))
+                 np.searchsorted(first, text_words))
 
 
 def line_runs(cut: Lines, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -344,13 +380,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).bitwiseAND(F.lit(NO_ID - 1)) + NO_ID).alias("_doc"),
         F.hash(text_or_empty()).alias("_copy"))
     least = max(min_words, 1)
-    # Both uses list the links anew: kept, they would take about as much room as the texts.
     links = keyed.select(*_KEY, "_text").mapInArrow(
         lambda batches: _list_links(batches, least), "link bigint, _doc bigint, _copy int")
-    first = (links.groupBy("link").agg(F.min(F.struct(*_KEY)).alias("_first"), F.count(F.lit(1)).alias("_n"))
-             .filter((F.col("_n") > 1) & ((F.col("_n") <= RARE) | (F.col("link").bitwiseAND(F.lit(1)) == 1)))
-             .select("link", "_first"))
-    pairs = durable(links.join(first, "link").filter(F.struct(*_KEY) != F.col("_first")).select(*_KEY, "_first").distinct())
+    having = Window.partitionBy("link")
+    pairs = durable(
+        links.select(*_KEY, "link", F.min(F.struct(*_KEY)).over(having).alias("_first"), F.count(F.lit(1)).over(having).alias("_n"))
+        .filter((F.col("_n") <= RARE) | (F.col("link").bitwiseAND(F.lit(1)) == 1))
+        .filter(F.struct(*_KEY) != F.col("_first")).select(*_KEY, "_first").distinct())
     schema = T.StructType([
         keyed.schema["_row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.IntegerType()),
         T.StructField("repeats_of", T.ArrayType(T.LongType()))])

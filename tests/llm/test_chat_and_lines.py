@@ -106,6 +106,28 @@ def test_runs_are_the_shortest_with_enough_words():
         assert len(set(hashes.tolist())) == len({run[2] for run in expected})
 
 
+def test_word_hashes_follow_from_the_bytes():
+    """Words of any length, followed by a blank, by a sentence mark or by the next text."""
+    words = [("Añ0)" * 20)[n % 3:][:n] for n in range(1, 70)]
+    texts = [w + end for w in words for end in (" ", "。x", "")]
+    found = cut_texts(pa.array([t.encode() for t in texts], pa.binary()))
+    expected = []
+    for word in " ".join(texts).replace("。", "。 ").split():
+        total = sum(int(line_alignment._BYTES[b]) * int(line_alignment._PLACES[k])
+                    for k, b in enumerate(word.encode())) % 2**64
+        expected.append((total ^ total >> 29) * int(line_alignment._PLACES[0]) % 2**64)
+    assert found.words.tolist() == expected
+    assert all(len(cut_texts(pa.array([t], pa.binary())).lines) == 1 for t in (b"a", b".", b")"))
+
+
+def test_texts_are_cut_once_to_link_them(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(line_alignment, "durable", lambda df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or df)
+    remove_repeated_lines(spark.range(9).selectExpr("id AS doc_id", "'one line for all of these texts' AS text"))
+    assert [plan.count("MapInArrow") for plan in plans] == [1]
+
+
 def test_passages_within_paragraphs_are_found(spark):
     draw = random.Random(3)
     sentences = lambda n: " ".join(
