stream_cogroup_apply: hand small groups over as arrays, not frames

Symptom: the job spent nearly all its time in Python, although most groups have a single row.
Evidence: over 800,000 work lines the stage with the co-group function took 126 task seconds for 286,000 groups; in a profile, building and joining a pandas frame for each result cost most, then slicing frames for each group.
Fix: cogroup_apply and run_cogroup take raw=True: the function gets slices of NumPy arrays and returns plain tuples. The ratio function uses it, also in cogroup_apply_udf. Functions over frames work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2013 -> 390 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11666 -> 947 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 2122 -> 361 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -86,8 +86,18 @@ def _slices(numbers: np.ndarray, n: int) -> np.ndarray:
     return np.searchsorted(numbers, np.arange(n + 1))
 
 
+def _pieces(pdf: pd.DataFrame, bounds: np.ndarray, raw: bool) -> Iterator[pd.DataFrame | dict[str, np.ndarray]]:
+    """The rows between each offset and the next: as frames, or with ``raw`` as arrays by column name."""
+    spans = zip(bounds[:-1], bounds[1:])
+    if not raw:
+        return (pdf.iloc[start:end] for start, end in spans)
+    columns = {name: column.to_numpy("datetime64[us]" if isinstance(column.dtype, pd.DatetimeTZDtype) else None)
+               for name, column in pdf.items()}
+    return ({name: column[start:end] for name, column in columns.items()} for start, end in spans)
+
+
 def apply_sorted_groups(df: DataFrame, keys: list[str],
-                        per_batch: Callable[[pd.DataFrame], list[pd.DataFrame]],
+                        per_batch: Callable[[pd.DataFrame], Iterable[pd.DataFrame | list[tuple]]],
                         schema: str | T.StructType, order: Sequence[str] = (),
                         exact: bool = False) -> DataFrame:
     """Run ``per_batch`` over whole groups of ``keys``, many groups per Python call.
@@ -95,17 +105,24 @@ def apply_sorted_groups(df: DataFrame, keys: list[str],
     Rows are hash-partitioned and sorted by ``keys``, then ``order``; with ``exact``, integer
     columns with nulls stay integers; each Arrow batch is handed
     over as complete groups, the batch's last group being held back until the
-    next batch shows where it ends. ``per_batch`` returns output frames (for
-    example one per group). Small groups then cost a pandas slice each instead
+    next batch shows where it ends. ``per_batch`` returns output frames or lists of
+    rows (for example one per group). Small groups then cost a pandas slice each instead
     of a separate Arrow round trip per group; memory stays one batch plus one group.
     """
     st = _fields(schema)
     arrow_schema = to_arrow_schema(st)
 
     def emit(pdf: pd.DataFrame) -> Iterator[pa.RecordBatch]:
-        outs = [o for o in per_batch(pdf) if len(o)]
-        if outs:
-            yield from pandas_to_arrow(pd.concat(outs, ignore_index=True), arrow_schema).to_batches()
+        frames, rows = [], []
+        for out in per_batch(pdf):
+            if not isinstance(out, pd.DataFrame):
+                rows.extend(out)
+            elif len(out):
+                frames.append(out)
+        if frames:
+            yield from pandas_to_arrow(pd.concat(frames, ignore_index=True), arrow_schema).to_batches()
+        if rows:
+            yield from rows_to_arrow(rows, arrow_schema).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -352,10 +369,14 @@ def window_apply(df: DataFrame, keys: list[str], window_cols: list[str | Column]
 
 def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, size: str,
                   fn: Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame],
-                  schema: str | T.StructType) -> DataFrame:
+                  schema: str | T.StructType, raw: bool = False) -> DataFrame:
     """Hand both inputs' rows of each key and tumbling window to
     ``fn(key, left_pdf, right_pdf) -> pdf``; ``key`` ends with the window start.
-    A group exists when either side has rows."""
+    A group exists when either side has rows.
+
+    With ``raw``, ``fn`` gets each side as a dict of NumPy arrays by column name (timestamps in UTC)
+    and returns a list of tuples in the order of ``schema``. Where groups have few rows, making
+    frames for them costs far more than what ``fn`` does."""
     # Both inputs become one tagged table (each side's columns prefixed), sorted
     # by key and window, so a Python call handles many co-groups at once.
     lcols, rcols = left.columns, right.columns
@@ -371,13 +392,12 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], ts: str, s
     lnames = {f"_l_{c}": c for c in lcols}
     rnames = {f"_r_{c}": c for c in rcols}
 
-    def per_batch(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+    def per_batch(pdf: pd.DataFrame) -> Iterator[pd.DataFrame | list[tuple]]:
         numbers, keys_of = _group_bounds(pdf, group)
         is_left = pdf["_left"].to_numpy(dtype=bool)
         lefts = plain_integers(pdf.loc[is_left, list(lnames)].set_axis(lcols, axis=1).reset_index(drop=True))
         rights = plain_integers(pdf.loc[~is_left, list(rnames)].set_axis(rcols, axis=1).reset_index(drop=True))
-        la, ra = _slices(numbers[is_left], len(keys_of)), _slices(numbers[~is_left], len(keys_of))
-        return [fn(key, lefts.iloc[la[g]:la[g + 1]], rights.iloc[ra[g]:ra[g + 1]])
-                for g, key in enumerate(keys_of)]
+        return map(fn, keys_of, _pieces(lefts, _slices(numbers[is_left], len(keys_of)), raw),
+                   _pieces(rights, _slices(numbers[~is_left], len(keys_of)), raw))
 
     return apply_sorted_groups(lw.unionByName(rw), group, per_batch, schema, exact=True)

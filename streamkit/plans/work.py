@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +54,11 @@ def comap_tagged_union(spark: SparkSession, base: str) -> DataFrame:
     return connect_comap(laps, work, cols, cols)
 
 
-def ratio_cogroup(key: tuple, hours: pd.DataFrame, produced: pd.DataFrame) -> pd.DataFrame:
+def ratio_cogroup(key: tuple, hours: dict[str, np.ndarray], produced: dict[str, np.ndarray]) -> list[tuple]:
     """Co-group function: both feeds' rows of one employee and window to one ratio row."""
-    h = float(hours["amount"].sum(skipna=False)) if len(hours) else 0.0
-    p = float(produced["amount"].sum(skipna=False)) if len(produced) else 0.0
+    h, p = hours["amount"].sum(), produced["amount"].sum()
     with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = float(np.float64(p) / np.float64(h))
-    return pd.DataFrame({"employee": [key[0]], "window_start": [key[1]],
-                         "hours": [h], "produced": [p], "ratio": [ratio]})
+        return [(*key, h, p, p / h)]
 
 
 def cogroup_apply_udf(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +68,7 @@ def cogroup_apply_udf(spark: SparkSession, base: str) -> DataFrame:
     produced = work.filter(F.col("stream") == "produced")
     return cogroup_apply(hours, produced, ["employee"], "arrived", "30 seconds", ratio_cogroup,
                          "employee string, window_start timestamp, hours double, "
-                         "produced double, ratio double")
+                         "produced double, ratio double", raw=True)
 
 
 def stream_cogroup_apply(spark: SparkSession, base: str, work: str | None = None,
@@ -84,5 +80,5 @@ def stream_cogroup_apply(spark: SparkSession, base: str, work: str | None = None
 
     return run_cogroup(stream("hours"), stream("produced"), ["employee"], "arrived", "30 seconds", ratio_cogroup,
                        "employee string, window_start timestamp, hours double, produced double, ratio double",
-                       work or job_dir(spark, "stream_cogroup_apply"), delay_seconds
+                       work or job_dir(spark, "stream_cogroup_apply"), delay_seconds, raw=True
                        ).select("employee", "window_start", "ratio")

@@ -86,8 +86,9 @@ def window_step(keys: list[str], order: str, size: int, columns: list[str],
 
 def run_cogroup(left: DataFrame, right: DataFrame, keys: list[str], time: str, size: str,
                 fn: Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str, work: str,
-                delay_seconds: float = 3600.0) -> DataFrame:
+                delay_seconds: float = 3600.0, raw: bool = False) -> DataFrame:
     """Hand two streams' rows of each key and window of ``time`` to ``fn(key, left_rows, right_rows)``.
+    See :func:`streamkit.operators.udf.cogroup_apply` for ``raw``, which suits groups of few rows.
 
     A group is complete, and goes to ``fn``, once both streams are ``delay_seconds`` past its end. Until
     then its rows wait in the state. The result adds what ``fn`` makes of the groups that wait
@@ -105,7 +106,7 @@ def run_cogroup(left: DataFrame, right: DataFrame, keys: list[str], time: str, s
 
     def apply(rows: DataFrame) -> DataFrame:
         sides = [rows.filter(F.col(side).isNotNull()).select(f"{side}.*") for side in names]
-        return cogroup_apply(*sides, keys, time, size, fn, schema)
+        return cogroup_apply(*sides, keys, time, size, fn, schema, raw)
 
     def step(batch: DataFrame, prev: DataFrame | None):
         clocks = [F.max(F.when(F.col(side).isNotNull(), F.col("_at"))).alias(side) for side in names]

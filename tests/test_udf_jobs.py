@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from streamkit.operators.udf import keyed_running_reduce, udf_map_filter
+from streamkit.operators.udf import cogroup_apply, keyed_running_reduce, udf_map_filter
 from streamkit.plans import courses, work
 
 from .compare import diff
 from .conftest import data_dir
+from .tables import at, utc
 
 
 def test_cogroup_function_equals_grouped_ratio(spark):
@@ -18,6 +21,29 @@ def test_cogroup_function_equals_grouped_ratio(spark):
     assert diff(udf.collect(), built_in.select(*udf.columns).collect()) == ""
 
 
+def test_raw_cogroups_hold_the_same_rows_as_frames(spark):
+    """Null keys, groups with one side only, missing numbers, and rows that come twice."""
+    left = spark.createDataFrame([("a", 1.5, at(1)), ("a", 1.5, at(1)), ("a", None, at(40)), (None, 2.0, at(2))],
+                                 "name string, x double, ts timestamp")
+    right = spark.createDataFrame([("a", 7, at(3)), (None, 2 ** 53 + 1, at(4)), ("b", 9, at(5))],
+                                  "name string, n bigint, ts timestamp")
+    given = (left, right, ["name"], "ts", "30 seconds")
+    schema = "name string, start timestamp, x double, n array<bigint>, times array<string>"
+
+    def of_frames(key, a, b):
+        return pd.DataFrame({"name": [key[0]], "start": [key[1]], "x": [a["x"].sum(skipna=False)],
+                             "n": [b["n"].tolist()], "times": [a["ts"].dt.strftime("%H:%M:%S").tolist()]})
+
+    def of_arrays(key, a, b):
+        assert all(isinstance(column, np.ndarray) for side in (a, b) for column in side.values())
+        return [(*key, a["x"].sum(), b["n"].tolist(), [str(time)[11:19] for time in a["ts"]])]
+
+    found = cogroup_apply(*given, of_arrays, schema, raw=True).collect()
+    assert len(found) == 4 and (None, utc(0), 2.0, [2 ** 53 + 1], ["08:00:02"]) in found
+    assert diff(found, cogroup_apply(*given, of_frames, schema).collect()) == ""
+    assert cogroup_apply(*given, lambda *group: [], schema, raw=True).collect() == []
+
+
 def test_sequential_and_split_running_reduce_agree(spark):
     base = data_dir("sf0.01")
     rows = courses.valid_courses(spark, base).select(
