stream_window_apply: hand short windows over as arrays, not frames

Symptom: the job spent most of its time in Python, on windows of five rows each.
Evidence: over 600,000 sign-up lines the stage with the window function took 90 task seconds for 118,000 windows; timed apart, picking rows, counting and building a result frame with pandas took about 1 ms a window, and the counting itself a small part of that.
Fix: window_apply and window_step take raw=True: the function gets slices of NumPy arrays and returns plain tuples. The booking histogram uses it, also in window_apply_udf. Functions over frames work as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1149 -> 351 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6146 -> 701 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1179 -> 284 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -346,21 +346,20 @@ def group_reduce(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
 
 def window_apply(df: DataFrame, keys: list[str], window_cols: list[str | Column],
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType,
-                 order: list[str] | None = None) -> DataFrame:
+                 order: list[str] | None = None, raw: bool = False) -> DataFrame:
     """Hand each key and window (given as grouping columns, e.g. a count-window
     number or ``window(ts, size)``) with all its rows, sorted by ``order``, to
-    ``fn(pdf) -> pdf``."""
+    ``fn(pdf) -> pdf``. With ``raw``, ``fn`` takes arrays and returns tuples, as in
+    :func:`cogroup_apply`."""
     names = [c if isinstance(c, str) else f"_w{i}" for i, c in enumerate(window_cols)]
     grouped = df.select("*", *[c.alias(n) for c, n in zip(window_cols, names) if not isinstance(c, str)])
     group = [*keys, *names]
     takes_key = len(inspect.signature(fn).parameters) == 2
 
-    def per_batch(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+    def per_batch(pdf: pd.DataFrame) -> Iterator[pd.DataFrame | list[tuple]]:
         numbers, keys_of = _group_bounds(pdf, group)
-        rows = pdf.reset_index(drop=True)
-        at = _slices(numbers, len(keys_of))
-        return [fn(key, rows.iloc[at[g]:at[g + 1]]) if takes_key else fn(rows.iloc[at[g]:at[g + 1]])
-                for g, key in enumerate(keys_of)]
+        windows = _pieces(pdf.reset_index(drop=True), _slices(numbers, len(keys_of)), raw)
+        return map(fn, keys_of, windows) if takes_key else map(fn, windows)
 
     return apply_sorted_groups(grouped, group, per_batch, schema, order=order or [])
 

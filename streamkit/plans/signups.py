@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections import Counter
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +53,12 @@ def us_signup_count_window_histogram(spark: SparkSession, base: str,
                                   buckets=seq_buckets(spark, base, "signup_lines", rows_per_bucket))
 
 
-def us_histogram_window(pdf: pd.DataFrame) -> pd.DataFrame:
+def us_histogram_window(rows: dict[str, np.ndarray]) -> list[tuple]:
     """Window function: one block's rows in, its US booking histogram out (if complete)."""
-    if len(pdf) != BLOCK_ROWS:
-        return pd.DataFrame({"window_no": pd.Series([], dtype="int64"),
-                             "counts": pd.Series([], dtype=object)})
-    us = pdf.loc[pdf["country"] == "US", "course"]
-    counts = {str(k): int(v) for k, v in us.value_counts().items()}
-    return pd.DataFrame({"window_no": [int(pdf["window_no"].iloc[0])], "counts": [counts]})
+    if len(rows["course"]) != BLOCK_ROWS:
+        return []
+    us = Counter(course for course, country in zip(rows["course"], rows["country"]) if country == "US")
+    return [(rows["window_no"][0], dict(us.most_common()))]
 
 
 def window_apply_udf(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def window_apply_udf(spark: SparkSession, base: str, rows_per_bucket: int | None
     blocks = count_window_numbers(parse_delimited(lines, SIGNUP_LINE), [], ["seq"], BLOCK_ROWS,
                                   buckets=seq_buckets(spark, base, "signup_lines", rows_per_bucket))
     return window_apply(blocks.select("window_no", "course", "country"), [], ["window_no"],
-                        us_histogram_window, "window_no long, counts map<string,bigint>")
+                        us_histogram_window, "window_no long, counts map<string,bigint>", raw=True)
 
 
 def stream_window_apply(spark: SparkSession, base: str, work: str | None = None,
@@ -77,6 +77,6 @@ def stream_window_apply(spark: SparkSession, base: str, work: str | None = None,
     signups = parse_delimited(stream_table(spark, base, "signup_lines", files_per_batch).select("seq", "value"),
                               SIGNUP_LINE)
     step = window_step([], "seq", BLOCK_ROWS, ["course", "country"], us_histogram_window,
-                       "window_no long, counts map<string,bigint>")
+                       "window_no long, counts map<string,bigint>", raw=True)
     run_carried(signups, step, f"{work}/out", f"{work}/state", f"{work}/checkpoint", order="seq")
     return read_batches(spark, f"{work}/out")

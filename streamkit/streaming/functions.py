@@ -55,9 +55,10 @@ def reduce_step(keys: list[str], order: str, values: list[str], fn: Callable[[tu
 
 
 def window_step(keys: list[str], order: str, size: int, columns: list[str],
-                fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> Step:
+                fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, raw: bool = False) -> Step:
     """Hand every ``size`` consecutive rows of a key (of the whole feed without ``keys``) to ``fn``, once
-    they are complete and in order, with their ``window_no``.
+    they are complete and in order, with their ``window_no``. See
+    :func:`streamkit.operators.udf.cogroup_apply` for ``raw``, which suits short windows.
 
     State: the rows of each key's open window, and how many rows its finished windows hold.
     """
@@ -79,7 +80,7 @@ def window_step(keys: list[str], order: str, size: int, columns: list[str],
             *keys, order, *columns, F.floor(F.col("_place") / size).alias("window_no"))
         still_open = numbered.filter(F.col("_place") >= finished).select(*groups, order, *columns)
         state = still_open.unionByName(reached.select(*groups, finished.alias("_done")), allowMissingColumns=True)
-        return window_apply(whole, keys, ["window_no"], fn, schema, order=[order]), state
+        return window_apply(whole, keys, ["window_no"], fn, schema, order=[order], raw=raw), state
 
     return step
 

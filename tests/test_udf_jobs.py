@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from streamkit.operators.udf import cogroup_apply, keyed_running_reduce, udf_map_filter
+from streamkit.operators.udf import cogroup_apply, keyed_running_reduce, udf_map_filter, window_apply
 from streamkit.plans import courses, work
 
 from .compare import diff
@@ -44,6 +44,26 @@ def test_raw_cogroups_hold_the_same_rows_as_frames(spark):
     assert cogroup_apply(*given, lambda *group: [], schema, raw=True).collect() == []
 
 
+def test_raw_windows_hold_the_same_rows_as_frames(spark):
+    """Null keys and texts, windows in order, and functions with and without the key."""
+    rows = spark.createDataFrame([(k, "ab"[k % 2] if k % 5 else None, None if k % 7 == 3 else f"w{k}") for k in range(40)],
+                                 "id bigint, name string, word string")
+    schema = "name string, ids array<bigint>, words array<string>"
+
+    def of_frame(window):
+        return pd.DataFrame({"name": [window["name"].iloc[0]], "ids": [window["id"].tolist()],
+                             "words": [window["word"].tolist()]})
+
+    def of_arrays(key, window):
+        return [(key[0], window["id"].tolist(), window["word"].tolist())]
+
+    found = window_apply(rows, ["name"], [], of_arrays, schema, order=["id"], raw=True).collect()
+    assert len(found) == 3 and all(row.ids == sorted(row.ids) for row in found)
+    assert diff(found, window_apply(rows, ["name"], [], of_frame, schema, order=["id"]).collect()) == ""
+    assert diff(found, window_apply(rows, ["name"], [], lambda window: of_arrays(window["name"], window), schema,
+                                    order=["id"], raw=True).collect()) == ""
+
+
 def test_sequential_and_split_running_reduce_agree(spark):
     base = data_dir("sf0.01")
     rows = courses.valid_courses(spark, base).select(
