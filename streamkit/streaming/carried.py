stream_drop_resent_lines: group the lines once for the state, not twice

Symptom: each batch computed the same results again and again: when each line was last seen was found once to decide what to forget, and once more to write the state.
Evidence: over 2,400,000 enrolment lines each of these passes made SHA-256 digests of all lines, sorted and shuffled them (117 MB). Passes that only count or order rows made the digests as well, to tell which lines have a key.
Fix: resend_step takes a safe limit from the newest row when it writes the state and applies the exact rule when it reads it. Rows are told apart by the key itself, not by its digest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 987 s, shuffle 8.07 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 17.47 -> 17.46 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6193 -> 4494 s, shuffle 49.34 -> 36.20 GB, spill 14.94 -> 9.53 GB, read 90.55 -> 90.63 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1202 -> 889 s, shuffle 8.07 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 17.45 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.operators.markers import Segments, mark_segments, marker_word_counts
@@ -274,21 +274,28 @@ def resend_step(key: str, order: str, time: str, within_seconds: float, forget_s
     before it; rows with a null key always pass. State: when each key was last seen. Keys are forgotten
     ``forget_seconds`` after the latest ``time`` of all, so rows must not lag behind by more than that.
     """
+    def recent(latest: int | None) -> Column:
+        return F.unix_micros("_seen._at") >= F.lit(latest) - int(forget_seconds * 1_000_000)
+
     def step(batch: DataFrame, prev: DataFrame | None):
+        if prev is not None:
+            prev = prev.filter(recent(prev.agg(F.max(F.unix_micros("_seen._at"))).first()[0]))
         # The digest stands for the key, whatever its length.
         digest = F.unhex(F.sha2(F.col(key).cast("string"), 256))
         rows = batch.withColumn("_key", digest).withColumn("_seen", F.struct(order, F.col(time).alias("_at")))
-        keyed = rows.filter(F.col("_key").isNotNull())
+        # Asked of the key itself, this spares the digests to passes that only count or order rows.
+        keyed = rows.filter(F.col(key).isNotNull())
         both = keyed if prev is None else keyed.unionByName(
             prev.withColumn(order, F.col("_seen")[order]), allowMissingColumns=True)
         marked = running_aggregate(both.withColumn("_new", F.col(time).isNotNull()), ["_key"], [order],
                                    {"_last": ("max", "_seen")}, inclusive=False)
         gap = F.unix_micros(time) - F.unix_micros("_last._at")
         passed = marked.filter("_new").filter(F.coalesce(gap > int(within_seconds * 1_000_000), F.lit(True)))
-        out = passed.select(*batch.columns).unionByName(rows.filter(F.col("_key").isNull()).select(*batch.columns))
+        out = passed.select(*batch.columns).unionByName(batch.filter(F.col(key).isNull()))
         last = both.groupBy("_key").agg(F.max("_seen").alias("_seen"))
-        latest = last.agg(F.max(F.unix_micros("_seen._at"))).first()[0]
-        recent = F.unix_micros("_seen._at") >= F.lit(latest) - int(forget_seconds * 1_000_000)
-        return out, last.filter(recent)
+        # The newest row of all is the last of its key, so what its time lets go is surely old. The exact rule
+        # holds when the state is read; here it would take grouping all rows twice.
+        newest = both.agg(F.unix_micros(F.max("_seen")["_at"])).first()[0]
+        return out, last if newest is None else last.filter(recent(newest))
 
     return step
