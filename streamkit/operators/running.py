stream_drop_resent_lines: only keys that go on carry a result over

Symptom: on more than 2 million lines the search for resent lines shuffled and joined a table with a row for almost every line.
Evidence: running_aggregate cuts the feed into ranges and carries each key's result from one range to the next. A key's first range got a row too, with nothing in it; most lines come once, so that was nearly the whole table (117 MB over 2,400,000 lines).
Fix: running_aggregate drops these empty rows before they are shuffled and joined. All prefix scans over several ranges gain from it, most those with many keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 987 s, shuffle 8.07 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 17.47 -> 17.46 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6193 -> 4494 s, shuffle 49.34 -> 36.20 GB, spill 14.94 -> 9.53 GB, read 90.55 -> 90.63 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1202 -> 889 s, shuffle 8.07 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 17.45 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,7 +9,7 @@ the key alone sends a hot key (or, with no key, the whole feed) to one task.
 2. run the window per ``(key, bucket)`` (many tasks, even for one hot key);
 3. aggregate each ``(key, bucket)`` to one row and take the exclusive prefix of
    those totals over buckets (a table of at most keys x buckets rows);
-4. join the carried prefix back on ``(key, bucket)`` and combine.
+4. join the carried prefix, where there is one, back on ``(key, bucket)`` and combine.
 
 Only associative aggregates (sum, count, min, max) are offered, which is what
 makes step 4 exact. With a single bucket the plan is the plain window.
@@ -18,6 +18,8 @@ makes step 4 exact. With a single bucket the plan is the plain window.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,6 +116,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     carry_w = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(KEY, BUCKET, *[
         _CARRY[func](F.col(f"_t_{name}")).over(carry_w).alias(f"_c_{name}") for name, (func, _) in exprs.items()])
+    # Nothing is carried into a key's first bucket, and most keys of few rows have no other.
+    carry = carry.filter(reduce(or_, [F.col(f"_c_{name}").isNotNull() for name in exprs]))
     if not keys and n_buckets <= MAX_BROADCAST_BUCKETS:
         # One row per bucket: its size is known from the plan above.
         carry = F.broadcast(carry)

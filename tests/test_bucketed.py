@@ -62,6 +62,20 @@ def test_rows_are_shuffled_once(spark):
     assert found == {k: sum(range(k % 3, k + 1, 3)) for k in range(1000)}
 
 
+def test_only_keys_that_go_on_carry_something(spark):
+    """Keys in one bucket, keys in all, a null key, missing values and NaN give what a single bucket gives."""
+    rows = spark.range(600).selectExpr(
+        "id AS seq", "CASE WHEN id % 3 = 0 THEN 'all' WHEN id % 3 = 1 THEN concat('one', id) END AS key",
+        "CASE WHEN id % 7 < 4 THEN null WHEN id = 405 THEN double('NaN') ELSE id * 1.0D END AS x")
+    aggs = {"total": ("sum", "x"), "n": ("count", "x"), "low": ("min", "x"), "high": ("max", "x")}
+    cut = running_aggregate(rows, ["key"], ["seq"], aggs, rows_per_bucket=50)
+    assert diff(cut.collect(), running_aggregate(rows, ["key"], ["seq"], aggs).collect()) == ""
+    once = running_aggregate(rows.filter("key LIKE 'one%'"), ["key"], ["seq"], {"low": ("min", "x")}, rows_per_bucket=50)
+    assert once.count() == 200
+    assert "Join" in once._jdf.queryExecution().executedPlan().toString()
+    assert once.collect() and "Join" not in once._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_a_stray_order_value_leaves_the_buckets_even(spark):
     rows = spark.range(100_000).select(F.when(F.col("id") == 5, 10 ** 15).otherwise(F.col("id")).alias("seq"))
     low, width, n = plan_buckets(rows, "seq", 1000)
